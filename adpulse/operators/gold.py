@@ -32,11 +32,15 @@ _KEPT_FOR_NULL_ADVERTISER = {"advertiser", "ctr", "conversion_rate",
                              "conversion_click_rate", "agg_time"}
 
 
-def kpi_counts(silver: DataFrame) -> DataFrame:
-    """Per advertiser: all counts plus the winning location and campaign."""
+def grouping_counts(silver: DataFrame) -> DataFrame:
+    """Counts per (advertiser), (advertiser, location), (advertiser, campaign).
+
+    This is the only pass over silver. Its rows are mergeable counts, so a
+    stream can keep them as aggregation state and rebuild gold from them.
+    """
     rows = silver.select("advertiser", "event_name", "gender", "income",
                          "location", "campaign")
-    sets = (rows.groupingSets(
+    return (rows.groupingSets(
         [["advertiser"], ["advertiser", "location"],
          ["advertiser", "campaign"]],
         "advertiser", "location", "campaign")
@@ -44,6 +48,11 @@ def kpi_counts(silver: DataFrame) -> DataFrame:
              *kpis.income_aggregates(), F.count(F.lit(1)).alias("_rows"),
              F.grouping_id().alias("_level")))
 
+
+def kpi_counts(grouped: DataFrame) -> DataFrame:
+    """Per advertiser: all counts plus the winning location and campaign,
+    folded from :func:`grouping_counts` by one small aggregation."""
+
     def at_level(level: int, value: Column) -> Column:
         return F.when(F.col("_level") == F.lit(level), value)
 
@@ -53,7 +62,7 @@ def kpi_counts(silver: DataFrame) -> DataFrame:
             F.struct((-F.col("_rows")).alias("neg"),
                      F.col(column).alias("value")))))
 
-    return (sets.groupBy("advertiser")
+    return (grouped.groupBy("advertiser")
             .agg(*[F.max(at_level(_ADVERTISER_LEVEL, F.col(c))).alias(c)
                    for c in _COUNTS],
                  winner(_LOCATION_LEVEL, "location").alias("_location"),
@@ -67,7 +76,15 @@ def kpi_counts(silver: DataFrame) -> DataFrame:
 def gold_snapshot(silver: DataFrame, agg_time: Column,
                   legacy_income_share: bool = False) -> DataFrame:
     """The gold table rows for all of ``silver`` at ``agg_time``."""
-    counts = kpi_counts(silver)
+    return gold_from_grouping_counts(grouping_counts(silver), agg_time,
+                                     legacy_income_share)
+
+
+def gold_from_grouping_counts(grouped: DataFrame, agg_time: Column,
+                              legacy_income_share: bool = False
+                              ) -> DataFrame:
+    """Gold rows from the output of :func:`grouping_counts`."""
+    counts = kpi_counts(grouped)
     male_female = F.try_divide(F.col("male").cast("double"),
                                F.nullif(F.col("female"), F.lit(0)))
     snapshot = counts.select(
