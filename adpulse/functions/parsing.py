@@ -22,9 +22,9 @@ CAMPAIGN_SEPARATOR = " "
 EXPECTED_FIELDS = 9
 
 # A whole number: optional sign, digits, optional fraction after a dot.
-WHOLE_NUMBER_PATTERN = r"^([+-]?[0-9]+)(\.[0-9]*)?$"
+WHOLE_NUMBER_PATTERN = r"^([+-]?[0-9]+)(\.[0-9]*)?\z"
 # Spaces and control characters trimmed around a number.
-_TRIM_EDGES = r"^[\x00-\x20\x7f]+|[\x00-\x20\x7f]+$"
+_TRIM_EDGES = r"^[\x00-\x20\x7f]+|[\x00-\x20\x7f]+\z"
 
 
 def decode_value(value: Column) -> Column:

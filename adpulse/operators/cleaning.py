@@ -56,15 +56,17 @@ def not_yet_routed(rows: DataFrame, *routed_tables: DataFrame) -> DataFrame:
 
 def bronze_with_routed_flags(bronze: DataFrame, routed_ids: DataFrame
                              ) -> DataFrame:
-    """Bronze as readers see it after routing: a routed row reads TRUE.
+    """Bronze as readers see it after routing.
 
-    Only pending rows are ever routed, so this turns FALSE into TRUE for them
-    and leaves TRUE and NULL flags unchanged.
+    A pending row (flag FALSE) whose id sits in silver or rejects reads TRUE;
+    TRUE and NULL flags are left as they are, since NULL rows are never
+    pending.
     """
     marked = routed_ids.select("id").distinct().withColumn(
         "_routed", F.lit(True))
+    flipped = (F.col("processed") == F.lit(False)) & F.col("_routed")
     return (bronze.join(marked, "id", "left")
             .withColumn("processed",
-                        F.when(F.col("_routed"), F.lit(True))
+                        F.when(flipped, F.lit(True))
                         .otherwise(F.col("processed")))
             .select(*bronze.columns))

@@ -16,7 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adpulse.operators import kpis
+from adpulse.functions import rules
+from adpulse.operators import cleaning, kpis
 from adpulse.sources.schemas import GOLD_COLUMNS
 
 _ADVERTISER_LEVEL = 3   # grouping id of (advertiser)
@@ -99,3 +100,11 @@ def gold_from_grouping_counts(grouped: DataFrame, agg_time: Column,
         F.col(c) if c in _KEPT_FOR_NULL_ADVERTISER
         else F.when(~is_null, F.col(c)).alias(c)
         for c in GOLD_COLUMNS])
+
+
+def gold_from_bronze(bronze: DataFrame, run_time: Column) -> DataFrame:
+    """Route every pending row of ``bronze`` and build gold over the accepted
+    ones, without writing anything: the whole flow as one lazy plan."""
+    routed = cleaning.route_rows(cleaning.pending(bronze), run_time)
+    return gold_snapshot(cleaning.to_table(routed, rules.SILVER_ROUTE),
+                         run_time)

@@ -138,7 +138,7 @@ def _string_columns(schema: T.StructType) -> list[str]:
 
 # Values that are empty once white space is removed ((?U): Unicode classes,
 # so no-break and other Unicode spaces count as white space).
-_BLANK = r"(?U)^\s*$"
+_BLANK = r"(?U)^\s*\z"
 
 
 def bronze_null_profile(bronze: DataFrame) -> DataFrame:
@@ -175,8 +175,9 @@ RECOGNISED_VALUES = {
     "gender": [rules.MALE, rules.FEMALE, rules.GENDER_UNKNOWN],
     "income": rules.INCOME_BANDS + [rules.INCOME_UNKNOWN],
 }
-# A country is recognised when it is exactly two upper-case letters A-Z.
-COUNTRY_CODE_PATTERN = r"^[A-Z]{2}$"
+# A country is recognised when it is exactly two upper-case letters A-Z
+# (\z: a trailing carriage return or newline does not match).
+COUNTRY_CODE_PATTERN = r"^[A-Z]{2}\z"
 PROFILED_COLUMNS = ["event_name", "gender", "income", "country"]
 
 

@@ -124,9 +124,10 @@ class Warehouse:
                                ).select(*ROUTED_COLUMNS)
 
     def bronze(self) -> DataFrame:
-        """Bronze as readers see it: routed rows read processed = TRUE."""
+        """Bronze as readers see it: pending rows already in silver or
+        rejects read processed = TRUE."""
         return cleaning.bronze_with_routed_flags(self.raw_bronze(),
-                                                 self.routed())
+                                                 self.routed_ids())
 
     def _routed_table(self, route: str, seed_name: str) -> DataFrame:
         return (self._seed(seed_name, SILVER).select(*SILVER_COLUMNS)
