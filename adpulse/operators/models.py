@@ -9,8 +9,10 @@ from __future__ import annotations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -82,11 +84,18 @@ def click_training_rows(silver: DataFrame) -> DataFrame:
                       for c in PROPENSITY_FEATURES]))
 
 
-def propensity_pipeline(reg_param: float = 0.05) -> Pipeline:
+# L2 strengths tried; the best one on a validation split of the training
+# rows is kept (less data needs stronger shrinkage of sparse levels).
+REG_PARAMS = [0.001, 0.003, 0.01, 0.03, 0.1]
+
+
+def propensity_pipeline(reg_param: float = 0.01) -> Pipeline:
     """One-hot encoded categories into an L2-regularised logistic regression.
 
-    Categories unseen in training map to an extra level, so scoring new
-    advertisers or campaigns never fails.
+    Features are not standardised, so every one-hot level is shrunk alike
+    and rare advertisers or locations cannot get extreme weights. Categories
+    unseen in training map to an extra level, so scoring new advertisers or
+    campaigns never fails.
     """
     indexers = [StringIndexer(inputCol=c, outputCol=f"_{c}_idx",
                               handleInvalid="keep")
@@ -100,13 +109,25 @@ def propensity_pipeline(reg_param: float = 0.05) -> Pipeline:
         outputCol="features")
     regression = LogisticRegression(featuresCol="features", labelCol="label",
                                     regParam=reg_param, elasticNetParam=0.0,
-                                    maxIter=100)
+                                    standardization=False, maxIter=100)
     return Pipeline(stages=[*indexers, encoder, assembler, regression])
 
 
 def fit_click_propensity(training: DataFrame, model_path: str | None = None,
-                         reg_param: float = 0.05) -> PipelineModel:
-    model = propensity_pipeline(reg_param).fit(training)
+                         reg_params: list[float] | None = None,
+                         seed: int = 11) -> PipelineModel:
+    """Fit the pipeline, choosing the L2 strength by held-out log loss on a
+    validation split of the training rows; save the best model if asked."""
+    pipeline = propensity_pipeline()
+    regression = pipeline.getStages()[-1]
+    grid = (ParamGridBuilder()
+            .addGrid(regression.regParam, reg_params or REG_PARAMS).build())
+    search = TrainValidationSplit(
+        estimator=pipeline, estimatorParamMaps=grid, trainRatio=0.8,
+        seed=seed,
+        evaluator=MulticlassClassificationEvaluator(
+            labelCol="label", metricName="logLoss"))
+    model = search.fit(training).bestModel
     if model_path:
         model.write().overwrite().save(model_path)
     return model
