@@ -7,18 +7,20 @@ payload" are running aggregates. A plain window partitioned by the group (or
 not partitioned at all) sends each whole group to one task, and one topic
 partition or one payload may hold a third of all rows.
 
-Instead, every group's key range is cut into slices of about
-``rows_per_slice`` rows, computed from the group's min, max and count:
-
-1. per-group statistics (one small aggregation);
-2. slice = (key - group min) div width, a monotone function of the key;
-3. per-slice aggregates, turned into "everything in earlier slices" by a
-   window over the slices of a group (a few rows per group);
-4. a window inside each (group, slice) for the rows of the same slice.
-
-The answer is the combination of 3 and 4. Ordering keys must be integral
-(offsets, ids). Rows with equal keys do not see each other: "smaller" is
-strict.
+Instead, every group's key range is cut into slices:
+
+* with ``slice_width`` the slice is ``key div slice_width``: for dense
+  integer keys such as offsets or serial ids a slice then holds at most
+  ``slice_width`` distinct keys, and no statistics pass is needed;
+* otherwise the width is fitted per group from its min, max and count (one
+  small aggregation) so that a slice holds about ``rows_per_slice`` rows.
+
+Then one shuffle clusters rows by (group, slice). On that clustering a window
+computes the aggregate inside each slice and a partial aggregation the total
+of each slice; a window over the (few) slices of each group turns those
+totals into "everything in earlier slices", which is joined back. The answer
+combines both parts. Ordering keys must be integral; rows with equal keys do
+not see each other ("smaller" is strict).
 """
 
 from __future__ import annotations
@@ -33,43 +35,56 @@ DEFAULT_ROWS_PER_SLICE = 1_000_000
 _ALL = "_adpulse_all"
 
 
+def _null_safe_match(left: DataFrame, right: DataFrame, keys: list[str],
+                     prefix: str) -> Column:
+    return reduce(lambda a, b: a & b,
+                  [left[k].eqNullSafe(right[f"{prefix}{k}"]) for k in keys])
+
+
 def with_slices(df: DataFrame, group_cols: list[str], order_col: str,
                 rows_per_slice: int = DEFAULT_ROWS_PER_SLICE,
-                first_values: dict[str, str] | None = None
+                first_values: dict[str, str] | None = None,
+                min_group_rows: int = 1,
+                slice_width: int | None = None
                 ) -> tuple[DataFrame, list[str]]:
-    """Add ``_slice`` (and the group's ``_first_order`` plus requested
-    ``first_values``: value columns taken at the smallest key).
+    """Add ``_slice``; with fitted slices also the group's ``_first_order``
+    and the requested ``first_values`` (value columns taken at the smallest
+    key). Groups with fewer than ``min_group_rows`` rows are dropped.
 
     Returns the sliced frame and the group columns to use downstream (a
     constant column stands in when ``group_cols`` is empty).
     """
-    if rows_per_slice < 1:
-        raise ValueError("rows_per_slice must be at least 1")
+    if rows_per_slice < 1 or (slice_width is not None and slice_width < 1):
+        raise ValueError("slices must hold at least one row")
     groups = list(group_cols)
     if not groups:
         df = df.withColumn(_ALL, F.lit(0))
         groups = [_ALL]
-    first_values = first_values or {}
     order = F.col(order_col).cast("bigint")
+    first_values = first_values or {}
+    if slice_width is not None and not first_values and min_group_rows <= 1:
+        return df.withColumn("_slice", F.floor(order / F.lit(slice_width))
+                             .cast("bigint")), groups
     stats = df.groupBy(*groups).agg(
         F.min(order).alias("_first_order"),
         F.max(order).alias("_last_order"),
         F.count(F.lit(1)).alias("_rows"),
         *[F.min_by(F.col(src), order).alias(out)
           for out, src in first_values.items()])
-    slices_needed = F.ceil(F.col("_rows") / F.lit(rows_per_slice))
-    span = (F.col("_last_order") - F.col("_first_order")).cast("double") + 1
-    stats = stats.withColumn(
-        "_width", F.greatest(F.ceil(span / slices_needed), F.lit(1))
-        .cast("bigint"))
-    stats_renamed = stats.select(
-        *[F.col(g).alias(f"_s_{g}") for g in groups],
-        "_first_order", "_width", *first_values.keys())
-    joined = df.join(
-        stats_renamed,
-        reduce(lambda a, b: a & b,
-               [df[g].eqNullSafe(stats_renamed[f"_s_{g}"]) for g in groups]),
-        "inner").drop(*[f"_s_{g}" for g in groups])
+    if min_group_rows > 1:
+        stats = stats.where(F.col("_rows") >= F.lit(min_group_rows))
+    if slice_width is not None:
+        width = F.lit(slice_width).cast("bigint")
+    else:
+        slices_needed = F.ceil(F.col("_rows") / F.lit(rows_per_slice))
+        span = (F.col("_last_order") - F.col("_first_order")
+                ).cast("double") + 1
+        width = F.greatest(F.ceil(span / slices_needed), F.lit(1))
+    stats = stats.withColumn("_width", width.cast("bigint"))
+    stats = stats.select(*[F.col(g).alias(f"_s_{g}") for g in groups],
+                         "_first_order", "_width", *first_values.keys())
+    joined = df.join(stats, _null_safe_match(df, stats, groups, "_s_"),
+                     "inner").drop(*[f"_s_{g}" for g in groups])
     sliced = joined.withColumn(
         "_slice", F.floor((order - F.col("_first_order")) / F.col("_width"))
         .cast("bigint")).drop("_width")
@@ -80,59 +95,57 @@ def prior_aggregates(df: DataFrame, group_cols: list[str], order_col: str,
                      max_of: dict[str, str] | None = None,
                      count_as: str | None = None,
                      rows_per_slice: int = DEFAULT_ROWS_PER_SLICE,
-                     first_values: dict[str, str] | None = None
-                     ) -> DataFrame:
+                     first_values: dict[str, str] | None = None,
+                     min_group_rows: int = 1,
+                     slice_width: int | None = None) -> DataFrame:
     """For every row, aggregates over rows of its group with a smaller key.
 
     ``max_of`` maps output column -> value column: the greatest value among
     earlier rows (NULL for the first row). ``count_as`` names a column with
     the number of earlier rows. ``first_values`` maps output column -> value
     column taken from the group's row with the smallest key; the smallest
-    key itself is ``_first_order``.
+    key itself is then ``_first_order``. Groups smaller than
+    ``min_group_rows`` are left out of the result.
     """
     max_of = max_of or {}
     sliced, groups = with_slices(df, group_cols, order_col, rows_per_slice,
-                                 first_values)
+                                 first_values, min_group_rows, slice_width)
     slice_keys = groups + ["_slice"]
+    # The one large shuffle; the window and the slice totals below both
+    # require this clustering, so Spark reuses it instead of shuffling again.
+    clustered = sliced.repartition(*slice_keys)
 
-    per_slice_aggs = [F.max(src).alias(f"_smax_{out}")
-                      for out, src in max_of.items()]
+    totals = [F.max(src).alias(f"_smax_{out}") for out, src in max_of.items()]
     if count_as:
-        per_slice_aggs.append(F.count(F.lit(1)).alias("_scount"))
-    earlier = Window.partitionBy(*groups).orderBy("_slice").rowsBetween(
+        totals.append(F.count(F.lit(1)).alias("_scount"))
+    earlier_slices = Window.partitionBy(*groups).orderBy("_slice").rowsBetween(
         Window.unboundedPreceding, -1)
-    per_slice = sliced.groupBy(*slice_keys).agg(*per_slice_aggs)
-    per_slice = per_slice.select(
-        *slice_keys,
-        *[F.max(f"_smax_{out}").over(earlier).alias(f"_before_{out}")
+    per_slice = clustered.groupBy(*slice_keys).agg(*totals)
+    before = per_slice.select(
+        *[F.col(k).alias(f"_p_{k}") for k in slice_keys],
+        *[F.max(f"_smax_{out}").over(earlier_slices).alias(f"_before_{out}")
           for out in max_of],
-        *([F.coalesce(F.sum("_scount").over(earlier), F.lit(0))
+        *([F.coalesce(F.sum("_scount").over(earlier_slices), F.lit(0))
            .alias("_before_count")] if count_as else []))
-    renamed = per_slice.select(
-        *[F.col(k).alias(f"_p_{k}") for k in slice_keys],
-        *[c for c in per_slice.columns if c.startswith("_before_")])
-    joined = sliced.join(
-        renamed, _group_match_prefixed(sliced, renamed, slice_keys), "left"
-    ).drop(*[f"_p_{k}" for k in slice_keys])
 
     inside = Window.partitionBy(*slice_keys).orderBy(
         F.col(order_col).cast("bigint")).rangeBetween(
         Window.unboundedPreceding, -1)
-    out = joined
+    out = clustered
     for name, src in max_of.items():
-        out = out.withColumn(
-            name, F.greatest(F.max(src).over(inside), F.col(f"_before_{name}")))
+        out = out.withColumn(f"_in_{name}", F.max(src).over(inside))
+    if count_as:
+        out = out.withColumn("_in_count", F.count(F.lit(1)).over(inside))
+    out = out.join(before, _null_safe_match(out, before, slice_keys, "_p_"),
+                   "left").drop(*[f"_p_{k}" for k in slice_keys])
+    for name in max_of:
+        out = out.withColumn(name, F.greatest(F.col(f"_in_{name}"),
+                                              F.col(f"_before_{name}")))
     if count_as:
-        out = out.withColumn(
-            count_as, (F.count(F.lit(1)).over(inside)
-                       + F.col("_before_count")).cast("bigint"))
-    drop = ["_slice"] + [c for c in out.columns if c.startswith("_before_")]
-    if _ALL in out.columns:
-        drop.append(_ALL)
+        out = out.withColumn(count_as, (F.col("_in_count")
+                                        + F.col("_before_count"))
+                             .cast("bigint"))
+    drop = [c for c in out.columns
+            if c == "_slice" or c == _ALL or c.startswith("_before_")
+            or c.startswith("_in_")]
     return out.drop(*drop)
-
-
-def _group_match_prefixed(left: DataFrame, right: DataFrame, keys: list[str]
-                          ) -> Column:
-    return reduce(lambda a, b: a & b,
-                  [left[k].eqNullSafe(right[f"_p_{k}"]) for k in keys])

@@ -12,7 +12,7 @@ import re
 import unicodedata
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -99,7 +99,7 @@ def out_of_order_bronze_rows(bronze: DataFrame,
     with_prior = ordered.prior_aggregates(
         bronze.select("id", "ingestion_time"), [], "id",
         max_of={"prior_max": "ingestion_time"},
-        rows_per_slice=rows_per_slice)
+        slice_width=rows_per_slice)
     return (with_prior.where(F.col("ingestion_time") < F.col("prior_max"))
             .select("id", "ingestion_time", "prior_max",
                     seconds_between(F.col("prior_max"),
@@ -120,7 +120,7 @@ def replayed_bronze_batches(bronze: DataFrame,
         bronze.select("id", *PAYLOAD_COLUMNS, "ingestion_time"),
         PAYLOAD_COLUMNS, "id", count_as="_earlier",
         first_values={"_first_time": "ingestion_time"},
-        rows_per_slice=rows_per_slice)
+        rows_per_slice=rows_per_slice, min_group_rows=2)
     return (with_rank.where(F.col("_earlier") >= 1)
             .select("id", F.col("_first_order").alias("first_id"),
                     (F.col("_earlier") + 1).cast("int").alias("copy_number"),
@@ -217,27 +217,18 @@ def constraint_violations(table: DataFrame, table_name: str,
                           max_length: int = MAX_STRING_LENGTH) -> DataFrame:
     """NULL ids, repeated ids and over-long strings of one table.
 
-    Reporting never fails and never drops rows: it is a separate read of
-    the table.
+    NULL and repeated ids come from one aggregation by id (NULL ids form one
+    group); over-long strings from one projection. Reporting never fails
+    and never drops rows: it is a separate read of the table.
     """
     name = F.lit(table_name)
-    null_ids = (table.where(F.col("id").isNull())
-                .agg(F.count(F.lit(1)).alias("count_rows"))
-                .where(F.col("count_rows") > 0)
-                .select(name.alias("table_name"),
-                        F.lit("null_id").alias("violation"),
-                        F.lit(None).cast("bigint").alias("id"),
-                        F.lit(None).cast("string").alias("column_name"),
-                        F.lit(None).cast("int").alias("length"),
-                        "count_rows"))
-    duplicates = (table.where(F.col("id").isNotNull()).groupBy("id")
-                  .agg(F.count(F.lit(1)).alias("count_rows"))
-                  .where(F.col("count_rows") > 1)
-                  .select(name.alias("table_name"),
-                          F.lit("duplicate_id").alias("violation"), "id",
-                          F.lit(None).cast("string").alias("column_name"),
-                          F.lit(None).cast("int").alias("length"),
-                          "count_rows"))
+    ids = (table.groupBy("id").agg(F.count(F.lit(1)).alias("count_rows"))
+           .where(F.col("id").isNull() | (F.col("count_rows") > 1))
+           .select(name.alias("table_name"),
+                   F.when(F.col("id").isNull(), F.lit("null_id"))
+                   .otherwise(F.lit("duplicate_id")).alias("violation"),
+                   "id", F.lit(None).cast("string").alias("column_name"),
+                   F.lit(None).cast("int").alias("length"), "count_rows"))
     lengths = F.array(*[F.struct(F.lit(c).alias("column_name"),
                                  F.length(c).alias("length"))
                         for c in string_columns])
@@ -247,7 +238,7 @@ def constraint_violations(table: DataFrame, table_name: str,
                 "id", "_v.column_name",
                 F.col("_v.length").cast("int").alias("length"),
                 F.lit(1).cast("bigint").alias("count_rows")))
-    return null_ids.unionByName(duplicates).unionByName(too_long)
+    return ids.unionByName(too_long)
 
 
 def table_constraint_report(bronze: DataFrame, silver: DataFrame,
@@ -266,52 +257,50 @@ def routing_reconciliation(bronze: DataFrame, silver: DataFrame,
                            rejects: DataFrame) -> DataFrame:
     """Every discrepancy between bronze and the two routed tables.
 
-    One join of the routed rows to bronze on the unique id (a balanced
-    shuffle), one anti join for processed rows routed nowhere, and one
-    aggregation for ids present in both tables.
+    Each table is scanned once. Routed rows are clustered by id once (a
+    window counts the tables an id sits in, at most two distinct values per
+    id), and one full outer join with bronze on the unique id finds all
+    other issues, including processed rows routed nowhere.
     """
     routed_cols = COPIED_COLUMNS + ["location"]
     routed = (silver.select(*routed_cols,
                             F.lit(rules.SILVER_ROUTE).alias("table_name"))
               .unionByName(rejects.select(
                   *routed_cols, F.lit(rules.REJECT_ROUTE).alias("table_name"))))
+    by_id = Window.partitionBy("id")
+    routed = routed.withColumn(
+        "_tables", F.size(F.collect_set("table_name").over(by_id)))
     b = bronze.select(
-        "id", "processed", "region", "country",
+        F.col("id").alias("_b_id"), "processed", "region", "country",
         *[F.col(c).alias(f"_b_{c}") for c in COPIED_COLUMNS[1:]],
-        rules.is_rejected().alias("_b_rejected"),
-        F.lit(True).alias("_in_bronze"))
-    joined = routed.join(b, "id", "left")
+        rules.is_rejected().alias("_b_rejected"))
+    joined = routed.join(b, routed["id"] == b["_b_id"], "full")
     in_rejects = F.col("table_name") == F.lit(rules.REJECT_ROUTE)
     expected_location = rules.location(F.col("region"), F.col("country"),
                                        in_rejects)
     field_differs = F.lit(False)
     for c in COPIED_COLUMNS[1:]:
         field_differs = field_differs | ~F.col(c).eqNullSafe(F.col(f"_b_{c}"))
-    present = F.col("_in_bronze").isNotNull()
+    in_bronze = F.col("_b_id").isNotNull()
+    is_routed = F.col("table_name").isNotNull()
     checks = [
-        ("orphan", ~present),
-        ("unprocessed_routed",
-         present & ~F.coalesce(F.col("processed"), F.lit(False))),
-        ("wrong_table", present & (F.col("_b_rejected") != in_rejects)),
-        ("field_mismatch", present & field_differs),
-        ("location_mismatch",
-         present & ~F.col("location").eqNullSafe(expected_location)),
+        ("missing", ~is_routed & (F.col("processed") == F.lit(True))),
+        ("orphan", is_routed & ~in_bronze),
+        ("both", is_routed & (F.col("_tables") > 1)),
+        ("unprocessed_routed", is_routed & in_bronze
+         & ~F.coalesce(F.col("processed"), F.lit(False))),
+        ("wrong_table", is_routed & in_bronze
+         & (F.col("_b_rejected") != in_rejects)),
+        ("field_mismatch", is_routed & in_bronze & field_differs),
+        ("location_mismatch", is_routed & in_bronze
+         & ~F.col("location").eqNullSafe(expected_location)),
     ]
     issues = F.filter(F.array(*[F.when(cond, F.lit(name))
                                 for name, cond in checks]),
                       lambda x: x.isNotNull())
-    row_issues = joined.select("id", F.explode(issues).alias("issue"),
-                               "table_name")
-    both = (routed.groupBy("id")
-            .agg(F.collect_set("table_name").alias("_tables"))
-            .where(F.size("_tables") > 1)
-            .select("id", F.lit("both").alias("issue"),
-                    F.explode("_tables").alias("table_name")))
-    missing = (bronze.where(F.col("processed") == F.lit(True))
-               .select("id").join(routed.select("id"), "id", "left_anti")
-               .select("id", F.lit("missing").alias("issue"),
-                       F.lit(None).cast("string").alias("table_name")))
-    return row_issues.unionByName(both).unionByName(missing)
+    return (joined.select(F.coalesce(F.col("id"), F.col("_b_id")).alias("id"),
+                          F.explode(issues).alias("issue"), "table_name")
+            .distinct())
 
 
 # ---------------------------------------------------------------- names

@@ -122,32 +122,40 @@ def late_messages(records: DataFrame, lateness_seconds: float = 600.0,
     partition by more than ``lateness_seconds``.
 
     The running maximum is computed over offset slices of each partition,
-    since one partition may hold a large share of the topic.
+    since one partition may hold a large share of the topic. Copies of a
+    record share its offset, so they never count as earlier records; they
+    are removed from the (small) result instead of the input.
     """
     with_prior = ordered.prior_aggregates(
-        unique_records(records, "timestamp"), ["topic", "partition"],
+        records.select(*RECORD_KEY, "timestamp"), ["topic", "partition"],
         "offset", max_of={"prior_max": "timestamp"},
-        rows_per_slice=rows_per_slice)
+        slice_width=rows_per_slice)
     lag = seconds_between(F.col("prior_max"), F.col("timestamp"))
     return (with_prior.withColumn("lag_seconds", lag)
             .where(F.col("lag_seconds") > F.lit(float(lateness_seconds)))
-            .select(*RECORD_KEY, "timestamp", "prior_max", "lag_seconds"))
+            .select(*RECORD_KEY, "timestamp", "prior_max", "lag_seconds")
+            .distinct())
 
 
 def offset_gap_report(records: DataFrame,
                       rows_per_slice: int = ordered.DEFAULT_ROWS_PER_SLICE
                       ) -> DataFrame:
-    """Missing offset ranges between consecutive present offsets."""
-    offsets = records.select("topic", "partition", "offset").distinct()
+    """Missing offset ranges between consecutive present offsets.
+
+    The previous offset is the greatest strictly smaller one, so copies of a
+    record change nothing and are removed from the result only.
+    """
     with_prev = ordered.prior_aggregates(
-        offsets, ["topic", "partition"], "offset",
-        max_of={"_previous": "offset"}, rows_per_slice=rows_per_slice)
+        records.select("topic", "partition", "offset"),
+        ["topic", "partition"], "offset",
+        max_of={"_previous": "offset"}, slice_width=rows_per_slice)
     return (with_prev.where(F.col("offset") > F.col("_previous") + 1)
             .select("topic", "partition",
                     (F.col("_previous") + 1).alias("gap_start"),
                     (F.col("offset") - 1).alias("gap_end"),
                     (F.col("offset") - F.col("_previous") - 1)
-                    .alias("missing")))
+                    .alias("missing"))
+            .distinct())
 
 
 def partition_throughput_hourly(records: DataFrame) -> DataFrame:
