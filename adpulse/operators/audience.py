@@ -137,14 +137,24 @@ def advertiser_audience_overlap(silver: DataFrame, min_shared: int = 20,
     counts are summed per pair. Work per block is bounded by the block's
     size, a user reaching every advertiser costs one matrix row, and no
     per-user list of advertiser pairs is ever materialised.
+
+    Two exact prunings come first: an advertiser with fewer than
+    ``min_shared`` users cannot be in a reported pair, and a user reaching
+    fewer than two of the remaining advertisers adds to no pair.
     """
     audience = (silver.where(F.col("user_id").isNotNull()
                              & F.col("advertiser").isNotNull())
                 .select("advertiser", "user_id").distinct())
     sizes = audience.groupBy("advertiser").agg(F.count(F.lit(1)).alias("users"))
-    n_users = audience.select(F.approx_count_distinct("user_id")).first()[0]
+    eligible = sizes.where(F.col("users") >= F.lit(min_shared)).select(
+        "advertiser")
+    kept = audience.join(eligible, "advertiser", "left_semi")
+    reach = Window.partitionBy("user_id")
+    kept = (kept.withColumn("_reach", F.count(F.lit(1)).over(reach))
+            .where(F.col("_reach") >= 2).drop("_reach"))
+    n_users = kept.select(F.approx_count_distinct("user_id")).first()[0]
     blocks = max(1, -(-int(n_users or 0) // users_per_block))
-    partial = (audience
+    partial = (kept
                .withColumn("_block", F.pmod(F.xxhash64("user_id"),
                                             F.lit(blocks)))
                .groupBy("_block")
