@@ -42,10 +42,11 @@ def parse_message_fields(records: DataFrame) -> DataFrame:
 
 
 def parse_campaign_id(records: DataFrame) -> DataFrame:
+    """Copies parse identically, so records are parsed first and only the
+    campaign text is carried through the dedup shuffle."""
     fields = parsing.split_fields(parsing.decode_value(F.col("value")))
     campaign_text = parsing.field(fields, 3)
-    return (unique_records(records, "value")
-            .select(campaign_text.alias("campaign_text"))
+    return (unique_records(records, campaign_text.alias("campaign_text"))
             .where(F.col("campaign_text").isNotNull())
             .groupBy("campaign_text")
             .agg(F.count(F.lit(1)).alias("records"))
@@ -178,9 +179,9 @@ def advertiser_partition_skew(records: DataFrame) -> DataFrame:
     the topic totals come from a window over one row per partition.
     """
     fields = parsing.split_fields(parsing.decode_value(F.col("value")))
-    per_advertiser = (unique_records(records, "value")
-                      .select("topic", "partition",
-                              parsing.field(fields, 2).alias("advertiser"))
+    per_advertiser = (unique_records(records,
+                                     parsing.field(fields, 2)
+                                     .alias("advertiser"))
                       .groupBy("topic", "partition", "advertiser")
                       .agg(F.count(F.lit(1)).alias("n")))
     best = F.min(F.struct((-F.col("n")).alias("neg"),
@@ -198,13 +199,17 @@ def advertiser_partition_skew(records: DataFrame) -> DataFrame:
 
 
 def daily_funnel_trend(records: DataFrame) -> DataFrame:
-    """Daily funnel per advertiser by producer time, accepted records only."""
-    events = parsed(unique_records(records, "value", "timestamp"),
-                    keep=["timestamp"])
-    accepted = events.where(~rules.is_rejected())
+    """Daily funnel per advertiser by producer time, accepted records only.
+
+    Records are parsed and filtered before copies are removed, so the dedup
+    shuffle carries four narrow columns instead of raw message bytes.
+    """
+    events = parsed(records, keep=["timestamp"])
+    accepted = unique_records(
+        events.where(~rules.is_rejected()), "advertiser", "event_name",
+        F.to_date("timestamp").alias("day"))
     event = F.col("event_name")
-    return (accepted.groupBy("advertiser",
-                             F.to_date("timestamp").alias("day"))
+    return (accepted.groupBy("advertiser", "day")
             .agg(count_where(event == F.lit(rules.IMPRESSION))
                  .alias("impressions"),
                  count_where(event == F.lit(rules.CLICK)).alias("clicks"),
