@@ -268,8 +268,13 @@ def routing_reconciliation(bronze: DataFrame, silver: DataFrame,
               .unionByName(rejects.select(
                   *routed_cols, F.lit(rules.REJECT_ROUTE).alias("table_name"))))
     by_id = Window.partitionBy("id")
-    routed = routed.withColumn(
-        "_tables", F.size(F.collect_set("table_name").over(by_id)))
+    # NULL ids can match nothing, so they skip the window instead of forming
+    # one (possibly huge) window partition.
+    routed = (routed.where(F.col("id").isNotNull())
+              .withColumn("_tables",
+                          F.size(F.collect_set("table_name").over(by_id)))
+              .unionByName(routed.where(F.col("id").isNull())
+                           .withColumn("_tables", F.lit(1))))
     b = bronze.select(
         F.col("id").alias("_b_id"), "processed", "region", "country",
         *[F.col(c).alias(f"_b_{c}") for c in COPIED_COLUMNS[1:]],
