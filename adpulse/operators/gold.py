@@ -33,21 +33,32 @@ _KEPT_FOR_NULL_ADVERTISER = {"advertiser", "ctr", "conversion_rate",
                              "conversion_click_rate", "agg_time"}
 
 
-def grouping_counts(silver: DataFrame) -> DataFrame:
+_SUMMED = _COUNTS + ["_rows"]
+
+
+def grouping_counts(silver: DataFrame, pre_aggregate: bool = True
+                    ) -> DataFrame:
     """Counts per (advertiser), (advertiser, location), (advertiser, campaign).
 
-    This is the only pass over silver. Its rows are mergeable counts, so a
-    stream can keep them as aggregation state and rebuild gold from them.
+    This is the only pass over silver. With ``pre_aggregate`` the rows are
+    first counted per (advertiser, location, campaign), so each raw row is
+    hashed once, and the three grouping levels are then expanded from those
+    counts rather than from every row. Streams use the single-step form,
+    whose rows are mergeable counts kept as aggregation state.
     """
     rows = silver.select("advertiser", "event_name", "gender", "income",
                          "location", "campaign")
-    return (rows.groupingSets(
-        [["advertiser"], ["advertiser", "location"],
-         ["advertiser", "campaign"]],
-        "advertiser", "location", "campaign")
-        .agg(*kpis.funnel_aggregates(), *kpis.gender_aggregates(),
-             *kpis.income_aggregates(), F.count(F.lit(1)).alias("_rows"),
-             F.grouping_id().alias("_level")))
+    counts = [*kpis.funnel_aggregates(), *kpis.gender_aggregates(),
+              *kpis.income_aggregates(), F.count(F.lit(1)).alias("_rows")]
+    sets = [["advertiser"], ["advertiser", "location"],
+            ["advertiser", "campaign"]]
+    if not pre_aggregate:
+        return (rows.groupingSets(sets, "advertiser", "location", "campaign")
+                .agg(*counts, F.grouping_id().alias("_level")))
+    triples = rows.groupBy("advertiser", "location", "campaign").agg(*counts)
+    return (triples.groupingSets(sets, "advertiser", "location", "campaign")
+            .agg(*[F.sum(c).alias(c) for c in _SUMMED],
+                 F.grouping_id().alias("_level")))
 
 
 def kpi_counts(grouped: DataFrame) -> DataFrame:

@@ -168,7 +168,7 @@ def start_gold(wh: Warehouse, silver: DataFrame, trigger: dict | None = None,
     and campaign, not per event); each trigger folds the complete counts
     into a gold snapshot and publishes it in one step.
     """
-    counts = gold.grouping_counts(silver)
+    counts = gold.grouping_counts(silver, pre_aggregate=False)
 
     def publish(batch: DataFrame, epoch_id: int) -> None:
         when = agg_time if agg_time is not None else F.current_timestamp()
