@@ -60,13 +60,15 @@ def bronze_with_routed_flags(bronze: DataFrame, routed_ids: DataFrame
 
     A pending row (flag FALSE) whose id sits in silver or rejects reads TRUE;
     TRUE and NULL flags are left as they are, since NULL rows are never
-    pending.
+    pending. Only pending rows can change, so only they are joined with the
+    routed ids; the rest of bronze passes through without a shuffle.
     """
+    is_pending = F.col("processed") == F.lit(False)
+    settled = bronze.where(~is_pending | F.col("processed").isNull())
     marked = routed_ids.select("id").distinct().withColumn(
         "_routed", F.lit(True))
-    flipped = (F.col("processed") == F.lit(False)) & F.col("_routed")
-    return (bronze.join(marked, "id", "left")
-            .withColumn("processed",
-                        F.when(flipped, F.lit(True))
-                        .otherwise(F.col("processed")))
-            .select(*bronze.columns))
+    flipped = (bronze.where(is_pending).join(marked, "id", "left")
+               .withColumn("processed",
+                           F.coalesce(F.col("_routed"), F.lit(False)))
+               .select(*bronze.columns))
+    return settled.unionByName(flipped)

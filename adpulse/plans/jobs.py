@@ -33,7 +33,7 @@ DRAIN = {"availableNow": True}
 
 TimeLike = dt.datetime | str | None
 
-# Completion marker of a staged backlog: the batch size it was cut with.
+# Completion marker of a staged table (for a backlog: its batch size).
 _MARKER = T.StructType([T.StructField("batch_rows", T.LongType())])
 
 
@@ -81,10 +81,32 @@ def ingest_messages_to_bronze(spark: SparkSession, base_dir: str,
 
 # -------------------------------------------------------------- cleaning
 
+def already_routed_pending(wh: Warehouse) -> DataFrame | None:
+    """Ids of pending seeded bronze rows that already sit in the seeded
+    silver or reject tables, written once to the warehouse's staging area.
+
+    The cleaning stream excludes these ids with a stream-static join. The
+    static side is re-read on every micro-batch, so it is kept to this small
+    set (at most the pending rows) instead of every routed id.
+    """
+    if wh.seed_dir is None:
+        return None
+    path = wh.staging("already_routed")
+    done = read_if_present(wh.spark, path + "_complete", _MARKER)
+    if not done.take(1):
+        pending_ids = cleaning.pending(
+            tables.bronze(wh.spark, wh.seed_dir)).select("id")
+        (pending_ids.join(_seeded_routed_ids(wh), "id", "left_semi")
+         .write.mode("overwrite").parquet(path))
+        wh.spark.createDataFrame([(0,)], _MARKER).write.mode(
+            "overwrite").parquet(path + "_complete")
+    return wh.spark.read.schema("id bigint").parquet(path)
+
+
 def clean(wh: Warehouse, run_time: TimeLike = None,
           checkpoint_name: str = "cleaning") -> None:
     """Route every pending bronze row once (drains, then stops)."""
-    already = _seeded_routed_ids(wh) if wh.seed_dir else None
+    already = already_routed_pending(wh)
     when = _time(run_time) if run_time is not None else None
     query = pipeline.start_cleaning(wh, pipeline.bronze_stream(wh), DRAIN,
                                     when, already, checkpoint_name)

@@ -33,6 +33,11 @@ def build_session(app_name: str = "adpulse", master: str | None = None,
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
+        # Streaming state (dedup keys, running counts) on local disk with
+        # checkpointed snapshots instead of executor memory.
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state."
+            "RocksDBStateStoreProvider",
         "spark.ui.enabled": "false",
     }
     if shuffle_partitions:

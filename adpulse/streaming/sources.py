@@ -32,8 +32,14 @@ def file_stream(spark: SparkSession, path: str, schema: T.StructType,
     return reader.parquet(_stream_path(path))
 
 
+# Files per micro-batch when draining landed records, so a large backlog is
+# consumed in bounded batches rather than one.
+DEFAULT_MAX_FILES_PER_TRIGGER = 1000
+
+
 def topic_file_stream(spark: SparkSession, path: str,
-                      max_files_per_trigger: int | None = None) -> DataFrame:
+                      max_files_per_trigger: int | None =
+                      DEFAULT_MAX_FILES_PER_TRIGGER) -> DataFrame:
     """Landed topic records (Kafka record layout) read as a stream."""
     return file_stream(spark, path, TOPIC_RECORD, max_files_per_trigger)
 
