@@ -165,3 +165,49 @@ def test_malformed_report(spark, landed):
     got = {(r.topic, r.partition, r.offset, r.problem) for r in
            reports.malformed_message_report(spark, folder).collect()}
     assert got == want
+
+
+def test_ingest_matches_the_reference_parse(spark, landed, scratch):
+    from adpulse.plans import jobs
+    folder, ref = landed
+    run = dt.datetime(2026, 3, 9)
+    bronze = jobs.ingest_messages_to_bronze(spark, folder, run,
+                                            warehouse_root=scratch)
+    got = {r.id: r for r in bronze.collect()}
+    assert len(got) == len(ref) == bronze.count()
+    for r in ref.itertuples(index=False):
+        row = got[(int(r.partition) << 40) | int(r.offset)]
+        assert [getattr(row, c) for c in COLUMNS] == \
+            [getattr(r, c) for c in COLUMNS]
+        assert row.ingestion_time == run and row.processed is False
+
+
+def test_end_to_end_gold_matches_sql_over_reference_rows(spark, landed,
+                                                         scratch):
+    import duckdb
+    from adpulse.plans import jobs
+    from oracle import rows as result_rows
+    folder, ref = landed
+    run = dt.datetime(2026, 3, 9)
+    got = jobs.end_to_end_refresh(spark, folder, run, warehouse_root=scratch)
+    parsed = ref[COLUMNS].copy()
+    for c in ["user_id", "campaign"]:
+        parsed[c] = parsed[c].astype("Int64")
+    con = duckdb.connect()
+    con.register("parsed", parsed)
+    silver = """CREATE TABLE silver_events AS
+        SELECT user_id, event_name, advertiser, campaign, gender, income,
+               page_url, region || ' - ' || country AS location
+        FROM parsed
+        WHERE NOT (coalesce(gender = 'unknown', false)
+                   OR coalesce(region = 'undefined', false)
+                   OR coalesce(income = 'unknown', false))"""
+    con.execute(silver)
+    with open(os.path.join(os.path.dirname(reports.__file__), "..",
+                           "operators", "gold_kpi_snapshot.sql")) as handle:
+        gold_sql = handle.read().replace(
+            "(SELECT max(cleaning_time) FROM silver_events) AS agg_time",
+            "NULL AS agg_time")
+    want = con.sql(gold_sql).df().drop(columns=["agg_time"])
+    have = got.drop("agg_time").toPandas()
+    assert result_rows(have) == result_rows(want)
