@@ -69,6 +69,13 @@ def campaign_id(campaign_field: Column) -> Column:
     return whole_number(first_token, "int")
 
 
+def creative_id(campaign_field: Column) -> Column:
+    """Creative id: the campaign field's second space-separated token, as an
+    int. '3 9' gives 9; '3', '3 ' and '3 x' give NULL."""
+    tokens = F.split(campaign_field, CAMPAIGN_SEPARATOR, -1)
+    return whole_number(F.get(tokens, F.lit(1)), "int")
+
+
 def payload_columns(fields: Column) -> list[Column]:
     """The nine typed event columns from a split message."""
     return [

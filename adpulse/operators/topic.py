@@ -218,3 +218,33 @@ def daily_funnel_trend(records: DataFrame) -> DataFrame:
             .withColumn("ctr", ratio(F.col("clicks"), F.col("impressions")))
             .withColumn("conversion_rate",
                         ratio(F.col("conversions"), F.col("impressions"))))
+
+
+def creative_funnel(records: DataFrame) -> DataFrame:
+    """Funnel per advertiser, campaign and creative over accepted records.
+
+    The creative is the second token of the campaign field ("3 9" is
+    campaign 3, creative 9); the landing tables keep only the campaign, so
+    this report reads the topic. Records are parsed and filtered by the
+    cleaning rule before copies are removed on narrow columns.
+    """
+    fields = parsing.split_fields(parsing.decode_value(F.col("value")))
+    events = (records
+              .select(*RECORD_KEY, fields.alias("_fields"))
+              .select(*RECORD_KEY,
+                      *parsing.payload_columns(F.col("_fields")),
+                      parsing.creative_id(parsing.field(F.col("_fields"), 3))
+                      .alias("creative")))
+    accepted = unique_records(events.where(~rules.is_rejected()),
+                              "advertiser", "campaign", "creative",
+                              "event_name")
+    event = F.col("event_name")
+    return (accepted.groupBy("advertiser", "campaign", "creative")
+            .agg(count_where(event == F.lit(rules.IMPRESSION))
+                 .alias("impressions"),
+                 count_where(event == F.lit(rules.CLICK)).alias("clicks"),
+                 count_where(event == F.lit(rules.CONVERSION))
+                 .alias("conversions"))
+            .withColumn("ctr", ratio(F.col("clicks"), F.col("impressions")))
+            .withColumn("conversion_rate",
+                        ratio(F.col("conversions"), F.col("impressions"))))

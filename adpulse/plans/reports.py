@@ -103,6 +103,10 @@ def audience_funnel_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
     return funnels.audience_funnel_rollup(tables.silver(spark, base_dir))
 
 
+def creative_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
+    return topic.creative_funnel(tables.topic_records(spark, base_dir))
+
+
 def daily_funnel_trend(spark: SparkSession, base_dir: str) -> DataFrame:
     ensure_utc(spark)
     return topic.daily_funnel_trend(tables.topic_records(spark, base_dir))

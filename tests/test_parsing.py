@@ -112,3 +112,12 @@ def test_malformed_report_lists_each_problem(spark):
     assert (6, "bad_campaign") in got
     assert (7, "invalid_utf8") in got
     assert not any(offset == 8 for offset, _ in got)
+
+
+def test_creative_ids(spark):
+    cases = {"3 9": 9, "3": None, "3 ": None, "3 x": None, " 3": 3,
+             "3 9 7": 9, "": None}
+    df = spark.createDataFrame([(k,) for k in cases], "t string")
+    got = {r.t: r.v for r in df.select(
+        "t", parsing.creative_id(F.col("t")).alias("v")).collect()}
+    assert got == cases

@@ -211,3 +211,28 @@ def test_end_to_end_gold_matches_sql_over_reference_rows(spark, landed,
     want = con.sql(gold_sql).df().drop(columns=["agg_time"])
     have = got.drop("agg_time").toPandas()
     assert result_rows(have) == result_rows(want)
+
+
+def test_creative_funnel(spark, landed):
+    folder, ref = landed
+    acc = _accepted(ref).copy()
+
+    def creative(f):
+        if f is None or len(f) <= 3:
+            return None
+        tokens = f[3].split(" ")
+        return whole(tokens[1], INT32) if len(tokens) > 1 else None
+
+    acc["creative"] = pd.Series([creative(f) for f in acc["fields"]],
+                                index=acc.index, dtype=object)
+    want = {}
+    for r in acc.itertuples(index=False):
+        key = (r.advertiser, r.campaign, r.creative)
+        imp, clk, conv = want.get(key, (0, 0, 0))
+        want[key] = (imp + (r.event_name == "Impression"),
+                     clk + (r.event_name == "Click"),
+                     conv + (r.event_name == "Downstream Conversion"))
+    got = {(r.advertiser, r.campaign, r.creative):
+           (r.impressions, r.clicks, r.conversions)
+           for r in reports.creative_funnel(spark, folder).collect()}
+    assert got == want
