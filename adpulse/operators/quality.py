@@ -212,33 +212,45 @@ CONSTRAINT_REPORT_SCHEMA = T.StructType([
 ])
 
 
-def constraint_violations(table: DataFrame, table_name: str,
-                          string_columns: list[str],
-                          max_length: int = MAX_STRING_LENGTH) -> DataFrame:
-    """NULL ids, repeated ids and over-long strings of one table.
-
-    NULL and repeated ids come from one aggregation by id (NULL ids form one
-    group); over-long strings from one projection. Reporting never fails
-    and never drops rows: it is a separate read of the table.
-    """
+def id_violations(table: DataFrame, table_name: str) -> DataFrame:
+    """NULL and repeated ids of one table, from one aggregation by id (NULL
+    ids form one group, counted with partial aggregation)."""
     name = F.lit(table_name)
-    ids = (table.groupBy("id").agg(F.count(F.lit(1)).alias("count_rows"))
-           .where(F.col("id").isNull() | (F.col("count_rows") > 1))
-           .select(name.alias("table_name"),
-                   F.when(F.col("id").isNull(), F.lit("null_id"))
-                   .otherwise(F.lit("duplicate_id")).alias("violation"),
-                   "id", F.lit(None).cast("string").alias("column_name"),
-                   F.lit(None).cast("int").alias("length"), "count_rows"))
+    return (table.groupBy("id").agg(F.count(F.lit(1)).alias("count_rows"))
+            .where(F.col("id").isNull() | (F.col("count_rows") > 1))
+            .select(name.alias("table_name"),
+                    F.when(F.col("id").isNull(), F.lit("null_id"))
+                    .otherwise(F.lit("duplicate_id")).alias("violation"),
+                    "id", F.lit(None).cast("string").alias("column_name"),
+                    F.lit(None).cast("int").alias("length"), "count_rows"))
+
+
+def long_strings(table: DataFrame, table_name: str,
+                 string_columns: list[str],
+                 max_length: int = MAX_STRING_LENGTH) -> DataFrame:
+    """One row per row and string column longer than ``max_length`` code
+    points; a row-level projection, so it also runs on a stream."""
     lengths = F.array(*[F.struct(F.lit(c).alias("column_name"),
                                  F.length(c).alias("length"))
                         for c in string_columns])
-    too_long = (table.select("id", F.explode(F.filter(
+    return (table.select("id", F.explode(F.filter(
         lengths, lambda x: x["length"] > F.lit(max_length))).alias("_v"))
-        .select(name.alias("table_name"), F.lit("too_long").alias("violation"),
-                "id", "_v.column_name",
+        .select(F.lit(table_name).alias("table_name"),
+                F.lit("too_long").alias("violation"), "id", "_v.column_name",
                 F.col("_v.length").cast("int").alias("length"),
                 F.lit(1).cast("bigint").alias("count_rows")))
-    return ids.unionByName(too_long)
+
+
+def constraint_violations(table: DataFrame, table_name: str,
+                          string_columns: list[str],
+                          max_length: int = MAX_STRING_LENGTH) -> DataFrame:
+    """NULL ids, repeated ids and over-long strings of one table.
+
+    Reporting never fails and never drops rows: it is a separate read of
+    the table.
+    """
+    return id_violations(table, table_name).unionByName(
+        long_strings(table, table_name, string_columns, max_length))
 
 
 def table_constraint_report(bronze: DataFrame, silver: DataFrame,

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from adpulse.functions.rules import ratio
-from adpulse.operators import cleaning, gold, ordered
+from adpulse.operators import cleaning, gold, ordered, topic
 from adpulse.session import ensure_utc, run_folder
 from adpulse.sources import tables
 from adpulse.sources.schemas import BRONZE, BRONZE_COLUMNS
@@ -60,25 +60,48 @@ def _seeded_routed_ids(wh: Warehouse) -> DataFrame:
 
 # ---------------------------------------------------------------- ingest
 
-def ingest(wh: Warehouse, topic_path: str, run_time: TimeLike = None) -> None:
-    """Drain the landed topic records at ``topic_path`` into bronze."""
+def ingest(wh: Warehouse, topic_path: str, run_time: TimeLike = None,
+           with_reports: bool = False) -> None:
+    """Drain the landed topic records at ``topic_path`` into bronze.
+
+    With ``with_reports`` two side queries run as well: unreadable records
+    and over-long strings are written as reports beside bronze, while
+    bronze keeps every record.
+    """
     records = topic_file_stream(wh.spark, topic_path)
     when = _time(run_time) if run_time is not None else None
     pipeline.run_to_end(pipeline.start_ingest(wh, records, DRAIN, when))
+    if with_reports:
+        pipeline.run_to_end(pipeline.start_malformed_report(
+            wh, topic_file_stream(wh.spark, topic_path), DRAIN))
+        pipeline.run_to_end(
+            pipeline.start_bronze_constraint_monitor(wh, DRAIN))
 
 
 def ingest_messages_to_bronze(spark: SparkSession, base_dir: str,
                               run_time: TimeLike = None,
                               warehouse_root: str | None = None) -> DataFrame:
-    """Stream the topic into an empty bronze table; returns bronze."""
+    """Stream the topic into an empty bronze table, reporting unreadable
+    records and over-long strings beside it; returns bronze."""
     wh = open_warehouse(spark, "ingest", None, warehouse_root)
     topic_path = tables.table_path(base_dir, "ad_messages")
     if run_time is None:
         run_time = newest(tables.topic_records(spark, base_dir), "timestamp")
-    ingest(wh, topic_path, run_time)
+    ingest(wh, topic_path, run_time, with_reports=True)
     return wh.ingested_bronze()
 
 
+def malformed_message_report(spark: SparkSession, base_dir: str,
+                             warehouse_root: str | None = None) -> DataFrame:
+    """The unreadable-record report as the ingest job writes it beside
+    bronze (ingest itself keeps every record)."""
+    wh = open_warehouse(spark, "ingest", None, warehouse_root)
+    ingest(wh, tables.table_path(base_dir, "ad_messages"), with_reports=True)
+    schema = topic.malformed_message_report(
+        tables.topic_records(spark, base_dir)).schema
+    return wh.report("malformed_messages", schema)
+
+
 # -------------------------------------------------------------- cleaning
 
 def already_routed_pending(wh: Warehouse) -> DataFrame | None:
@@ -220,6 +243,19 @@ def publish_gold(wh: Warehouse, run_time: TimeLike = None) -> None:
     wh.publish_gold(gold.gold_snapshot(wh.silver(), when))
 
 
+def gold_kpi_snapshot(spark: SparkSession, base_dir: str,
+                      run_time: TimeLike = None,
+                      warehouse_root: str | None = None) -> DataFrame:
+    """Rebuild gold over the folder's silver table and publish it in one
+    step; returns the published snapshot. Scheduled hourly, or kept current
+    by :func:`adpulse.streaming.pipeline.start_gold`."""
+    wh = open_warehouse(spark, "gold", base_dir, warehouse_root)
+    if run_time is None:
+        run_time = newest(tables.silver(spark, base_dir), "cleaning_time")
+    publish_gold(wh, run_time)
+    return wh.gold()
+
+
 def gold_after_cleaning(spark: SparkSession, base_dir: str,
                         run_time: TimeLike = None,
                         warehouse_root: str | None = None) -> DataFrame:

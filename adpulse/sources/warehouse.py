@@ -6,6 +6,7 @@
     <root>/routed/route=<name>/ cleaned rows, one folder per destination
                                 (silver_events, silver_rejects); a streaming
                                 file sink partitioned by destination
+    <root>/reports/<name>/      reports written beside bronze by streams
     <root>/gold/snapshot=<key>/ published KPI snapshots
     <root>/_commits/gold/       one record per published snapshot
     <root>/_checkpoints/<job>/  stream checkpoints
@@ -113,6 +114,10 @@ class Warehouse:
     def ingested_bronze(self) -> DataFrame:
         return read_if_present(self.spark, self.bronze_dir, BRONZE)
 
+    def report(self, name: str, schema: T.StructType) -> DataFrame:
+        """A report written beside bronze (empty until its first batch)."""
+        return read_if_present(self.spark, self.path("reports", name), schema)
+
     def raw_bronze(self) -> DataFrame:
         """All bronze rows with the flags they were written with."""
         return (self._seed("bronze_events", BRONZE)

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from adpulse.operators import cleaning, gold, ingest, quality
+from adpulse.operators import cleaning, gold, ingest, quality, topic
 from adpulse.operators.ingest import RECORD_KEY
 from adpulse.sources.schemas import BRONZE, SILVER
 from adpulse.sources.warehouse import ROUTED, Warehouse, read_if_present
@@ -75,10 +75,9 @@ def start_bronze_constraint_monitor(wh: Warehouse,
     the row itself is kept and the ingest stream never stops for it.
     """
     rows = file_stream(wh.spark, wh.bronze_dir, BRONZE)
-    report = quality.constraint_violations(
+    report = quality.long_strings(
         rows, "bronze_events",
-        [f.name for f in BRONZE.fields if f.dataType.typeName() == "string"]
-    ).where(F.col("violation") == F.lit("too_long"))
+        [f.name for f in BRONZE.fields if f.dataType.typeName() == "string"])
     writer = (report.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation",
                       wh.checkpoint("bronze_constraints")))
@@ -86,6 +85,21 @@ def start_bronze_constraint_monitor(wh: Warehouse,
         wh.path("reports", "bronze_constraints"))
 
 
+def start_malformed_report(wh: Warehouse, records: DataFrame,
+                           trigger: dict | None = None) -> StreamingQuery:
+    """Write one row per unreadable record and problem beside bronze.
+
+    A separate query over the same topic with its own checkpoint: ingest
+    keeps every record whatever the report finds, and a bad producer can be
+    traced from the report without stopping either stream.
+    """
+    report = topic.malformed_message_report(records)
+    writer = (report.writeStream.format("parquet").outputMode("append")
+              .option("checkpointLocation", wh.checkpoint("malformed")))
+    return _start(writer, trigger, None).start(
+        wh.path("reports", "malformed_messages"))
+
+
 # ---------------------------------------------------------------- cleaning
 
 def bronze_stream(wh: Warehouse, max_files_per_trigger: int | None = None
