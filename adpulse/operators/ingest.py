@@ -25,19 +25,6 @@ def distinct_records(records: DataFrame) -> DataFrame:
     return records.dropDuplicates(RECORD_KEY)
 
 
-def decoded(records: DataFrame) -> DataFrame:
-    """(topic, partition, offset, text) with the value decoded as UTF-8."""
-    return records.select(*RECORD_KEY,
-                          parsing.decode_value(F.col("value")).alias("text"))
-
-
-def split(records: DataFrame) -> DataFrame:
-    """(topic, partition, offset, fields, n_fields) from the decoded text."""
-    fields = parsing.split_fields(parsing.decode_value(F.col("value")))
-    return records.select(*RECORD_KEY, fields.alias("fields"),
-                          F.size(fields).cast("int").alias("n_fields"))
-
-
 def parsed(records: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """The nine typed event fields of every record, keyed by position.
 

@@ -24,7 +24,7 @@ from adpulse.functions.rules import ratio
 from adpulse.operators import cleaning, gold, ordered, topic
 from adpulse.session import ensure_utc, run_folder
 from adpulse.sources import tables
-from adpulse.sources.schemas import BRONZE, BRONZE_COLUMNS
+from adpulse.sources.schemas import BRONZE, BRONZE_COLUMNS, GOLD
 from adpulse.sources.warehouse import Warehouse, read_if_present
 from adpulse.streaming import monitors, pipeline
 from adpulse.streaming.sources import file_stream, topic_file_stream
@@ -237,10 +237,16 @@ def stream_clean_bronze(spark: SparkSession, base_dir: str,
 
 # ------------------------------------------------------------------ gold
 
-def publish_gold(wh: Warehouse, run_time: TimeLike = None) -> None:
-    """Rebuild gold over the warehouse's silver and publish it atomically."""
-    when = _time(run_time) if run_time is not None else F.current_timestamp()
-    wh.publish_gold(gold.gold_snapshot(wh.silver(), when))
+def publish_gold(wh: Warehouse, run_time: TimeLike | Column = None) -> str:
+    """Rebuild gold over the warehouse's silver and publish it atomically;
+    returns the snapshot key."""
+    if isinstance(run_time, Column):
+        when = run_time
+    elif run_time is not None:
+        when = _time(run_time)
+    else:
+        when = F.current_timestamp()
+    return wh.publish_gold(gold.gold_snapshot(wh.silver(), when))
 
 
 def gold_kpi_snapshot(spark: SparkSession, base_dir: str,
@@ -251,9 +257,10 @@ def gold_kpi_snapshot(spark: SparkSession, base_dir: str,
     by :func:`adpulse.streaming.pipeline.start_gold`."""
     wh = open_warehouse(spark, "gold", base_dir, warehouse_root)
     if run_time is None:
-        run_time = newest(tables.silver(spark, base_dir), "cleaning_time")
-    publish_gold(wh, run_time)
-    return wh.gold()
+        silver = tables.silver(spark, base_dir)
+        run_time = silver.select(F.max("cleaning_time")).scalar()
+    key = publish_gold(wh, run_time)
+    return wh.snapshot("gold", key, GOLD)
 
 
 def gold_after_cleaning(spark: SparkSession, base_dir: str,
@@ -263,8 +270,7 @@ def gold_after_cleaning(spark: SparkSession, base_dir: str,
     if run_time is None:
         run_time = newest(tables.bronze(spark, base_dir), "ingestion_time")
     wh = _cleaned(spark, base_dir, "hourly", run_time, warehouse_root)
-    publish_gold(wh, run_time)
-    return wh.gold()
+    return wh.snapshot("gold", publish_gold(wh, run_time), GOLD)
 
 
 def kpi_shift_after_cleaning(spark: SparkSession, base_dir: str,
@@ -311,8 +317,7 @@ def end_to_end_refresh(spark: SparkSession, base_dir: str,
         run_time = newest(tables.topic_records(spark, base_dir), "timestamp")
     ingest(wh, tables.table_path(base_dir, "ad_messages"), run_time)
     clean(wh, run_time)
-    publish_gold(wh, run_time)
-    return wh.gold()
+    return wh.snapshot("gold", publish_gold(wh, run_time), GOLD)
 
 
 def stream_ingest_to_gold(spark: SparkSession, base_dir: str,

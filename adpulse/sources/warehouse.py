@@ -183,6 +183,11 @@ class Warehouse:
         key = self.current_key(table)
         if key is None:
             return _empty(self.spark, schema)
+        return self.snapshot(table, key, schema)
+
+    def snapshot(self, table: str, key: str, schema: T.StructType
+                 ) -> DataFrame:
+        """One published snapshot of ``table`` by its key."""
         return self.spark.read.schema(schema).parquet(
             self.path(table, f"snapshot={key}"))
 
