@@ -107,18 +107,36 @@ def out_of_order_bronze_rows(bronze: DataFrame,
                     .alias("lag_seconds")))
 
 
+def payload_hash(columns: list[str]) -> Column:
+    """A 64-bit hash of a row's payload; each value is tagged with whether it
+    is NULL, so equal payloads (NULL equal to NULL) always hash equally."""
+    parts = []
+    for c in columns:
+        parts += [F.col(c).isNull(), F.col(c)]
+    return F.xxhash64(*parts)
+
+
 def replayed_bronze_batches(bronze: DataFrame,
                             rows_per_slice: int = ordered.DEFAULT_ROWS_PER_SLICE
                             ) -> DataFrame:
     """Rows repeating an earlier row's whole payload (NULL equal to NULL).
 
     copy_number is 1 + the number of rows with the same payload and a smaller
-    id. A payload may be extremely common (an all-NULL payload from empty
-    messages), so the count runs over id slices of each payload group.
+    id. Repeats are rare, so rows are first narrowed to those whose payload
+    hash occurs at least twice: a count per hash with partial aggregation,
+    then a semi join against the few repeated hashes. Equal payloads always
+    share a hash, so no replay is missed; the exact comparison and ranking
+    run on the candidates only. A payload may be extremely common (an
+    all-NULL payload from empty messages), so ranking runs over id slices of
+    each payload group.
     """
+    rows = bronze.select("id", *PAYLOAD_COLUMNS, "ingestion_time").withColumn(
+        "_hash", payload_hash(PAYLOAD_COLUMNS))
+    repeated = (rows.groupBy("_hash").agg(F.count(F.lit(1)).alias("_n"))
+                .where(F.col("_n") >= 2).select("_hash"))
+    candidates = rows.join(repeated, "_hash", "left_semi").drop("_hash")
     with_rank = ordered.prior_aggregates(
-        bronze.select("id", *PAYLOAD_COLUMNS, "ingestion_time"),
-        PAYLOAD_COLUMNS, "id", count_as="_earlier",
+        candidates, PAYLOAD_COLUMNS, "id", count_as="_earlier",
         first_values={"_first_time": "ingestion_time"},
         rows_per_slice=rows_per_slice, min_group_rows=2)
     return (with_rank.where(F.col("_earlier") >= 1)
