@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from adpulse.functions import rules
 from adpulse.functions.rules import count_where, ratio
 from adpulse.operators import ordered
+from adpulse.session import materialize
 from adpulse.sources.schemas import BRONZE, COPIED_COLUMNS, \
     MAX_STRING_LENGTH, PAYLOAD_COLUMNS, SILVER
 
@@ -126,7 +127,8 @@ def replayed_bronze_batches(bronze: DataFrame,
     hash occurs at least twice: a count per hash with partial aggregation,
     then a semi join against the few repeated hashes. Equal payloads always
     share a hash, so no replay is missed; the exact comparison and ranking
-    run on the candidates only. A payload may be extremely common (an
+    run on the candidates only, which are checkpointed once so bronze is
+    scanned twice in all. A payload may be extremely common (an
     all-NULL payload from empty messages), so ranking runs over id slices of
     each payload group.
     """
@@ -134,7 +136,8 @@ def replayed_bronze_batches(bronze: DataFrame,
         "_hash", payload_hash(PAYLOAD_COLUMNS))
     repeated = (rows.groupBy("_hash").agg(F.count(F.lit(1)).alias("_n"))
                 .where(F.col("_n") >= 2).select("_hash"))
-    candidates = rows.join(repeated, "_hash", "left_semi").drop("_hash")
+    candidates = materialize(
+        rows.join(repeated, "_hash", "left_semi").drop("_hash"))
     with_rank = ordered.prior_aggregates(
         candidates, PAYLOAD_COLUMNS, "id", count_as="_earlier",
         first_values={"_first_time": "ingestion_time"},
