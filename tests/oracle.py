@@ -1,4 +1,4 @@
-"""Run reference SQL with DuckDB and compare result sets with Spark's."""
+"""Run expected-result SQL with DuckDB and compare result sets with Spark's."""
 
 from __future__ import annotations
 

@@ -1,4 +1,5 @@
-"""Builders of small topic records and bronze rows for tests."""
+"""Builders of small topic records and bronze rows for tests; every value
+(advertisers, users, places) is invented for the tests."""
 
 from __future__ import annotations
 

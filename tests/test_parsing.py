@@ -8,6 +8,7 @@ from adpulse.functions import parsing
 from adpulse.operators import ingest, topic
 from records import message, record, records_frame
 
+# An invented ad event, used as the parsing fixture.
 FIXTURE = message("9668656013", "Impression", "Dollar Tree", "3 9", "Female",
                   "100k+", "/2016/05/diy-frida-kahlo-head-vase.html/",
                   "Florida", "US")
@@ -97,6 +98,7 @@ def test_event_ids_depend_only_on_position(spark):
 
 
 def test_malformed_report_lists_each_problem(spark):
+    # Made-up records, several deliberately malformed.
     rows = [record(None, 1), record("", 2), record("1\tClick", 3),
             record(FIXTURE + "\tx", 4), record("abc" + FIXTURE[10:], 5),
             record(FIXTURE.replace("3 9", " 3"), 6),

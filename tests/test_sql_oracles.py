@@ -1,4 +1,4 @@
-"""Every query that has reference SQL beside its code returns the same rows
+"""Every query that has expected-result SQL beside its code returns the same rows
 as that SQL run by DuckDB, on the regular tables and on the odd ones (NULLs,
 repeated rows and keys)."""
 
@@ -25,7 +25,7 @@ def _query(name: str):
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("sql_file", SQL_FILES,
                          ids=[os.path.basename(f)[:-4] for f in SQL_FILES])
-def test_matches_reference_sql(spark, data_root, sql_file, folder):
+def test_matches_expected_sql(spark, data_root, sql_file, folder):
     name = os.path.basename(sql_file)[:-len(".sql")]
     table_dir = os.path.join(data_root, folder)
     if not os.path.isdir(table_dir):

@@ -1,6 +1,6 @@
 """Topic-record reports against a plain-Python reading of every record.
 
-The reference below decodes, splits and parses each landed record one by one
+The oracle below decodes, splits and parses each landed record one by one
 (the slow, obvious way) and aggregates with pandas; the Spark reports must
 agree on the real tables and on the odd ones.
 """
@@ -167,7 +167,7 @@ def test_malformed_report(spark, landed):
     assert got == want
 
 
-def test_ingest_matches_the_reference_parse(spark, landed, scratch):
+def test_ingest_matches_the_plain_parse(spark, landed, scratch):
     from adpulse.plans import jobs
     folder, ref = landed
     run = dt.datetime(2026, 3, 9)
@@ -182,7 +182,7 @@ def test_ingest_matches_the_reference_parse(spark, landed, scratch):
         assert row.ingestion_time == run and row.processed is False
 
 
-def test_end_to_end_gold_matches_sql_over_reference_rows(spark, landed,
+def test_end_to_end_gold_matches_sql_over_plain_rows(spark, landed,
                                                          scratch):
     import duckdb
     from adpulse.plans import jobs
