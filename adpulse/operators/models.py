@@ -129,7 +129,7 @@ def fit_click_propensity(training: DataFrame, model_path: str | None = None,
             labelCol="label", metricName="logLoss"))
     model = search.fit(training).bestModel
     if model_path:
-        model.write().overwrite().save(model_path)
+        model.write().save(model_path)
     return model
 
 

@@ -33,9 +33,6 @@ DRAIN = {"availableNow": True}
 
 TimeLike = dt.datetime | str | None
 
-# Completion marker of a staged table (for a backlog: its batch size).
-_MARKER = T.StructType([T.StructField("batch_rows", T.LongType())])
-
 
 def _time(value: TimeLike) -> Column:
     return F.lit(value).cast("timestamp")
@@ -114,15 +111,14 @@ def already_routed_pending(wh: Warehouse) -> DataFrame | None:
     """
     if wh.seed_dir is None:
         return None
-    path = wh.staging("already_routed")
-    done = read_if_present(wh.spark, path + "_complete", _MARKER)
-    if not done.take(1):
+
+    def build(folder: str) -> None:
         pending_ids = cleaning.pending(
             tables.bronze(wh.spark, wh.seed_dir)).select("id")
         (pending_ids.join(_seeded_routed_ids(wh), "id", "left_semi")
-         .write.mode("overwrite").parquet(path))
-        wh.spark.createDataFrame([(0,)], _MARKER).write.mode(
-            "overwrite").parquet(path + "_complete")
+         .write.parquet(folder))
+
+    path = wh.stage_once("already_routed", build)
     return wh.spark.read.schema("id bigint").parquet(path)
 
 
@@ -183,24 +179,22 @@ def stage_backlog(wh: Warehouse, batch_rows: int,
 
     A row's batch is its rank in id order divided by ``batch_rows``; the
     rank is computed over id slices, so no task sees the backlog whole. The
-    staging table is written once: a restart finds the completion marker and
+    staging table is written once: a restart finds its completion record and
     reuses it.
     """
-    staging = wh.staging("backlog")
-    marker = staging + "_complete"
-    if read_if_present(wh.spark, marker, _MARKER).take(1):
-        return staging
-    pending = cleaning.not_yet_routed(cleaning.pending(wh.raw_bronze()),
-                                      _seeded_routed_ids(wh))
-    ranked = ordered.prior_aggregates(pending, [], "id", count_as="_rank",
-                                      rows_per_slice=rows_per_slice)
-    batches = ranked.withColumn(
-        "batch", F.floor(F.col("_rank") / F.lit(batch_rows)).cast("bigint"))
-    (batches.select(*BRONZE_COLUMNS, "batch").repartition("batch")
-     .write.mode("overwrite").partitionBy("batch").parquet(staging))
-    wh.spark.createDataFrame([(batch_rows,)], _MARKER).write.mode(
-        "overwrite").parquet(marker)
-    return staging
+    def build(folder: str) -> None:
+        pending = cleaning.not_yet_routed(cleaning.pending(wh.raw_bronze()),
+                                          _seeded_routed_ids(wh))
+        ranked = ordered.prior_aggregates(pending, [], "id",
+                                          count_as="_rank",
+                                          rows_per_slice=rows_per_slice)
+        batches = ranked.withColumn(
+            "batch", F.floor(F.col("_rank") / F.lit(batch_rows))
+            .cast("bigint"))
+        (batches.select(*BRONZE_COLUMNS, "batch").repartition("batch")
+         .write.partitionBy("batch").parquet(folder))
+
+    return wh.stage_once(f"backlog_{batch_rows}", build)
 
 
 def clean_backlog_in_batches(spark: SparkSession, base_dir: str,

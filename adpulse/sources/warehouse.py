@@ -32,6 +32,8 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import uuid
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -53,6 +55,15 @@ _COMMIT = T.StructType([
     T.StructField("committed_at", T.TimestampType()),
 ])
 
+_STAGED = T.StructType([
+    T.StructField("folder", T.StringType()),
+    T.StructField("committed_at", T.TimestampType()),
+])
+
+
+def _now() -> dt.datetime:
+    return dt.datetime.now(dt.timezone.utc)
+
 
 def _empty(spark: SparkSession, schema: T.StructType) -> DataFrame:
     return spark.createDataFrame([], schema)
@@ -104,6 +115,24 @@ class Warehouse:
     def staging(self, job: str) -> str:
         return self.path("_staging", job)
 
+    def stage_once(self, name: str, build: Callable[[str], None]) -> str:
+        """Write an intermediate table once and return its folder.
+
+        ``build`` writes the table into a new folder; a completion record
+        then names that folder. A rerun after completion reuses it; a rerun
+        after a crash builds a fresh folder. Nothing is ever overwritten.
+        """
+        records = self.path("_staging", f"{name}_complete")
+        done = (read_if_present(self.spark, records, _STAGED)
+                .orderBy("committed_at").select("folder").first())
+        if done:
+            return done[0]
+        folder = self.path("_staging", name, uuid.uuid4().hex)
+        build(folder)
+        self.spark.createDataFrame([(folder, _now())], _STAGED).coalesce(
+            1).write.mode("append").parquet(records)
+        return folder
+
     # ------------------------------------------------------------- readers
 
     def _seed(self, name: str, schema: T.StructType) -> DataFrame:
@@ -157,15 +186,14 @@ class Warehouse:
         """Write a complete snapshot of ``table``, then record it as current.
 
         Readers switch at the commit record: until then they keep reading the
-        previous snapshot, and a failed write leaves it in place. Publishing
-        the same key again (a replayed micro-batch) rewrites that snapshot.
+        previous snapshot, and a failed write leaves it in place. Every call
+        writes a new folder (``key`` is a prefix made unique), so a replayed
+        micro-batch publishes afresh and nothing is ever overwritten.
         """
-        key = key or dt.datetime.now(dt.timezone.utc).strftime(
-            "%Y%m%dT%H%M%S%fZ")
-        snapshot.write.mode("overwrite").parquet(
-            self.path(table, f"snapshot={key}"))
-        record = self.spark.createDataFrame(
-            [(key, dt.datetime.now(dt.timezone.utc))], _COMMIT)
+        stamp = _now().strftime("%Y%m%dT%H%M%S%fZ")
+        key = f"{key or stamp}-{uuid.uuid4().hex[:12]}"
+        snapshot.write.parquet(self.path(table, f"snapshot={key}"))
+        record = self.spark.createDataFrame([(key, _now())], _COMMIT)
         record.coalesce(1).write.mode("append").parquet(
             self.path("_commits", table))
         return key

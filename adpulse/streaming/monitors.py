@@ -75,11 +75,11 @@ def reject_counts_by_hour(bronze: DataFrame) -> DataFrame:
 
 def start_upserts(counts: DataFrame, table_dir: str, checkpoint: str,
                   trigger: dict | None = None) -> StreamingQuery:
-    """Write the rows each micro-batch changed (update mode) under
-    ``batch=<id>``; a replay of a batch overwrites the same folder."""
+    """Append the rows each micro-batch changed (update mode) under
+    ``batch=<id>``. A replayed batch appends the same rows again, which the
+    newest-version reader collapses, so nothing is ever overwritten."""
     def write(batch: DataFrame, epoch_id: int) -> None:
-        (batch.write.mode("overwrite")
-         .parquet(f"{table_dir}/batch={epoch_id}"))
+        batch.write.mode("append").parquet(f"{table_dir}/batch={epoch_id}")
 
     writer = (counts.writeStream.outputMode("update").foreachBatch(write)
               .option("checkpointLocation", checkpoint))
