@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import time
 
 from pyspark.sql import functions as F
 
@@ -107,3 +108,57 @@ def test_dedup_copy_holds_each_record_once(spark, sf0001, scratch):
     records = spark.read.parquet(f"{sf0001}/ad_messages.parquet")
     assert keys.count() == records.select("topic", "partition",
                                           "offset").distinct().count()
+
+
+def test_reject_rate_and_running_totals_equal_one_batch(spark, sf0001,
+                                                        scratch):
+    rates = jobs.stream_reject_rate_by_hour(
+        spark, sf0001, warehouse_root=os.path.join(scratch, "a"))
+    bronze = spark.read.parquet(f"{sf0001}/bronze_events.parquet")
+    batch = monitors.reject_counts_by_hour(bronze)
+    got = {(r.hour, r.advertiser): (r.rows, r.rejected) for r in
+           rates.collect()}
+    assert got == {(r.hour, r.advertiser): (r.rows, r.rejected)
+                   for r in batch.collect()}
+    totals = jobs.stream_running_advertiser_totals(
+        spark, sf0001, warehouse_root=os.path.join(scratch, "b"))
+    records = spark.read.parquet(f"{sf0001}/ad_messages.parquet")
+    want = monitors.running_advertiser_totals(records)
+    assert sorted(map(tuple, totals.collect()), key=repr) == \
+        sorted(map(tuple, want.collect()), key=repr)
+
+
+def test_backlog_drain_stopped_after_one_batch_resumes(spark, sf0001,
+                                                       scratch):
+    from adpulse.sources.schemas import BRONZE
+    from adpulse.streaming import pipeline
+    from adpulse.streaming.sources import file_stream
+    from pyspark.sql import types as T
+    wh = jobs.open_warehouse(spark, "backlog", sf0001, scratch)
+    staging = jobs.stage_backlog(wh, 50)
+    schema = T.StructType(list(BRONZE.fields)
+                          + [T.StructField("batch", T.LongType())])
+
+    def start(trigger):
+        batches = file_stream(spark, staging, schema, max_files_per_trigger=1)
+        return pipeline.start_cleaning(wh, batches.drop("batch"), trigger,
+                                       checkpoint_name="backlog")
+
+    # The first micro-batch runs at once; the next would wait an hour, so
+    # stopping after the first commit is a stop between batches.
+    query = start({"processingTime": "1 hour"})
+    deadline = time.time() + 120
+    while not any(p["batchId"] == 0 and p["numInputRows"] > 0
+                  for p in query.recentProgress) and time.time() < deadline:
+        time.sleep(0.5)
+    query.stop()
+    first = wh.routed().count()
+    assert 0 < first <= 50
+    assert jobs.stage_backlog(wh, 50) == staging  # staging is reused
+    pipeline.run_to_end(start({"availableNow": True}))
+    routed = wh.routed()
+    once = jobs.clean_bronze_to_silver(
+        spark, sf0001, warehouse_root=os.path.join(scratch, "once"))
+    assert routed.count() == routed.select("id").distinct().count()
+    assert sorted(r.id for r in routed.select("id").collect()) == \
+        sorted(r.id for r in once.select("id").collect())
