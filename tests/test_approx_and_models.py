@@ -119,3 +119,22 @@ def test_click_model_beats_a_constant(spark, sf001, scratch):
                                 .where(F.col("id") % 5 == 0)).collect()
     assert sorted((r.id, round(r.p_click, 12)) for r in again) == sorted(
         (r.id, round(r.p_click, 12)) for r in rows)
+
+
+def test_top_pages_bounds_on_the_silver_table(spark, sf001):
+    silver = _silver(spark, sf001)
+    pages = silver.where(F.col("page_url").isNotNull())
+    n = pages.count()
+    truth = {r.page_url: r["count"] for r in
+             pages.groupBy("page_url").count().collect()}
+    support, error = 0.001, 0.0001
+    got = {r.page_url: r.events_estimate for r in
+           approx.approx_top_pages(silver, support, error).collect()}
+    assert got
+    for page, count in truth.items():
+        if count >= support * n:
+            assert page in got
+        if count < (support - error) * n:
+            assert page not in got
+    for page, estimate in got.items():
+        assert abs(estimate - truth[page]) <= error * n
