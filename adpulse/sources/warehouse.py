@@ -105,10 +105,6 @@ class Warehouse:
     def routed_dir(self) -> str:
         return self.path("routed")
 
-    @property
-    def gold_dir(self) -> str:
-        return self.path("gold")
-
     def checkpoint(self, job: str) -> str:
         return self.path("_checkpoints", job)
 
