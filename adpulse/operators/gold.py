@@ -4,11 +4,16 @@ One row per advertiser (NULL being one group) with the funnel rates, the
 male/female ratio, the five income shares, the most engaged location and
 campaign, and the snapshot time.
 
-The whole snapshot is one scan of silver and one aggregation with grouping
-sets (advertiser), (advertiser, location), (advertiser, campaign); a second,
-small aggregation folds the location and campaign counts into their winners.
-There are no joins, and map-side partial aggregation keeps a dominant
-advertiser from landing whole in one task.
+A batch rebuild runs three column-pruned aggregations over silver: all counts
+per advertiser, and the winning location and campaign (counted per pair,
+then reduced to the winner per advertiser). Each uses map-side partial
+aggregation, so a dominant advertiser never lands whole in one task, and the
+three results, one row per advertiser, are joined on advertiser. This was
+measured faster than one grouping-sets aggregation, which updates every
+counter at all three grouping levels for every row.
+
+A stream keeps the grouping-sets form (:func:`grouping_counts`): one
+aggregation whose rows are mergeable counts, held as streaming state.
 """
 
 from __future__ import annotations
@@ -33,32 +38,20 @@ _KEPT_FOR_NULL_ADVERTISER = {"advertiser", "ctr", "conversion_rate",
                              "conversion_click_rate", "agg_time"}
 
 
-_SUMMED = _COUNTS + ["_rows"]
-
-
-def grouping_counts(silver: DataFrame, pre_aggregate: bool = True
-                    ) -> DataFrame:
-    """Counts per (advertiser), (advertiser, location), (advertiser, campaign).
-
-    This is the only pass over silver. With ``pre_aggregate`` the rows are
-    first counted per (advertiser, location, campaign), so each raw row is
-    hashed once, and the three grouping levels are then expanded from those
-    counts rather than from every row. Streams use the single-step form,
-    whose rows are mergeable counts kept as aggregation state.
-    """
+def grouping_counts(silver: DataFrame) -> DataFrame:
+    """Counts per (advertiser), (advertiser, location), (advertiser, campaign)
+    in one aggregation with grouping sets: the streaming form, whose rows are
+    mergeable counts kept as aggregation state and folded into gold by
+    :func:`gold_from_grouping_counts` on every publication."""
     rows = silver.select("advertiser", "event_name", "gender", "income",
                          "location", "campaign")
-    counts = [*kpis.funnel_aggregates(), *kpis.gender_aggregates(),
-              *kpis.income_aggregates(), F.count(F.lit(1)).alias("_rows")]
-    sets = [["advertiser"], ["advertiser", "location"],
-            ["advertiser", "campaign"]]
-    if not pre_aggregate:
-        return (rows.groupingSets(sets, "advertiser", "location", "campaign")
-                .agg(*counts, F.grouping_id().alias("_level")))
-    triples = rows.groupBy("advertiser", "location", "campaign").agg(*counts)
-    return (triples.groupingSets(sets, "advertiser", "location", "campaign")
-            .agg(*[F.sum(c).alias(c) for c in _SUMMED],
-                 F.grouping_id().alias("_level")))
+    return (rows.groupingSets(
+        [["advertiser"], ["advertiser", "location"],
+         ["advertiser", "campaign"]],
+        "advertiser", "location", "campaign")
+        .agg(*kpis.funnel_aggregates(), *kpis.gender_aggregates(),
+             *kpis.income_aggregates(), F.count(F.lit(1)).alias("_rows"),
+             F.grouping_id().alias("_level")))
 
 
 def kpi_counts(grouped: DataFrame) -> DataFrame:
@@ -85,18 +78,50 @@ def kpi_counts(grouped: DataFrame) -> DataFrame:
             .drop("_location", "_campaign"))
 
 
+def _winner(silver: DataFrame, column: str) -> DataFrame:
+    """Per advertiser, the non-NULL value with the most rows, ties to the
+    smallest value: counted per (advertiser, value), then the minimum of
+    (-count, value) per advertiser."""
+    pairs = kpis.value_frequencies(silver, column)
+    best = F.min(F.struct((-F.col("events")).alias("neg"),
+                          F.col(column).alias("value")))
+    return pairs.groupBy("advertiser").agg(best.alias("_best")).select(
+        "advertiser", F.col("_best.value").alias(column))
+
+
+def advertiser_kpi_counts(silver: DataFrame) -> DataFrame:
+    """Per advertiser: all counts plus the winning location and campaign, in
+    the layout of :func:`kpi_counts`, from three aggregations."""
+    counts = silver.groupBy("advertiser").agg(
+        *kpis.funnel_aggregates(), *kpis.gender_aggregates(),
+        *kpis.income_aggregates())
+    location = _winner(silver, "location").withColumnRenamed(
+        "location", "city_most_engaged")
+    campaign = _winner(silver, "campaign").select(
+        "advertiser",
+        F.col("campaign").cast("string").alias("campaign_most_engaged"))
+    return (counts.join(location, "advertiser", "left")
+            .join(campaign, "advertiser", "left"))
+
+
 def gold_snapshot(silver: DataFrame, agg_time: Column,
                   legacy_income_share: bool = False) -> DataFrame:
     """The gold table rows for all of ``silver`` at ``agg_time``."""
-    return gold_from_grouping_counts(grouping_counts(silver), agg_time,
-                                     legacy_income_share)
+    return _finish(advertiser_kpi_counts(silver), agg_time,
+                   legacy_income_share)
 
 
 def gold_from_grouping_counts(grouped: DataFrame, agg_time: Column,
                               legacy_income_share: bool = False
                               ) -> DataFrame:
     """Gold rows from the output of :func:`grouping_counts`."""
-    counts = kpi_counts(grouped)
+    return _finish(kpi_counts(grouped), agg_time, legacy_income_share)
+
+
+def _finish(counts: DataFrame, agg_time: Column,
+            legacy_income_share: bool) -> DataFrame:
+    """Rates, winners and the snapshot time from per-advertiser counts; the
+    NULL advertiser keeps only its funnel rates and the time."""
     male_female = F.try_divide(F.col("male").cast("double"),
                                F.nullif(F.col("female"), F.lit(0)))
     snapshot = counts.select(
