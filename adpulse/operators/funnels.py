@@ -33,19 +33,22 @@ def location_funnel(silver: DataFrame) -> DataFrame:
 
 def audience_funnel_rollup(silver: DataFrame) -> DataFrame:
     """Click-through by advertiser, by gender, by income and by both, with
-    subtotals, from one scan and one aggregation with grouping sets. The
-    grouping id tells a NULL gender group apart from a subtotal."""
+    subtotals. Rows are counted once at the finest level (advertiser,
+    gender, income), a small table, and the four grouping levels are rolled
+    up from those counts with grouping sets; the grouping id tells a NULL
+    gender group apart from a subtotal."""
     event = F.col("event_name")
-    level = F.grouping_id()
-    sets = (silver.select("advertiser", "gender", "income", "event_name")
-            .groupingSets([["advertiser"], ["advertiser", "gender"],
-                           ["advertiser", "income"],
-                           ["advertiser", "gender", "income"]],
-                          "advertiser", "gender", "income")
-            .agg(count_where(event == F.lit(rules.IMPRESSION))
-                 .alias("impressions"),
-                 count_where(event == F.lit(rules.CLICK)).alias("clicks"),
-                 level.alias("_level")))
+    finest = (silver.groupBy("advertiser", "gender", "income")
+              .agg(count_where(event == F.lit(rules.IMPRESSION))
+                   .alias("impressions"),
+                   count_where(event == F.lit(rules.CLICK)).alias("clicks")))
+    sets = (finest.groupingSets([["advertiser"], ["advertiser", "gender"],
+                                 ["advertiser", "income"],
+                                 ["advertiser", "gender", "income"]],
+                                "advertiser", "gender", "income")
+            .agg(F.sum("impressions").cast("bigint").alias("impressions"),
+                 F.sum("clicks").cast("bigint").alias("clicks"),
+                 F.grouping_id().alias("_level")))
     name = F.lit(None).cast("string")
     for gid, label in _ROLLUP_LEVELS.items():
         name = F.when(F.col("_level") == F.lit(gid), F.lit(label)
