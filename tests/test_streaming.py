@@ -7,6 +7,7 @@ import datetime as dt
 import os
 import time
 
+import pytest
 from pyspark.sql import functions as F
 
 from adpulse.operators import gold, ingest
@@ -72,7 +73,16 @@ def test_backlog_batches_are_bounded_and_equal_one_run(spark, sf0001,
     assert max(sizes) <= 40 and len(sizes) >= 2
 
 
-def test_stream_cleaning_equals_batch_cleaning(spark, sf0001, scratch):
+@pytest.fixture(params=["sf0.001", "odd"])
+def tables_dir(request, data_root):
+    path = os.path.join(data_root, request.param)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {request.param} tables")
+    return path
+
+
+def test_stream_cleaning_equals_batch_cleaning(spark, tables_dir, scratch):
+    sf0001 = tables_dir
     streamed = jobs.stream_clean_bronze(
         spark, sf0001, warehouse_root=os.path.join(scratch, "a"))
     once = jobs.clean_bronze_to_silver(
@@ -82,7 +92,8 @@ def test_stream_cleaning_equals_batch_cleaning(spark, sf0001, scratch):
         == sorted(map(tuple, once.select(*columns).collect()), key=repr)
 
 
-def test_stream_gold_equals_batch_gold(spark, sf0001, scratch):
+def test_stream_gold_equals_batch_gold(spark, tables_dir, scratch):
+    sf0001 = tables_dir
     streamed = jobs.stream_gold_hourly(spark, sf0001, warehouse_root=scratch)
     silver = spark.read.parquet(f"{sf0001}/silver_events.parquet")
     batch = gold.gold_snapshot(silver, F.lit(None))
@@ -92,7 +103,8 @@ def test_stream_gold_equals_batch_gold(spark, sf0001, scratch):
         == sorted(map(tuple, batch.select(*columns).collect()), key=key)
 
 
-def test_window_counts_equal_one_batch(spark, sf0001, scratch):
+def test_window_counts_equal_one_batch(spark, tables_dir, scratch):
+    sf0001 = tables_dir
     streamed = jobs.stream_event_counts_by_window(spark, sf0001,
                                                   warehouse_root=scratch)
     records = spark.read.parquet(f"{sf0001}/ad_messages.parquet")
@@ -101,7 +113,8 @@ def test_window_counts_equal_one_batch(spark, sf0001, scratch):
         sorted(map(tuple, batch.collect()), key=repr)
 
 
-def test_dedup_copy_holds_each_record_once(spark, sf0001, scratch):
+def test_dedup_copy_holds_each_record_once(spark, tables_dir, scratch):
+    sf0001 = tables_dir
     out = jobs.stream_dedup_records(spark, sf0001, warehouse_root=scratch)
     keys = out.select("topic", "partition", "offset")
     assert keys.count() == keys.distinct().count()
@@ -110,8 +123,9 @@ def test_dedup_copy_holds_each_record_once(spark, sf0001, scratch):
                                           "offset").distinct().count()
 
 
-def test_reject_rate_and_running_totals_equal_one_batch(spark, sf0001,
+def test_reject_rate_and_running_totals_equal_one_batch(spark, tables_dir,
                                                         scratch):
+    sf0001 = tables_dir
     rates = jobs.stream_reject_rate_by_hour(
         spark, sf0001, warehouse_root=os.path.join(scratch, "a"))
     bronze = spark.read.parquet(f"{sf0001}/bronze_events.parquet")
