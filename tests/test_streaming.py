@@ -176,3 +176,24 @@ def test_backlog_drain_stopped_after_one_batch_resumes(spark, sf0001,
     assert routed.count() == routed.select("id").distinct().count()
     assert sorted(r.id for r in routed.select("id").collect()) == \
         sorted(r.id for r in once.select("id").collect())
+
+
+def test_watermarked_windows_are_final_counts(spark, sf0001, scratch):
+    streamed = jobs.stream_windowed_counts_watermark(spark, sf0001,
+                                                     warehouse_root=scratch)
+    records = spark.read.parquet(f"{sf0001}/ad_messages.parquet")
+    batch = {(r.window_start, r.advertiser): tuple(r)[2:] for r in
+             monitors.event_counts_by_window(records).collect()}
+    newest = records.agg(F.max("timestamp")).first()[0]
+    watermark = newest - dt.timedelta(hours=1)
+    got = {}
+    for r in streamed.collect():
+        key = (r.window_start, r.advertiser)
+        assert key not in got  # each window is emitted once
+        got[key] = (r.records, r.impressions, r.clicks, r.conversions)
+        assert r.window_end <= watermark
+    for key, counts in got.items():
+        assert counts == batch[key]
+    missing = set(batch) - set(got)
+    assert all(start + dt.timedelta(minutes=10) > watermark
+               for start, _ in missing)
