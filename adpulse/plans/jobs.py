@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 
 from adpulse.functions.rules import ratio
 from adpulse.operators import cleaning, gold, ordered, topic
-from adpulse.session import ensure_utc, run_folder
+from adpulse.session import ensure_utc, materialize, run_folder
 from adpulse.sources import tables
 from adpulse.sources.schemas import BRONZE, BRONZE_COLUMNS, GOLD
 from adpulse.sources.warehouse import Warehouse, read_if_present
@@ -103,23 +103,20 @@ def malformed_message_report(spark: SparkSession, base_dir: str,
 
 def already_routed_pending(wh: Warehouse) -> DataFrame | None:
     """Ids of pending seeded bronze rows that already sit in the seeded
-    silver or reject tables, written once to the warehouse's staging area.
+    silver or reject tables.
 
-    The cleaning stream excludes these ids with a stream-static join. The
-    static side is re-read on every micro-batch, so it is kept to this small
-    set (at most the pending rows) instead of every routed id.
+    The cleaning stream excludes these ids with a stream-static join, whose
+    static side is re-read on every micro-batch; so it is computed once,
+    kept to this small set (at most the pending rows) instead of every
+    routed id, and checkpointed in the shared folder. A restarted job
+    computes the same set again.
     """
     if wh.seed_dir is None:
         return None
-
-    def build(folder: str) -> None:
-        pending_ids = cleaning.pending(
-            tables.bronze(wh.spark, wh.seed_dir)).select("id")
-        (pending_ids.join(_seeded_routed_ids(wh), "id", "left_semi")
-         .write.parquet(folder))
-
-    path = wh.stage_once("already_routed", build)
-    return wh.spark.read.schema("id bigint").parquet(path)
+    pending_ids = cleaning.pending(
+        tables.bronze(wh.spark, wh.seed_dir)).select("id")
+    return materialize(pending_ids.join(_seeded_routed_ids(wh), "id",
+                                        "left_semi"))
 
 
 def clean(wh: Warehouse, run_time: TimeLike = None,
