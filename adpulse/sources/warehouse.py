@@ -69,9 +69,9 @@ def _empty(spark: SparkSession, schema: T.StructType) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
-def read_if_present(spark: SparkSession, path: str, schema: T.StructType
-                    ) -> DataFrame:
-    """Read a Parquet folder with a declared schema; empty if it does not
+def read_or_none(spark: SparkSession, path: str, schema: T.StructType
+                 ) -> DataFrame | None:
+    """Read a Parquet folder with a declared schema; None if it does not
     exist yet (nothing has been committed to it)."""
     try:
         df = spark.read.schema(schema).parquet(path)
@@ -79,10 +79,37 @@ def read_if_present(spark: SparkSession, path: str, schema: T.StructType
         return df
     except AnalysisException as err:
         if "PATH_NOT_FOUND" in str(err.getCondition() or err):
-            return _empty(spark, schema)
+            return None
         raise
 
 
+def read_if_present(spark: SparkSession, path: str, schema: T.StructType
+                    ) -> DataFrame:
+    """Like :func:`read_or_none`, with an empty frame for a missing folder."""
+    df = read_or_none(spark, path, schema)
+    return df if df is not None else _empty(spark, schema)
+
+
+def _union(frames: list[DataFrame | None], spark: SparkSession,
+           schema: T.StructType) -> DataFrame:
+    """Union of the frames that exist; an empty frame when none does."""
+    present = [f for f in frames if f is not None]
+    if not present:
+        return _empty(spark, schema)
+    out = present[0]
+    for extra in present[1:]:
+        out = out.unionByName(extra)
+    return out
+
+
+def _record(spark: SparkSession, **values: str) -> DataFrame:
+    """A one-row record with the given string columns and the current time
+    as ``committed_at``, built without leaving the JVM."""
+    return spark.range(1).select(
+        *[F.lit(v).alias(k) for k, v in values.items()],
+        F.current_timestamp().alias("committed_at"))
+
+
 class Warehouse:
     """Bronze, routed and gold tables under one root folder."""
 
@@ -125,17 +152,21 @@ class Warehouse:
             return done[0]
         folder = self.path("_staging", name, uuid.uuid4().hex)
         build(folder)
-        self.spark.createDataFrame([(folder, _now())], _STAGED).coalesce(
-            1).write.mode("append").parquet(records)
+        _record(self.spark, folder=folder).write.mode("append").parquet(
+            records)
         return folder
 
     # ------------------------------------------------------------- readers
 
-    def _seed(self, name: str, schema: T.StructType) -> DataFrame:
+    def _seed(self, name: str) -> DataFrame | None:
         if self.seed_dir is None:
-            return _empty(self.spark, schema)
+            return None
         return tables.read_table(self.spark, self.seed_dir, name)
 
+    def _routed_or_none(self) -> DataFrame | None:
+        df = read_or_none(self.spark, self.routed_dir, ROUTED)
+        return df.select(*ROUTED_COLUMNS) if df is not None else None
+
     def ingested_bronze(self) -> DataFrame:
         return read_if_present(self.spark, self.bronze_dir, BRONZE)
 
@@ -145,13 +176,15 @@ class Warehouse:
 
     def raw_bronze(self) -> DataFrame:
         """All bronze rows with the flags they were written with."""
-        return (self._seed("bronze_events", BRONZE)
-                .unionByName(self.ingested_bronze()))
+        return _union([self._seed("bronze_events"),
+                       read_or_none(self.spark, self.bronze_dir, BRONZE)],
+                      self.spark, BRONZE)
 
     def routed(self) -> DataFrame:
         """Rows routed by cleaning runs of this warehouse."""
-        return read_if_present(self.spark, self.routed_dir, ROUTED
-                               ).select(*ROUTED_COLUMNS)
+        routed = self._routed_or_none()
+        return routed if routed is not None else _empty(
+            self.spark, ROUTED).select(*ROUTED_COLUMNS)
 
     def bronze(self) -> DataFrame:
         """Bronze as readers see it: pending rows already in silver or
@@ -160,8 +193,12 @@ class Warehouse:
                                                  self.routed_ids())
 
     def _routed_table(self, route: str, seed_name: str) -> DataFrame:
-        return (self._seed(seed_name, SILVER).select(*SILVER_COLUMNS)
-                .unionByName(cleaning.to_table(self.routed(), route)))
+        seed = self._seed(seed_name)
+        routed = self._routed_or_none()
+        return _union(
+            [seed.select(*SILVER_COLUMNS) if seed is not None else None,
+             cleaning.to_table(routed, route) if routed is not None
+             else None], self.spark, SILVER)
 
     def silver(self) -> DataFrame:
         return self._routed_table(rules.SILVER_ROUTE, "silver_events")
@@ -171,9 +208,11 @@ class Warehouse:
 
     def routed_ids(self) -> DataFrame:
         """Ids already in silver or rejects (seeded or routed here)."""
-        return (self._seed("silver_events", SILVER).select("id")
-                .unionByName(self._seed("silver_rejects", SILVER).select("id"))
-                .unionByName(self.routed().select("id")))
+        frames = [self._seed("silver_events"), self._seed("silver_rejects"),
+                  self._routed_or_none()]
+        return _union([f.select("id") if f is not None else None
+                       for f in frames], self.spark,
+                      T.StructType([SILVER["id"]]))
 
     # ----------------------------------------------------------- snapshots
 
@@ -189,8 +228,7 @@ class Warehouse:
         stamp = _now().strftime("%Y%m%dT%H%M%S%fZ")
         key = f"{key or stamp}-{uuid.uuid4().hex[:12]}"
         snapshot.write.parquet(self.path(table, f"snapshot={key}"))
-        record = self.spark.createDataFrame([(key, _now())], _COMMIT)
-        record.coalesce(1).write.mode("append").parquet(
+        _record(self.spark, snapshot=key).write.mode("append").parquet(
             self.path("_commits", table))
         return key
 
