@@ -86,7 +86,7 @@ def click_training_rows(silver: DataFrame) -> DataFrame:
 
 # L2 strengths tried; the best one on a validation split of the training
 # rows is kept (less data needs stronger shrinkage of sparse levels).
-REG_PARAMS = [0.001, 0.003, 0.01, 0.03, 0.1]
+REG_PARAMS = [0.001, 0.003, 0.01, 0.03]
 
 
 def propensity_pipeline(reg_param: float = 0.01) -> Pipeline:
@@ -124,7 +124,7 @@ def fit_click_propensity(training: DataFrame, model_path: str | None = None,
             .addGrid(regression.regParam, reg_params or REG_PARAMS).build())
     search = TrainValidationSplit(
         estimator=pipeline, estimatorParamMaps=grid, trainRatio=0.8,
-        seed=seed,
+        seed=seed, parallelism=len(grid),
         evaluator=MulticlassClassificationEvaluator(
             labelCol="label", metricName="logLoss"))
     model = search.fit(training).bestModel
