@@ -22,7 +22,8 @@ from pyspark.sql import types as T
 
 from adpulse.functions.rules import ratio
 from adpulse.operators import cleaning, gold, ordered, topic
-from adpulse.session import ensure_utc, materialize, run_folder
+from adpulse.session import ensure_utc, materialize, run_folder, \
+    start_stream
 from adpulse.sources import tables
 from adpulse.sources.schemas import BRONZE, BRONZE_COLUMNS, GOLD
 from adpulse.sources.warehouse import Warehouse, read_if_present
@@ -355,9 +356,10 @@ def stream_windowed_counts_watermark(spark: SparkSession, base_dir: str,
     wh = open_warehouse(spark, "watermark_counts", None, warehouse_root)
     counts = monitors.windowed_counts_with_watermark(_topic(spark, base_dir))
     out = wh.path("watermark_counts")
-    query = (counts.writeStream.format("parquet").outputMode("append")
-             .option("checkpointLocation", wh.checkpoint("watermark_counts"))
-             .trigger(**DRAIN).start(out))
+    writer = (counts.writeStream.format("parquet").outputMode("append")
+              .option("checkpointLocation", wh.checkpoint("watermark_counts"))
+              .trigger(**DRAIN))
+    query = start_stream(writer, spark, out)
     pipeline.run_to_end(query)
     return read_if_present(spark, out, counts.schema)
 

@@ -92,3 +92,23 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def start_stream(writer, spark: SparkSession, path: str | None = None,
+                 state_partitions: int | None = None):
+    """Start a streaming query with its state partitions sized to the
+    cluster (``defaultParallelism`` unless given).
+
+    A new query fixes its shuffle and state partitioning at start and keeps
+    it in its checkpoint, so a session-wide default (often 200) would
+    otherwise bind every stateful stream for its lifetime. The session
+    setting is changed only while the query starts, which clones it.
+    """
+    key = "spark.sql.shuffle.partitions"
+    wanted = state_partitions or max(1, spark.sparkContext.defaultParallelism)
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(wanted))
+    try:
+        return writer.start(path) if path is not None else writer.start()
+    finally:
+        spark.conf.set(key, previous)

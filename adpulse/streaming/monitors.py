@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from adpulse.functions import rules
 from adpulse.functions.rules import count_where, ratio
 from adpulse.operators.ingest import RECORD_KEY, parsed
+from adpulse.session import start_stream
 from adpulse.sources.warehouse import Warehouse, read_if_present
 
 WINDOW = "10 minutes"
@@ -85,7 +86,7 @@ def start_upserts(counts: DataFrame, table_dir: str, checkpoint: str,
               .option("checkpointLocation", checkpoint))
     if trigger:
         writer = writer.trigger(**trigger)
-    return writer.start()
+    return start_stream(writer, counts.sparkSession)
 
 
 def read_upserts(spark: SparkSession, table_dir: str, keys: list[str],
@@ -111,7 +112,7 @@ def start_snapshot_rewrites(counts: DataFrame, wh: Warehouse, table: str,
               .option("checkpointLocation", checkpoint))
     if trigger:
         writer = writer.trigger(**trigger)
-    return writer.start()
+    return start_stream(writer, counts.sparkSession)
 
 
 def start_deduplicated_copy(records: DataFrame, table_dir: str,
@@ -125,5 +126,5 @@ def start_deduplicated_copy(records: DataFrame, table_dir: str,
               .option("checkpointLocation", checkpoint))
     if trigger:
         writer = writer.trigger(**trigger)
-    return writer.start(table_dir)
+    return start_stream(writer, records.sparkSession, table_dir)
 

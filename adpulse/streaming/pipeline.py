@@ -19,6 +19,7 @@ from adpulse.operators import cleaning, gold, ingest, quality, topic
 from adpulse.operators.ingest import RECORD_KEY
 from adpulse.sources.schemas import BRONZE, SILVER
 from adpulse.sources.warehouse import ROUTED, Warehouse, read_if_present
+from adpulse.session import start_stream
 from adpulse.streaming.sources import file_stream
 
 CLEANING_INTERVAL = "10 minutes"
@@ -63,7 +64,8 @@ def start_ingest(wh: Warehouse, records: DataFrame,
     rows = bronze_rows(records, ingestion_time, deduplicate, topic_codes)
     writer = (rows.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", wh.checkpoint("ingest")))
-    return _start(writer, trigger, None).start(wh.bronze_dir)
+    return start_stream(_start(writer, trigger, None), wh.spark,
+                        wh.bronze_dir)
 
 
 def start_bronze_constraint_monitor(wh: Warehouse,
@@ -81,8 +83,8 @@ def start_bronze_constraint_monitor(wh: Warehouse,
     writer = (report.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation",
                       wh.checkpoint("bronze_constraints")))
-    return _start(writer, trigger, None).start(
-        wh.path("reports", "bronze_constraints"))
+    return start_stream(_start(writer, trigger, None), wh.spark,
+                        wh.path("reports", "bronze_constraints"))
 
 
 def start_malformed_report(wh: Warehouse, records: DataFrame,
@@ -96,8 +98,8 @@ def start_malformed_report(wh: Warehouse, records: DataFrame,
     report = topic.malformed_message_report(records)
     writer = (report.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", wh.checkpoint("malformed")))
-    return _start(writer, trigger, None).start(
-        wh.path("reports", "malformed_messages"))
+    return start_stream(_start(writer, trigger, None), wh.spark,
+                        wh.path("reports", "malformed_messages"))
 
 
 # ---------------------------------------------------------------- cleaning
@@ -151,7 +153,8 @@ def start_cleaning(wh: Warehouse, bronze: DataFrame,
     writer = (rows.writeStream.format("parquet").outputMode("append")
               .partitionBy("route")
               .option("checkpointLocation", wh.checkpoint(checkpoint_name)))
-    return _start(writer, trigger, CLEANING_INTERVAL).start(wh.routed_dir)
+    return start_stream(_start(writer, trigger, CLEANING_INTERVAL), wh.spark,
+                        wh.routed_dir)
 
 
 # -------------------------------------------------------------------- gold
@@ -192,7 +195,7 @@ def start_gold(wh: Warehouse, silver: DataFrame, trigger: dict | None = None,
     writer = (counts.writeStream.outputMode("complete")
               .foreachBatch(publish)
               .option("checkpointLocation", wh.checkpoint(checkpoint_name)))
-    return _start(writer, trigger, GOLD_INTERVAL).start()
+    return start_stream(_start(writer, trigger, GOLD_INTERVAL), wh.spark)
 
 
 def run_to_end(query: StreamingQuery) -> None:
