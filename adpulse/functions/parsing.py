@@ -24,7 +24,7 @@ EXPECTED_FIELDS = 9
 # A whole number: optional sign, digits, optional fraction after a dot.
 WHOLE_NUMBER_PATTERN = r"^([+-]?[0-9]+)(\.[0-9]*)?\z"
 # Spaces and control characters trimmed around a number.
-_TRIM_EDGES = r"^[\x00-\x20\x7f]+|[\x00-\x20\x7f]+\z"
+_TRIM_CHARS = "".join(chr(c) for c in range(0x21)) + "\x7f"
 
 
 def decode_value(value: Column) -> Column:
@@ -53,10 +53,11 @@ def whole_number(text: Column, type_name: str) -> Column:
     '42' and ' 42' give 42, '3.7' gives 3, '-3.7' gives -3; '', letters,
     exponents ('1.234e9') and values out of the type's range give NULL.
     """
-    trimmed = F.regexp_replace(text, _TRIM_EDGES, "")
+    trimmed = F.trim(text, F.lit(_TRIM_CHARS))
+    # No match extracts '', which try_cast turns into NULL like any other
+    # unreadable value; one regular expression per value.
     integral = F.regexp_extract(trimmed, WHOLE_NUMBER_PATTERN, 1)
-    matches = trimmed.rlike(WHOLE_NUMBER_PATTERN)
-    return F.when(matches, integral.try_cast(type_name))
+    return integral.try_cast(type_name)
 
 
 def campaign_id(campaign_field: Column) -> Column:
