@@ -157,3 +157,19 @@ def test_end_to_end_equals_gold_over_its_own_silver(spark, sf0001, scratch):
     assert wh.ingested_bronze().select("id").distinct().count() == \
         spark.read.parquet(f"{sf0001}/ad_messages.parquet").select(
             "topic", "partition", "offset").distinct().count()
+
+
+def test_failed_rebuild_keeps_the_previous_snapshot(spark, sf0001, scratch):
+    import pytest
+    from adpulse.sources.warehouse import Warehouse
+    wh = Warehouse(spark, scratch, sf0001)
+    silver = spark.read.parquet(f"{sf0001}/silver_events.parquet")
+    good = gold.gold_snapshot(silver, F.lit(RUN))
+    wh.publish_gold(good)
+    before = sorted(map(tuple, wh.gold().collect()), key=repr)
+    broken = good.withColumn(
+        "ctr", F.when(F.col("advertiser").isNotNull(),
+                      F.raise_error(F.lit("rebuild failed"))))
+    with pytest.raises(Exception):
+        wh.publish_gold(broken)
+    assert sorted(map(tuple, wh.gold().collect()), key=repr) == before
