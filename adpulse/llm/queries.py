@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adpulse.llm import (decontamination, secret_scan, simhash_dedup,
-                         toxicity)
+from adpulse.llm import (decontamination, secret_scan, sentencepiece_codec,
+                         simhash_dedup, toxicity)
 from adpulse.llm.common import remainder_of_id
 from adpulse.sources.tables import read_table
 
@@ -61,3 +61,14 @@ def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
                          toxicity.toxicity(model, docs["text"]).alias("score"))
     return scored.withColumn("predicted",
                              (F.col("score") >= 0.5).cast("int"))
+
+
+def document_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Token ids of each document, and whether they decode to its text."""
+    docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
+    encoded = sentencepiece_codec.decode(
+        sentencepiece_codec.encode(docs), into="decoded")
+    return encoded.select(
+        "doc_id", F.size("tokens").alias("n_tokens"), "tokens",
+        (F.coalesce("text", F.lit("")) == F.col("decoded"))
+        .alias("round_trip"))
