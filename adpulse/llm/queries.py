@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adpulse.llm import (decontamination, secret_scan, sentencepiece_codec,
-                         simhash_dedup, toxicity)
+from adpulse.llm import (decontamination, maxscore_search, secret_scan,
+                         sentencepiece_codec, simhash_dedup, toxicity)
 from adpulse.llm.common import remainder_of_id
 from adpulse.sources.tables import read_table
 
@@ -72,3 +72,10 @@ def document_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
         "doc_id", F.size("tokens").alias("n_tokens"), "tokens",
         (F.coalesce("text", F.lit("")) == F.col("decoded"))
         .alias("round_trip"))
+
+
+def nearest_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten highest inner products for every hundredth embedding."""
+    vectors = read_table(spark, base_dir, "embeddings")
+    return maxscore_search.top_k(vectors, vectors.where("vec_id % 100 = 0"),
+                                 k=10)
