@@ -9,9 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adpulse.llm import (decontamination, maxscore_search, secret_scan,
-                         sentencepiece_codec, simhash_dedup, toxicity)
-from adpulse.llm.common import remainder_of_id
+from adpulse.llm import (class_language_model, decontamination,
+                         maxscore_search, secret_scan, sentencepiece_codec,
+                         simhash_dedup, toxicity)
+from adpulse.llm.common import remainder_of_id, stage
 from adpulse.sources.tables import read_table
 
 
@@ -79,3 +80,18 @@ def nearest_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
     vectors = read_table(spark, base_dir, "embeddings")
     return maxscore_search.top_k(vectors, vectors.where("vec_id % 100 = 0"),
                                  k=10)
+
+
+def document_likelihood(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Log10 probability of each document under a class-based language model
+    and under an add-one unigram model; a seventh of the ids is held out."""
+    held_out = remainder_of_id("doc_id", 7) == 2
+    docs = read_table(spark, base_dir, "documents").select(
+        "doc_id", held_out.alias("held_out"), "text")
+    training = docs.where(~F.col("held_out"))
+    words = stage(class_language_model.vocabulary(training))
+    model = class_language_model.train(training, words)
+    return (class_language_model.score(docs, words, model)
+            .withColumn("train_tokens", F.lit(model.tokens).cast("long"))
+            .select("doc_id", "held_out", "n_tokens", "n_known",
+                    "train_tokens", "base_score", "score"))
