@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from adpulse.llm import (class_language_model, decontamination,
                          maxscore_search, secret_scan, sentencepiece_codec,
-                         simhash_dedup, toxicity)
-from adpulse.llm.common import remainder_of_id, stage
+                         simhash_dedup, toxicity, warc_archive)
+from adpulse.llm.common import new_folder, remainder_of_id, stage
 from adpulse.sources.tables import read_table
 
 
@@ -95,3 +95,13 @@ def document_likelihood(spark: SparkSession, base_dir: str) -> DataFrame:
             .withColumn("train_tokens", F.lit(model.tokens).cast("long"))
             .select("doc_id", "held_out", "n_tokens", "n_known",
                     "train_tokens", "base_score", "score"))
+
+
+def archived_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write all pages to WARC archives in the shared folder, and read every
+    record back."""
+    path = new_folder(spark)
+    warc_archive.write_archives(read_table(spark, base_dir, "pages"), path)
+    records = warc_archive.read_archives(spark, path, payloads=False)
+    return records.select("page_id", "payload_bytes", "payload_digest",
+                          "record_type", "refers_to", "url")
