@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from adpulse.llm import (class_language_model, decontamination,
                          maxscore_search, secret_scan, sentencepiece_codec,
-                         simhash_dedup, toxicity, warc_archive)
+                         simhash_dedup, toxicity, warc_archive,
+                         wrapper_extraction)
 from adpulse.llm.common import new_folder, remainder_of_id, stage
 from adpulse.sources.tables import read_table
 
@@ -105,3 +106,10 @@ def archived_pages(spark: SparkSession, base_dir: str) -> DataFrame:
     records = warc_archive.read_archives(spark, path, payloads=False)
     return records.select("page_id", "payload_bytes", "payload_digest",
                           "record_type", "refers_to", "url")
+
+
+def page_main_text(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    texts = wrapper_extraction.extract(read_table(spark, base_dir, "pages"))
+    return texts.withColumn("n_chars",
+                            F.char_length("text").cast("long"))
