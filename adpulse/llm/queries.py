@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adpulse.llm import (class_language_model, decontamination,
-                         maxscore_search, secret_scan, sentencepiece_codec,
+                         maxscore_search, repeated_passages, secret_scan,
+                         sentencepiece_codec,
                          simhash_dedup, toxicity, warc_archive,
                          wrapper_extraction)
 from adpulse.llm.common import new_folder, remainder_of_id, stage
@@ -113,3 +114,12 @@ def page_main_text(spark: SparkSession, base_dir: str) -> DataFrame:
     texts = wrapper_extraction.extract(read_table(spark, base_dir, "pages"))
     return texts.withColumn("n_chars",
                             F.char_length("text").cast("long"))
+
+
+def repeated_passage_removal(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Remove all bytes of 400-byte passages that occur more than once."""
+    cut = repeated_passages.remove_repeats(
+        read_table(spark, base_dir, "documents"), length=400)
+    return cut.select("doc_id", "n_bytes", "n_removed",
+                      (F.size("spans") / 2).cast("long").alias("n_spans"),
+                      F.sha2("kept", 256).alias("kept_sha256"))
