@@ -90,14 +90,28 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3,
     named = distinct.join(roots.withColumnRenamed("node", "bits"), "bits",
                           "left").withColumn(
                               "root", F.coalesce("root", "bits"))
-    lowest = stage(named.where("root != bits or first_id is not null")
-                   .groupBy("root").agg(F.min("first_id").alias("low")))
+    lowest = stage(named.groupBy("root").agg(F.min("first_id").alias("low")))
     groups = stage(named.join(lowest, "root", "left")
                    .select("bits", F.col("low").alias("component_id")))
     return marked.join(groups, "bits").select("doc_id", "bits",
                                               "component_id")
 
 
+def keep_one_of_each(docs: DataFrame, shingle_words: int = 3,
+                     max_distance: int = 3, id_col: str = "doc_id",
+                     text_col: str = "text") -> DataFrame:
+    """``docs`` with only the smallest id of each near-duplicate group, once.
+
+    All columns stay. Rows with a NULL id cannot be told apart and all stay.
+    """
+    groups = near_duplicate_groups(docs, shingle_words, max_distance, id_col,
+                                   text_col)
+    kept = stage(groups.where("doc_id = component_id")
+                 .select(F.col("doc_id").alias(id_col)))
+    return (docs.join(kept, id_col, "left_semi").dropDuplicates([id_col])
+            .unionByName(docs.where(F.col(id_col).isNull())))
+
+
 def near_links(distinct: DataFrame, max_distance: int = 3,
                part_rows: int = 1 << 16) -> DataFrame:
     """Links ``(a, b)`` that connect distinct fingerprints ``bits`` exactly as
