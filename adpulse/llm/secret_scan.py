@@ -36,18 +36,15 @@ def _found(text: Column, pattern: str, kind: str) -> Column:
     """All matches as ``(start, kind, end, match)``, in order.
 
     The text between matches is what splitting leaves, so positions are sums
-    of lengths.
+    of lengths. Texts without a match, which are most, are searched only once.
     """
+    none = F.array().cast(
+        "array<struct<start:int,kind:int,end:int,match:string>>")
     matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     gaps = F.split(text, pattern, -1)
     rows = F.zip_with(gaps, matches, lambda gap, match: F.struct(
         F.char_length(gap).alias("gap"), match.alias("match")))
-    empty = F.lit(None).cast(
-        "array<struct<start:int,kind:int,end:int,match:string>>")
-    start = F.struct(F.lit(0).alias("at"),
-                     F.coalesce(empty, F.array().cast(
-                         "array<struct<start:int,kind:int,end:int,"
-                         "match:string>>")).alias("out"))
+    start = F.struct(F.lit(0).alias("at"), none.alias("out"))
 
     def step(state: Column, row: Column) -> Column:
         begin = state["at"] + row["gap"]
@@ -58,8 +55,9 @@ def _found(text: Column, pattern: str, kind: str) -> Column:
                      end.alias("end"), row["match"].alias("match"))
         )).alias("out"))
 
-    return F.aggregate(F.filter(rows, lambda r: r["match"].isNotNull()),
-                       start, step, lambda state: state["out"])
+    return F.when(text.rlike(pattern), F.aggregate(
+        F.filter(rows, lambda r: r["match"].isNotNull()), start, step,
+        lambda state: state["out"])).otherwise(none)
 
 
 def window_entropy(value: Column, window: int = WINDOW) -> Column:
@@ -170,5 +168,4 @@ def redact(docs: DataFrame, text_col: str = "text", window: int = WINDOW
 
     clean = F.aggregate(found, start, step, lambda s: F.concat(
         s["out"], F.substring(text, s["at"] + 1, F.char_length(text))))
-    return docs.withColumn(text_col, F.when(F.size(found) > 0, clean)
-                           .otherwise(text))
+    return docs.withColumn(text_col, clean)
