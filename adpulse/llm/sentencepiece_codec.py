@@ -98,7 +98,7 @@ class Encoder:
     whole texts.
     """
 
-    def __init__(self, model: bytes, most_words: int = 1_000_000):
+    def __init__(self, model: bytes, most_words: int = 150_000):
         proto = sentencepiece_model_pb2.ModelProto.FromString(model)
         self.tokenizer = build_tokenizer(model)
         self.by_word = not any(
@@ -109,15 +109,16 @@ class Encoder:
         #: Nothing to normalise but the spaces.
         self.plain = not (rules.precompiled_charsmap
                           or rules.remove_extra_whitespaces)
-        self.by_word_core = build_tokenizer(model)
-        self.by_word_core.normalizer = normalizers.Sequence([])
+        self.normalizer = self.tokenizer.normalizer
+        if self.by_word:  # words are normalised before they are split
+            self.tokenizer.normalizer = normalizers.Sequence([])
         self.most_words = most_words
         self.known: dict[str, bytes] = {}
 
     def _normal(self, text: str) -> str:
         if self.plain:
             return self.prefix + text.replace(" ", SPACE) if text else text
-        return self.tokenizer.normalizer.normalize_str(text)
+        return self.normalizer.normalize_str(text)
 
     def __call__(self, texts: list[str]) -> list[np.ndarray]:
         if not self.by_word:
@@ -130,7 +131,7 @@ class Encoder:
         new = list(set().union(*split) - self.known.keys())
         self.known.update(zip(new, (
             array("i", x.ids).tobytes()
-            for x in self.by_word_core.encode_batch_fast(
+            for x in self.tokenizer.encode_batch_fast(
                 new, add_special_tokens=False))))
         get = self.known.__getitem__
         return [np.frombuffer(b"".join(map(get, words)), np.int32)
@@ -161,7 +162,7 @@ class Decoder:
 
 def encode(docs: DataFrame, model_path: str | None = None,
            text_col: str = "text", into: str = "tokens",
-           batch_chars: int = 4_000_000) -> DataFrame:
+           batch_chars: int = 1_000_000) -> DataFrame:
     """``docs`` with the token ids of the whole text in column ``into``.
 
     NULL and empty texts have no tokens. Other columns stay; a column that is

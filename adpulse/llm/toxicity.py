@@ -67,7 +67,7 @@ class Model:
             for word in set(words(text)):
                 known = seen.get(word)
                 if known is None:
-                    if len(seen) > 500_000:
+                    if len(seen) > 200_000:
                         seen.clear()
                     known = seen[word] = tuple(
                         f for f in features(word) if f in self.weights)
