@@ -69,12 +69,9 @@ def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
 def document_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
     """Token ids of each document, and whether they decode to its text."""
     docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
-    encoded = sentencepiece_codec.decode(
-        sentencepiece_codec.encode(docs), into="decoded")
-    return encoded.select(
-        "doc_id", F.size("tokens").alias("n_tokens"), "tokens",
-        (F.coalesce("text", F.lit("")) == F.col("decoded"))
-        .alias("round_trip"))
+    encoded = sentencepiece_codec.encode(docs, round_trip="round_trip")
+    return encoded.select("doc_id", F.size("tokens").alias("n_tokens"),
+                          "tokens", "round_trip")
 
 
 def nearest_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:

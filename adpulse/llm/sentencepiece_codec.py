@@ -17,11 +17,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import (ArrayType, BooleanType, IntegerType,
+                               StructField, StructType)
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 from tokenizers import Regex, Tokenizer, decoders, models, normalizers
 
+from adpulse.llm.common import slices
+
 SPACE = "▁"
 WORD = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = 1, 2, 3, 4, 5, 6
@@ -162,25 +168,41 @@ class Decoder:
 
 def encode(docs: DataFrame, model_path: str | None = None,
            text_col: str = "text", into: str = "tokens",
-           batch_chars: int = 1_000_000) -> DataFrame:
+           round_trip: str | None = None, batch_bytes: int = 2 << 20
+           ) -> DataFrame:
     """``docs`` with the token ids of the whole text in column ``into``.
 
     NULL and empty texts have no tokens. Other columns stay; a column that is
-    already called ``into`` is replaced. The model file is read where the job
-    is planned and travels with the tasks.
+    already called ``into`` is replaced. With ``round_trip``, a column of that
+    name tells whether the ids decode to the text (NULL counts as empty). The
+    model file is read where the job is planned and travels with the tasks.
     """
     model = _read(model_path)
-
-    def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoder = Encoder(model)
-        for texts in batches:
-            out: list = []
-            for part in _portions(texts.fillna("").tolist(), batch_chars):
-                out += encoder(part)
-            yield pd.Series(out, index=texts.index, dtype=object)
-
-    return docs.withColumn(into, F.pandas_udf(run, "array<int>")(
-        F.col(text_col)))
+    added = {into: ArrayType(IntegerType())} | (
+        {round_trip: BooleanType()} if round_trip else {})
+    kept = docs.select(*[F.col(c) for c in docs.columns if c not in added],
+                       F.col(text_col).cast("string").alias("__text"))
+    schema = StructType(kept.schema.fields[:-1] + [
+        StructField(name, kind) for name, kind in added.items()])
+    target = to_arrow_schema(schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder, decoder = Encoder(model), Decoder(model)
+        for batch in batches:
+            for part in slices(batch, batch_bytes):
+                texts = [t or "" for t in part.column(-1).to_pylist()]
+                ids = encoder(texts)
+                ends = np.cumsum([0] + [len(x) for x in ids], dtype=np.int32)
+                columns = [*part.columns[:-1], pa.ListArray.from_arrays(
+                    ends, np.concatenate(ids))]
+                if round_trip:
+                    columns.append(pa.array([
+                        decoder(x.tolist()) == t for x, t in zip(ids, texts)]))
+                yield pa.RecordBatch.from_arrays(
+                    [c.cast(f.type) for c, f in zip(columns, target)],
+                    schema=target)
+
+    return kept.mapInArrow(run, schema)
 
 
 def decode(tokens: DataFrame, model_path: str | None = None,
@@ -207,18 +229,6 @@ def mismatches(texts: list[str], model: bytes) -> list[int]:
         if a != b.tolist()]
 
 
-def _portions(texts: list[str], chars: int) -> Iterator[list[str]]:
-    part, held = [], 0
-    for text in texts:
-        part.append(text)
-        held += len(text)
-        if held >= chars:
-            yield part
-            part, held = [], 0
-    if part:
-        yield part
-
-
 def _read(path: str | None) -> bytes:
     with open(path or default_model_path(), "rb") as handle:
         return handle.read()
