@@ -14,6 +14,7 @@ import os
 import re
 from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -104,7 +105,7 @@ class Encoder:
     whole texts.
     """
 
-    def __init__(self, model: bytes, most_words: int = 150_000):
+    def __init__(self, model: bytes, most_words: int = 250_000):
         proto = sentencepiece_model_pb2.ModelProto.FromString(model)
         self.tokenizer = build_tokenizer(model)
         self.by_word = not any(
@@ -166,6 +167,12 @@ class Decoder:
             "utf-8", "replace")
 
 
+@lru_cache(maxsize=1)
+def _codec(model: bytes) -> tuple[Encoder, Decoder]:
+    """Kept by the worker process, so its next task finds the words too."""
+    return Encoder(model), Decoder(model)
+
+
 def encode(docs: DataFrame, model_path: str | None = None,
            text_col: str = "text", into: str = "tokens",
            round_trip: str | None = None, batch_bytes: int = 2 << 20
@@ -187,7 +194,7 @@ def encode(docs: DataFrame, model_path: str | None = None,
     target = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, decoder = Encoder(model), Decoder(model)
+        encoder, decoder = _codec(model)
         for batch in batches:
             for part in slices(batch, batch_bytes):
                 texts = [t or "" for t in part.column(-1).to_pylist()]
