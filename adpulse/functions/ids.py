@@ -25,18 +25,23 @@ PARTITION_BITS = 16
 TOPIC_BITS = 7
 
 
+#: Codes used when the caller gives none; other topics need their own.
+DEFAULT_TOPIC_CODES = {"ad_events": 0}
+
+
 def event_id(topic: Column, partition: Column, offset: Column,
              topic_codes: dict[str, int] | None = None) -> Column:
-    """Pack (topic, partition, offset) into one bigint id."""
-    if topic_codes:
-        code = F.lit(None).cast("bigint")
-        for name, value in topic_codes.items():
-            if not 0 <= value < (1 << TOPIC_BITS):
-                raise ValueError(f"topic code {value} out of range")
-            code = F.when(topic == F.lit(name), F.lit(value).cast("bigint")
-                          ).otherwise(code)
-    else:
-        code = F.lit(0).cast("bigint")
+    """Pack (topic, partition, offset) into one bigint id.
+
+    ``topic_codes`` gives every topic its own number, so ids of different
+    topics never meet; a record of a topic without a number is an error.
+    """
+    code = F.lit(None).cast("bigint")
+    for name, value in (topic_codes or DEFAULT_TOPIC_CODES).items():
+        if not 0 <= value < (1 << TOPIC_BITS):
+            raise ValueError(f"topic code {value} out of range")
+        code = F.when(topic == F.lit(name), F.lit(value).cast("bigint")
+                      ).otherwise(code)
     in_range = (
         code.isNotNull()
         & partition.between(0, (1 << PARTITION_BITS) - 1)

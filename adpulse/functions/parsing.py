@@ -21,8 +21,8 @@ FIELD_SEPARATOR = "\t"
 CAMPAIGN_SEPARATOR = " "
 EXPECTED_FIELDS = 9
 
-# A whole number: optional sign, digits, optional fraction after a dot.
-WHOLE_NUMBER_PATTERN = r"^([+-]?[0-9]+)(\.[0-9]*)?\z"
+# A whole number: optional sign, digits, optionally a dot and digits.
+WHOLE_NUMBER_PATTERN = r"^([+-]?[0-9]+)(\.[0-9]+)?\z"
 # Spaces and control characters trimmed around a number.
 _TRIM_CHARS = "".join(chr(c) for c in range(0x21)) + "\x7f"
 

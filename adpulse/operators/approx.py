@@ -12,16 +12,18 @@ from adpulse.functions import rules
 from adpulse.functions.rules import count_where, ratio
 
 
-def approx_distinct_users(silver: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct non-NULL users per advertiser.
-
-    ``rsd`` is the relative standard deviation (1% by default, so a 5% error
-    is five standard deviations away); small sets are counted exactly by the
-    sketch's sparse mode. The sketch is merged across tasks, so memory per
-    advertiser is fixed whatever its size.
+def approx_distinct_users(silver: DataFrame, log2_registers: int = 14
+                          ) -> DataFrame:
+    """HyperLogLog estimate of distinct non-NULL users per advertiser.
+
+    With ``2**14`` registers the relative standard error is below 1%. The
+    sketch lists the users of small sets one by one, so those are counted
+    exactly. It is merged across tasks, so memory per advertiser is fixed
+    whatever its size.
     """
     return silver.groupBy("advertiser").agg(
-        F.approx_count_distinct("user_id", rsd).cast("double")
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(
+            "user_id", log2_registers)), F.lit(0)).cast("double")
         .alias("users_estimate"))
 
 

@@ -48,10 +48,16 @@ def advertiser_kpi_clusters(silver: DataFrame, k: int = 5, seed: int = 7,
             F.lit(None).cast("double").alias("distance")).limit(0)
     features = VectorAssembler(inputCols=KPI_FEATURES, outputCol="features"
                                ).transform(points)
-    model = KMeans(k=min(k, distinct_points), seed=seed, maxIter=max_iter,
-                   tol=0.0, featuresCol="features",
-                   predictionCol="_raw_cluster").fit(features)
-    assigned = model.transform(features).drop("features")
+    wanted = min(k, distinct_points)
+    # A start can leave a cluster without members (two starting centres on
+    # equal points, or one that loses its last member); then the next is tried.
+    for attempt in range(20):
+        model = KMeans(k=wanted, seed=seed + attempt, maxIter=max_iter,
+                       tol=0.0, initMode="random", featuresCol="features",
+                       predictionCol="_raw_cluster").fit(features)
+        assigned = model.transform(features).drop("features")
+        if assigned.select("_raw_cluster").distinct().count() == wanted:
+            break
     centroids = assigned.groupBy("_raw_cluster").agg(
         *[F.avg(c).alias(f"_c_{c}") for c in KPI_FEATURES])
     dense = Window.orderBy("_raw_cluster")

@@ -26,7 +26,7 @@ from adpulse.session import ensure_utc, materialize, run_folder, \
     start_stream
 from adpulse.sources import tables
 from adpulse.sources.schemas import BRONZE, BRONZE_COLUMNS, GOLD
-from adpulse.sources.warehouse import Warehouse, read_if_present
+from adpulse.sources.warehouse import Warehouse, read_if_present, read_or_none
 from adpulse.streaming import monitors, pipeline
 from adpulse.streaming.sources import file_stream, topic_file_stream
 
@@ -51,11 +51,6 @@ def open_warehouse(spark: SparkSession, job: str, seed_dir: str | None,
                      seed_dir)
 
 
-def _seeded_routed_ids(wh: Warehouse) -> DataFrame:
-    return (tables.silver(wh.spark, wh.seed_dir).select("id")
-            .unionByName(tables.rejects(wh.spark, wh.seed_dir).select("id")))
-
-
 # ---------------------------------------------------------------- ingest
 
 def ingest(wh: Warehouse, topic_path: str, run_time: TimeLike = None,
@@ -102,22 +97,17 @@ def malformed_message_report(spark: SparkSession, base_dir: str,
 
 # -------------------------------------------------------------- cleaning
 
-def already_routed_pending(wh: Warehouse) -> DataFrame | None:
-    """Ids of pending seeded bronze rows that already sit in the seeded
-    silver or reject tables.
+def already_routed_pending(wh: Warehouse) -> DataFrame:
+    """Ids of pending bronze rows that already sit in silver or rejects,
+    whichever job put them there.
 
     The cleaning stream excludes these ids with a stream-static join, whose
     static side is re-read on every micro-batch; so it is computed once,
     kept to this small set (at most the pending rows) instead of every
-    routed id, and checkpointed in the shared folder. A restarted job
-    computes the same set again.
+    routed id, and checkpointed in the shared folder.
     """
-    if wh.seed_dir is None:
-        return None
-    pending_ids = cleaning.pending(
-        tables.bronze(wh.spark, wh.seed_dir)).select("id")
-    return materialize(pending_ids.join(_seeded_routed_ids(wh), "id",
-                                        "left_semi"))
+    pending_ids = cleaning.pending(wh.raw_bronze()).select("id")
+    return materialize(pending_ids.join(wh.routed_ids(), "id", "left_semi"))
 
 
 def clean(wh: Warehouse, run_time: TimeLike = None,
@@ -171,28 +161,22 @@ def silver_rejects_after_cleaning(spark: SparkSession, base_dir: str,
 
 def stage_backlog(wh: Warehouse, batch_rows: int,
                   rows_per_slice: int = ordered.DEFAULT_ROWS_PER_SLICE
-                  ) -> str:
-    """Cut the pending rows into numbered batches of at most ``batch_rows``
-    rows, each in its own folder, and return the staging folder.
+                  ) -> None:
+    """Add the rows still to be routed to the backlog folder, in numbered
+    batches of at most ``batch_rows`` rows, one file each.
 
     A row's batch is its rank in id order divided by ``batch_rows``; the
-    rank is computed over id slices, so no task sees the backlog whole. The
-    staging table is written once: a restart finds its completion record and
-    reuses it.
+    rank is computed over id slices, so no task sees the backlog whole.
     """
-    def build(folder: str) -> None:
-        pending = cleaning.not_yet_routed(cleaning.pending(wh.raw_bronze()),
-                                          _seeded_routed_ids(wh))
-        ranked = ordered.prior_aggregates(pending, [], "id",
-                                          count_as="_rank",
-                                          rows_per_slice=rows_per_slice)
-        batches = ranked.withColumn(
-            "batch", F.floor(F.col("_rank") / F.lit(batch_rows))
-            .cast("bigint"))
-        (batches.select(*BRONZE_COLUMNS, "batch").repartition("batch")
-         .write.partitionBy("batch").parquet(folder))
-
-    return wh.stage_once(f"backlog_{batch_rows}", build)
+    pending = cleaning.not_yet_routed(cleaning.pending(wh.raw_bronze()),
+                                      wh.routed_ids())
+    ranked = ordered.prior_aggregates(pending, [], "id", count_as="_rank",
+                                      rows_per_slice=rows_per_slice)
+    batches = ranked.withColumn(
+        "batch", F.floor(F.col("_rank") / F.lit(batch_rows)).cast("bigint"))
+    (batches.select(*BRONZE_COLUMNS, "batch").repartition("batch")
+     .write.mode("append").partitionBy("batch").parquet(
+         wh.staging("backlog")))
 
 
 def clean_backlog_in_batches(spark: SparkSession, base_dir: str,
@@ -200,22 +184,34 @@ def clean_backlog_in_batches(spark: SparkSession, base_dir: str,
                              warehouse_root: str | None = None) -> DataFrame:
     """Drain the backlog in committed batches of at most ``batch_rows``.
 
-    The staged batches are consumed by the cleaning stream one folder per
-    micro-batch; each micro-batch commits its silver and reject rows
-    together, and the checkpoint makes a restarted job continue with the
-    first uncommitted batch. cleaning_time is each batch's start time.
+    The cleaning stream consumes the backlog folder one file per micro-batch;
+    each micro-batch commits its silver and reject rows together. A restarted
+    job first finishes what an earlier one left in the folder, and only then
+    adds the rows that no job has routed, so nothing is lost or repeated
+    whatever ran before. Do not run it while a cleaning stream is running.
+    cleaning_time is each batch's start time.
     """
     if batch_rows < 1:
         raise ValueError("batch_rows must be at least 1")
     wh = open_warehouse(spark, "backlog", base_dir, warehouse_root)
-    staging = stage_backlog(wh, batch_rows)
+    if read_or_none(spark, wh.staging("backlog"), BRONZE) is not None:
+        drain_backlog(wh)
+    stage_backlog(wh, batch_rows)
+    drain_backlog(wh)
+    return wh.routed()
+
+
+def drain_backlog(wh: Warehouse) -> None:
+    """Route every row in the backlog folder that is not routed yet."""
     schema = T.StructType(list(BRONZE.fields)
                           + [T.StructField("batch", T.LongType())])
-    batches = file_stream(spark, staging, schema, max_files_per_trigger=1)
+    batches = file_stream(wh.spark, wh.watched(wh.staging("backlog")), schema,
+                          max_files_per_trigger=1)
     query = pipeline.start_cleaning(wh, batches.drop("batch"), DRAIN,
-                                    checkpoint_name="backlog")
+                                    already_routed=already_routed_pending(wh),
+                                    checkpoint_name="backlog",
+                                    into=wh.backlog_dir)
     pipeline.run_to_end(query)
-    return wh.routed()
 
 
 def stream_clean_bronze(spark: SparkSession, base_dir: str,

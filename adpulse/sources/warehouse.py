@@ -33,7 +33,6 @@ from __future__ import annotations
 import datetime as dt
 import os
 import uuid
-from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -55,12 +54,6 @@ _COMMIT = T.StructType([
     T.StructField("committed_at", T.TimestampType()),
 ])
 
-_STAGED = T.StructType([
-    T.StructField("folder", T.StringType()),
-    T.StructField("committed_at", T.TimestampType()),
-])
-
-
 def _now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc)
 
@@ -132,30 +125,26 @@ class Warehouse:
     def routed_dir(self) -> str:
         return self.path("routed")
 
+    @property
+    def backlog_dir(self) -> str:
+        """Rows routed by backlog drains; a stream's sink has one writer."""
+        return self.path("routed_backlog")
+
+    def watched(self, folder: str) -> str:
+        """``folder``, made if it does not exist yet, so that a stream can
+        name it as a source before anything is written there."""
+        jvm = self.spark._jvm
+        path = jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(self.spark._jsparkSession.sessionState()
+                           .newHadoopConf()).mkdirs(path)
+        return folder
+
     def checkpoint(self, job: str) -> str:
         return self.path("_checkpoints", job)
 
     def staging(self, job: str) -> str:
         return self.path("_staging", job)
 
-    def stage_once(self, name: str, build: Callable[[str], None]) -> str:
-        """Write an intermediate table once and return its folder.
-
-        ``build`` writes the table into a new folder; a completion record
-        then names that folder. A rerun after completion reuses it; a rerun
-        after a crash builds a fresh folder. Nothing is ever overwritten.
-        """
-        records = self.path("_staging", f"{name}_complete")
-        done = (read_if_present(self.spark, records, _STAGED)
-                .orderBy("committed_at").select("folder").first())
-        if done:
-            return done[0]
-        folder = self.path("_staging", name, uuid.uuid4().hex)
-        build(folder)
-        _record(self.spark, folder=folder).write.mode("append").parquet(
-            records)
-        return folder
-
     # ------------------------------------------------------------- readers
 
     def _seed(self, name: str) -> DataFrame | None:
@@ -164,8 +153,12 @@ class Warehouse:
         return tables.read_table(self.spark, self.seed_dir, name)
 
     def _routed_or_none(self) -> DataFrame | None:
-        df = read_or_none(self.spark, self.routed_dir, ROUTED)
-        return df.select(*ROUTED_COLUMNS) if df is not None else None
+        found = [df.select(*ROUTED_COLUMNS) for df in
+                 (read_or_none(self.spark, folder, ROUTED)
+                  for folder in (self.routed_dir, self.backlog_dir))
+                 if df is not None]
+        return found[0].unionByName(found[1]) if len(found) == 2 else (
+            found[0] if found else None)
 
     def ingested_bronze(self) -> DataFrame:
         return read_if_present(self.spark, self.bronze_dir, BRONZE)

@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from adpulse.operators import cleaning, gold, ingest, quality, topic
 from adpulse.operators.ingest import RECORD_KEY
 from adpulse.sources.schemas import BRONZE, SILVER
-from adpulse.sources.warehouse import ROUTED, Warehouse, read_if_present
+from adpulse.sources.warehouse import ROUTED, Warehouse
 from adpulse.session import start_stream
 from adpulse.streaming.sources import file_stream
 
@@ -106,26 +106,21 @@ def start_malformed_report(wh: Warehouse, records: DataFrame,
 
 def bronze_stream(wh: Warehouse, max_files_per_trigger: int | None = None
                   ) -> DataFrame:
-    """Bronze rows as a stream: the seeded table, the ingested folder, or
-    both."""
+    """Bronze rows as a stream: the ingested folder, after the seeded table
+    if there is one. The sources never change, as a restart requires."""
     streams = []
     if wh.seed_dir is not None:
         streams.append(file_stream(
             wh.spark, f"{wh.seed_dir}/bronze_events.parquet", BRONZE,
             max_files_per_trigger))
-    if wh.seed_dir is None or _has_rows_folder(wh, wh.bronze_dir):
-        streams.append(file_stream(wh.spark, wh.bronze_dir, BRONZE,
-                                   max_files_per_trigger))
+    streams.append(file_stream(wh.spark, wh.watched(wh.bronze_dir), BRONZE,
+                               max_files_per_trigger))
     out = streams[0]
     for extra in streams[1:]:
         out = out.unionByName(extra)
     return out
 
 
-def _has_rows_folder(wh: Warehouse, path: str) -> bool:
-    return bool(read_if_present(wh.spark, path, BRONZE).take(1))
-
-
 def routed_rows(bronze: DataFrame, already_routed: DataFrame | None = None,
                 cleaning_time: Column | None = None) -> DataFrame:
     """Pending rows, minus ids already routed, with their destination."""
@@ -141,33 +136,36 @@ def start_cleaning(wh: Warehouse, bronze: DataFrame,
                    trigger: dict | None = None,
                    cleaning_time: Column | None = None,
                    already_routed: DataFrame | None = None,
-                   checkpoint_name: str = "cleaning") -> StreamingQuery:
+                   checkpoint_name: str = "cleaning",
+                   into: str | None = None) -> StreamingQuery:
     """Route pending bronze rows into silver and rejects.
 
     One sink partitioned by destination writes both tables, so a micro-batch
     lands in both or neither; the checkpoint makes each bronze row move once.
     ``already_routed`` (ids in existing silver and reject tables) is joined
-    as a static table to skip rows routed before this query existed.
+    as a static table to skip rows that something else routed. ``into`` is the
+    sink's folder; each checkpoint needs its own, because a sink skips batch
+    numbers it has already seen.
     """
     rows = routed_rows(bronze, already_routed, cleaning_time)
     writer = (rows.writeStream.format("parquet").outputMode("append")
               .partitionBy("route")
               .option("checkpointLocation", wh.checkpoint(checkpoint_name)))
     return start_stream(_start(writer, trigger, CLEANING_INTERVAL), wh.spark,
-                        wh.routed_dir)
+                        into or wh.routed_dir)
 
 
 # -------------------------------------------------------------------- gold
 
 def silver_stream(wh: Warehouse) -> DataFrame:
-    """Accepted rows as a stream: the seeded silver table and/or the rows
-    this warehouse routed to silver."""
+    """Accepted rows as a stream: the rows this warehouse routed to silver,
+    after the seeded silver table if there is one."""
     streams = []
     if wh.seed_dir is not None:
         streams.append(file_stream(
             wh.spark, f"{wh.seed_dir}/silver_events.parquet", SILVER))
-    if wh.seed_dir is None or bool(wh.routed().take(1)):
-        routed = file_stream(wh.spark, wh.routed_dir, ROUTED)
+    for folder in (wh.routed_dir, wh.backlog_dir):
+        routed = file_stream(wh.spark, wh.watched(folder), ROUTED)
         streams.append(routed.where(F.col("route") == F.lit("silver_events"))
                        .select(*SILVER.fieldNames()))
     out = streams[0]

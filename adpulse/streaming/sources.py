@@ -25,8 +25,13 @@ def _stream_path(path: str) -> str:
 
 def file_stream(spark: SparkSession, path: str, schema: T.StructType,
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """A Parquet folder (or file) read as a stream with a declared schema."""
-    reader = spark.readStream.schema(schema)
+    """A Parquet folder (or file) read as a stream with a declared schema.
+
+    Files are read whatever their modification time: by default Spark skips
+    those a week older than the newest. The price is that the names of all
+    files read stay in the driver's memory (about 200 bytes each).
+    """
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(_stream_path(path))

@@ -41,7 +41,7 @@ def test_short_and_long_messages_keep_every_record(spark):
 
 
 def test_whole_numbers(spark):
-    cases = {"42": 42, " 42": 42, "42\r": 42, "3.7": 3, "-3.7": -3,
+    cases = {"3.": None, "42": 42, " 42": 42, "42\r": 42, "3.7": 3, "-3.7": -3,
              "+5": 5, "": None, "n/a": None, "1.234e9": None,
              "user_x": None, "99999999999999999999": None, "-0": 0}
     df = spark.createDataFrame([(k,) for k in cases], "t string")

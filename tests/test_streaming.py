@@ -142,40 +142,92 @@ def test_reject_rate_and_running_totals_equal_one_batch(spark, tables_dir,
         sorted(map(tuple, want.collect()), key=repr)
 
 
+def _routed_once(wh, pending):
+    routed = [r.id for r in wh.routed().select("id").collect()]
+    assert len(routed) == len(set(routed))
+    assert set(routed) == pending
+
+
+def _pending_ids(wh):
+    """Rows that wait for cleaning and sit in neither silver nor rejects."""
+    from adpulse.operators import cleaning
+    return {r.id for r in cleaning.not_yet_routed(
+        cleaning.pending(wh.raw_bronze()), wh.routed_ids()).collect()}
+
+
 def test_backlog_drain_stopped_after_one_batch_resumes(spark, sf0001,
                                                        scratch):
-    from adpulse.sources.schemas import BRONZE
     from adpulse.streaming import pipeline
-    from adpulse.streaming.sources import file_stream
-    from pyspark.sql import types as T
     wh = jobs.open_warehouse(spark, "backlog", sf0001, scratch)
-    staging = jobs.stage_backlog(wh, 50)
-    schema = T.StructType(list(BRONZE.fields)
-                          + [T.StructField("batch", T.LongType())])
-
-    def start(trigger):
-        batches = file_stream(spark, staging, schema, max_files_per_trigger=1)
-        return pipeline.start_cleaning(wh, batches.drop("batch"), trigger,
-                                       checkpoint_name="backlog")
-
-    # The first micro-batch runs at once; the next would wait an hour, so
-    # stopping after the first commit is a stop between batches.
-    query = start({"processingTime": "1 hour"})
-    deadline = time.time() + 120
-    while not any(p["batchId"] == 0 and p["numInputRows"] > 0
-                  for p in query.recentProgress) and time.time() < deadline:
-        time.sleep(0.5)
-    query.stop()
-    first = wh.routed().count()
-    assert 0 < first <= 50
-    assert jobs.stage_backlog(wh, 50) == staging  # staging is reused
-    pipeline.run_to_end(start({"availableNow": True}))
-    routed = wh.routed()
-    once = jobs.clean_bronze_to_silver(
-        spark, sf0001, warehouse_root=os.path.join(scratch, "once"))
-    assert routed.count() == routed.select("id").distinct().count()
-    assert sorted(r.id for r in routed.select("id").collect()) == \
-        sorted(r.id for r in once.select("id").collect())
+    pending = _pending_ids(wh)
+    jobs.stage_backlog(wh, 50)
+    run_to_end = pipeline.run_to_end
+
+    def stop_after_one(query):
+        deadline = time.time() + 120
+        while not any(p["numInputRows"] > 0 for p in query.recentProgress) \
+                and query.isActive and time.time() < deadline:
+            time.sleep(0.05)
+        query.stop()
+
+    pipeline.run_to_end = stop_after_one
+    try:
+        jobs.drain_backlog(wh)
+    finally:
+        pipeline.run_to_end = run_to_end
+    assert wh.routed().count() > 0
+    jobs.clean_backlog_in_batches(spark, sf0001, 70, scratch)
+    _routed_once(wh, pending)
+
+
+@pytest.mark.parametrize("order", [["clean", 200, 70], [200, "clean", 70]])
+def test_mixed_cleaning_jobs_route_every_row_once(spark, sf0001, scratch,
+                                                  order):
+    wh = jobs.open_warehouse(spark, "mixed", sf0001, scratch)
+    pending = _pending_ids(wh)
+    for turn, job in enumerate(order):
+        if turn == 1:  # new rows arrive between the first two jobs
+            jobs.ingest(wh, f"{sf0001}/ad_messages.parquet")
+            pending |= _pending_ids(wh)
+        if job == "clean":
+            jobs.clean(wh)
+        else:
+            jobs.clean_backlog_in_batches(spark, sf0001, job, scratch)
+    jobs.clean(wh)
+    _routed_once(wh, pending)
+
+
+def test_streams_restart_after_their_sources_gain_rows(spark, sf0001,
+                                                       scratch):
+    from adpulse.streaming import pipeline
+    wh = jobs.open_warehouse(spark, "restart", sf0001, scratch)
+
+    def publish():
+        pipeline.run_to_end(pipeline.start_gold(
+            wh, pipeline.silver_stream(wh), {"availableNow": True}))
+
+    publish()
+    jobs.clean(wh)
+    publish()
+    jobs.ingest(wh, f"{sf0001}/ad_messages.parquet")
+    jobs.clean(wh)
+    assert not _pending_ids(wh)
+
+
+def test_files_with_an_old_modification_time_are_read(spark, scratch):
+    from records import record, records_frame
+    folder = os.path.join(scratch, "topic")
+    wh = jobs.open_warehouse(spark, "old", None, os.path.join(scratch, "wh"))
+    for turn in range(2):
+        records_frame(spark, [record("x", turn * 10 + i) for i in range(5)]
+                      ).coalesce(1).write.mode("append").parquet(folder)
+        if turn:
+            month_ago = time.time() - 30 * 86400
+            newest = max((os.path.join(folder, f) for f in os.listdir(folder)
+                          if f.endswith(".parquet")), key=os.path.getmtime)
+            os.utime(newest, (month_ago, month_ago))
+        jobs.ingest(wh, folder)
+    assert wh.ingested_bronze().count() == 10
 
 
 def test_watermarked_windows_are_final_counts(spark, sf0001, scratch):
