@@ -14,6 +14,9 @@ sampled one it leads to.
   bounded size, which may only let too many through.
 * The starts behind the remaining samples are sorted by name and passage, and
   neighbours are compared.
+* A name that very many samples share would fill one task. Its passages are
+  compared where they are read first; then each task passes on one of each
+  kind, and those meet by the hash of the whole passage instead of the name.
 
 Passages never cross texts, overlaps count, and all passages are judged on the
 texts as they came.
@@ -111,17 +114,51 @@ def _portions(texts: list[bytes], length: int
         yield np.frombuffer(b"".join(held), np.uint8), pieces
 
 
+def _repeated(passages: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which of the passages occur more than once, and which are the first of
+    their kind."""
+    order = np.argsort(passages, kind="stable")
+    same = np.zeros(len(passages) + 1, bool)
+    same[1:-1] = passages[order][1:] == passages[order][:-1]
+    again, leader = np.zeros((2, len(passages)), bool)
+    again[order] = same[1:] | same[:-1]
+    leader[order] = ~same[:-1]
+    return again, leader
+
+
+def _runs(chosen: np.ndarray, new: np.ndarray
+          ) -> tuple[np.ndarray, np.ndarray]:
+    """First and last index of each run of chosen items; ``new`` marks items
+    that do not continue the one before."""
+    before = np.append(False, chosen[:-1]) & ~new
+    after = np.append(chosen[1:] & ~new[1:], False)
+    return np.flatnonzero(chosen & ~before), np.flatnonzero(chosen & ~after)
+
+
+def _bit_map(names: DataFrame, bits: int) -> np.ndarray:
+    """``bits`` bits as 64-bit words, set where a name falls."""
+    words = (names.select(F.expr(f"name & {bits - 1}").alias("slot"))
+             .groupBy(F.expr("slot div 64").alias("word"))
+             .agg(F.bit_or(F.expr("shiftleft(1L, cast(slot % 64 as int))"))
+                  .alias("set")).toPandas())
+    mask = np.zeros(bits // 64, np.int64)
+    mask[words["word"].to_numpy(np.int64)] = words["set"].to_numpy(np.int64)
+    return mask
+
+
 def _bytes(text: str | None) -> bytes:
     return (text or "").encode("utf-8", "surrogatepass")
 
 
 def repeated_passages(docs: DataFrame, length: int = 400,
-                      text_col: str = "text", most_bits: int = 1 << 28
-                      ) -> DataFrame:
+                      text_col: str = "text", most_bits: int = 1 << 28,
+                      crowd: int = 1000) -> DataFrame:
     """``(key, start, end)``: ranges of byte positions in the texts at which a
     passage of ``length`` bytes starts that also starts elsewhere.
 
-    ``key`` is a column of ``docs`` that tells its texts apart.
+    ``key`` is a column of ``docs`` that tells its texts apart. Names of more
+    than ``crowd`` samples are compared by whole passages; the result does not
+    depend on it.
     """
     own = docs.select("key", F.col(text_col).alias("text"))
 
@@ -132,40 +169,71 @@ def repeated_passages(docs: DataFrame, length: int = 400,
         return {"name": np.concatenate(found or [np.zeros(0, np.int64)])}
 
     repeated = stage(map_arrow(own, sample, "name long").groupBy("name")
-                     .count().where("count > 1").select("name"))
+                     .count().where("count > 1"))
     bits = 1 << 16
     while bits < min(most_bits, 16 * repeated.count()):
         bits *= 2
-    words = (repeated.select(F.expr(f"name & {bits - 1}").alias("slot"))
-             .groupBy(F.expr("slot div 64").alias("word"))
-             .agg(F.bit_or(F.expr("shiftleft(1L, cast(slot % 64 as int))"))
-                  .alias("set")).toPandas())
-    mask = np.zeros(bits // 64, np.int64)
-    mask[words["word"].to_numpy(np.int64)] = words["set"].to_numpy(np.int64)
-    shared = docs.sparkSession.sparkContext.broadcast(mask)
+    shared = docs.sparkSession.sparkContext.broadcast((
+        _bit_map(repeated, bits),
+        _bit_map(repeated.where(F.col("count") > crowd), bits)))
 
     def context(key, text):
         out: dict[str, list] = {n: [] for n in
                                 ("name", "key", "start", "starts", "context")}
-        bitmap = shared.value
+        crowded: list[tuple[np.ndarray, ...]] = []
         for data, pieces in _portions(list(map(_bytes, text)), length):
             ends = np.array([p[2] for p in pieces])
             first, count, name = cover(data, ends, length)
             slot = name & (bits - 1)
-            keep = (bitmap[slot // 64] >> (slot % 64)) & 1 == 1
-            piece = np.searchsorted(ends, first[keep], "right")
+            keep, many = [(words[slot // 64] >> (slot % 64)) & 1 == 1
+                          for words in shared.value]
+            piece = np.searchsorted(ends, first, "right")
             begin = np.concatenate([[0], ends])[piece]
+            alone = keep & ~many
             for p, at, n, g, b in zip(
-                    piece.tolist(), first[keep].tolist(),
-                    count[keep].tolist(), name[keep].tolist(),
-                    begin.tolist()):
+                    piece[alone].tolist(), first[alone].tolist(),
+                    count[alone].tolist(), name[alone].tolist(),
+                    begin[alone].tolist()):
                 out["name"].append(g)
                 out["key"].append(key[pieces[p][0]])
                 out["start"].append(pieces[p][1] + at - b)
                 out["starts"].append(n)
                 out["context"].append(data[at:at + n + length - 1].tobytes())
+            if many.any():
+                n = count[many]
+                at = np.repeat(first[many] - np.cumsum(n) + n, n) + np.arange(
+                    n.sum())
+                number, offset = np.array([p[:2] for p in pieces])[
+                    piece[many]].T
+                crowded.append((
+                    passage_hashes(data, length)[length][at].view(np.int64),
+                    np.repeat(number, n),
+                    at + np.repeat(offset - begin[many], n)))
+                if sum(len(c[0]) for c in crowded) > 1 << 20:
+                    settle(crowded, key, out)
+                    crowded = []
+        if crowded:
+            settle(crowded, key, out)
         return out
 
+    def settle(crowded, key, out):
+        """Compare passages of crowded names within the task. Ranges found
+        have a negative number of starts; the first passage of each kind goes
+        on, named by its hash, with zero."""
+        passage, text, start = map(np.concatenate, zip(*crowded))
+        again, leader = _repeated(passage)
+        new = np.append(True, (text[1:] != text[:-1])
+                        | (start[1:] != start[:-1] + 1))
+        first, last = _runs(again, new)
+        lead = np.flatnonzero(leader)
+        # Found ranges are only passed through: any even spread will do.
+        spread = passage[first] ^ (first * 0x9E3779B97F4A7)
+        out["name"] += np.append(passage[lead], spread).tolist()
+        out["key"] += [key[i] for i in text[np.append(lead, first)].tolist()]
+        out["start"] += start[np.append(lead, first)].tolist()
+        out["starts"] += [0] * len(lead) + (first - last - 1).tolist()
+        out["context"] += [None] * (len(lead) + len(first))
+
     key_type = own.schema["key"].dataType.simpleString()
     found = map_arrow(own, context, f"name long, key {key_type}, start long, "
                       "starts int, context binary")
@@ -192,8 +260,30 @@ def repeated_passages(docs: DataFrame, length: int = 400,
     def matches(held: list[pa.RecordBatch]) -> pa.RecordBatch:
         table = pa.Table.from_batches(held)
         counts = table["starts"].to_numpy().astype(np.int64)
+        start = table["start"].to_numpy()
+        found = np.flatnonzero(counts < 0)
+        single = np.flatnonzero(counts == 0)
+        single = single[_repeated(table["name"].to_numpy()[single])[0]]
+        rows, first, last = compared(table["context"], counts)
+        at = np.concatenate([found, single, rows])
+        begin = start[at] + np.append(
+            np.zeros(len(found) + len(single), np.int64), first)
+        size = np.concatenate([-counts[found], np.ones(len(single), np.int64),
+                               last - first + 1])
+        return pa.RecordBatch.from_arrays(
+            [table["key"].take(pa.array(at)).combine_chunks()
+             .cast(target[0].type), pa.array(begin), pa.array(begin + size)],
+            schema=target)
+
+    def compared(contexts: pa.ChunkedArray, counts: np.ndarray
+                 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Rows, first and last start of the ranges whose passages repeat."""
+        rows = np.flatnonzero(counts > 0)
+        if not len(rows):
+            return rows, rows, rows
+        counts = counts[rows]
         data = np.frombuffer(b"".join(
-            c for b in held for c in b.column(4).to_pylist()), np.uint8)
+            c for c in contexts.to_pylist() if c is not None), np.uint8)
         sizes = counts + length - 1
         begins = np.cumsum(sizes) - sizes
         run = np.repeat(np.arange(len(counts)), counts)
@@ -203,29 +293,16 @@ def repeated_passages(docs: DataFrame, length: int = 400,
             passage_hashes(data[at:at + PIECE + length - 1], length)[length]
             for at in range(0, len(data) - length + 1, PIECE)])[
                 begins[run] + inner]
-        order = np.argsort(passage, kind="stable")
-        same = passage[order][1:] == passage[order][:-1]
-        again = np.zeros(len(run), bool)
-        again[order[1:][same]] = True
-        again[order[:-1][same]] = True
-        edge = again.copy()
-        edge[1:] &= ~again[:-1] | (inner[1:] == 0)
-        first = np.flatnonzero(edge)
-        last = np.flatnonzero(again & np.append(
-            ~again[1:] | (inner[1:] == 0), True))
-        start = table["start"].to_numpy()[run[first]] + inner[first]
-        return pa.RecordBatch.from_arrays(
-            [table["key"].take(pa.array(run[first])).combine_chunks()
-             .cast(target[0].type), pa.array(start),
-             pa.array(start + last - first + 1)], schema=target)
+        first, last = _runs(_repeated(passage)[0], inner == 0)
+        return rows[run[first]], inner[first], inner[last]
 
     return (found.repartition("name").sortWithinPartitions("name")
             .mapInArrow(compare, schema))
 
 
 def remove_repeats(docs: DataFrame, length: int = 400,
-                   id_col: str = "doc_id", text_col: str = "text"
-                   ) -> DataFrame:
+                   id_col: str = "doc_id", text_col: str = "text",
+                   crowd: int = 1000) -> DataFrame:
     """Remove every byte covered by a repeated passage.
 
     Returns ``doc_id, n_bytes, n_removed, spans`` (flat start and end of the
@@ -237,7 +314,7 @@ def remove_repeats(docs: DataFrame, length: int = 400,
                       F.col(text_col).alias("text")).withColumn(
         "key", F.struct(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))
                         .alias("id"), F.xxhash64("text").alias("text")))
-    spans = (repeated_passages(own, length).groupBy("key").agg(
+    spans = (repeated_passages(own, length, crowd=crowd).groupBy("key").agg(
         F.flatten(F.array_sort(F.collect_list(F.array("start", "end"))))
         .alias("starts")))
 

@@ -247,7 +247,8 @@ def test_language_model_is_a_distribution_and_counts_exactly(docs, empty):
         "n_known > 0 or isnan(score)").count() == 0
 
 
-def test_repeats_equal_brute_force(docs):
+@pytest.mark.parametrize("crowd", [1000, 3, 0])
+def test_repeats_equal_brute_force(docs, crowd):
     rows = [(r.doc_id, (r.text or "").encode()) for r in docs.collect()]
     seen = Counter(b[i:i + 400] for _, b in rows for i in range(len(b) - 399))
     want = []
@@ -259,7 +260,8 @@ def test_repeats_equal_brute_force(docs):
         want.append((number, sum(cut), hashlib.sha256(bytes(
             x for x, y in zip(b, cut) if not y)).hexdigest()))
     got = [(r.doc_id, r.n_removed, hashlib.sha256(r.kept).hexdigest())
-           for r in repeated_passages.remove_repeats(docs).collect()]
+           for r in repeated_passages.remove_repeats(
+               docs, crowd=crowd).collect()]
     assert sorted(got, key=repr) == sorted(want, key=repr)
     assert any(w[1] for w in want)
 
