@@ -73,8 +73,8 @@ def user_event_profile(silver: DataFrame) -> DataFrame:
 def top_users_by_events(silver: DataFrame, k: int = 100) -> DataFrame:
     """The k most active users; share is relative to all rows with a user.
 
-    The total is a scalar subquery; the unpartitioned ranking window keeps
-    only the top k of each task before its single-partition step.
+    The total is a scalar subquery. The limit comes first, so the unpartitioned
+    ranking window numbers k rows however large k is.
     """
     known = silver.where(F.col("user_id").isNotNull())
     total = known.select(F.count(F.lit(1))).scalar()
@@ -83,9 +83,10 @@ def top_users_by_events(silver: DataFrame, k: int = 100) -> DataFrame:
     per_user = per_pair.groupBy("user_id").agg(
         F.sum("events").alias("events"),
         F.count("advertiser").alias("advertisers"))
-    order = Window.orderBy(F.col("events").desc(), F.col("user_id").asc())
-    return (per_user.withColumn("rank", F.row_number().over(order).cast("int"))
-            .where(F.col("rank") <= F.lit(k))
+    order = [F.col("events").desc(), F.col("user_id").asc()]
+    return (per_user.orderBy(*order).limit(k)
+            .withColumn("rank", F.row_number().over(Window.orderBy(*order))
+                        .cast("int"))
             .select("rank", "user_id", "events", "advertisers",
                     (F.col("events") / total.cast("double")).alias("share")))
 

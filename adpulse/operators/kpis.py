@@ -198,19 +198,17 @@ def top_advertisers_by_impressions(silver: DataFrame, k: int = 20
                                    ) -> DataFrame:
     """League table of non-NULL advertisers by accepted impressions.
 
-    The ranking window has no partition: it runs over one row per advertiser
-    after aggregation and Spark keeps only the top k per task before the
-    single-partition step, so that step sees at most k rows per task.
+    The limit comes first, so the unpartitioned ranking window numbers k rows
+    however large k is.
     """
     per_advertiser = (silver.where(F.col(ADVERTISER).isNotNull())
                       .groupBy(ADVERTISER)
                       .agg(count_where(_event(rules.IMPRESSION))
                            .alias("impressions"),
                            count_where(_event(rules.CLICK)).alias("clicks")))
-    order = Window.orderBy(F.col("impressions").desc(),
-                           F.col(ADVERTISER).asc())
-    return (per_advertiser
-            .withColumn("rank", F.row_number().over(order).cast("int"))
-            .where(F.col("rank") <= F.lit(k))
+    order = [F.col("impressions").desc(), F.col(ADVERTISER).asc()]
+    return (per_advertiser.orderBy(*order).limit(k)
+            .withColumn("rank", F.row_number().over(Window.orderBy(*order))
+                        .cast("int"))
             .select("rank", ADVERTISER, "impressions", "clicks",
                     ratio(F.col("clicks"), F.col("impressions")).alias("ctr")))

@@ -63,7 +63,11 @@ def assign_event_ids(records: DataFrame,
 
 
 def malformed_message_report(records: DataFrame) -> DataFrame:
-    """One row per record and problem; clean records give no row."""
+    """One row per record and problem; clean records give no row.
+
+    Copies are removed after the problems are known, so a stream keeps neither
+    clean records nor message bytes in its state.
+    """
     value = F.col("value")
     fields = parsing.split_fields(parsing.decode_value(value))
     n_fields = F.size(fields).cast("int")
@@ -86,9 +90,10 @@ def malformed_message_report(records: DataFrame) -> DataFrame:
         F.array(*[F.when(F.coalesce(cond, F.lit(False)), F.lit(name))
                   for name, cond in problems]),
         lambda x: x.isNotNull())
-    return (unique_records(records, "value")
+    return (records
             .select(*RECORD_KEY, F.explode(found).alias("problem"),
-                    F.when(value.isNotNull(), n_fields).alias("n_fields")))
+                    F.when(value.isNotNull(), n_fields).alias("n_fields"))
+            .distinct())
 
 
 def landing_record_copies(records: DataFrame) -> DataFrame:

@@ -180,7 +180,7 @@ def stage_backlog(wh: Warehouse, batch_rows: int,
 
 
 def clean_backlog_in_batches(spark: SparkSession, base_dir: str,
-                             batch_rows: int = 1000,
+                             batch_rows: int = 1_000_000,
                              warehouse_root: str | None = None) -> DataFrame:
     """Drain the backlog in committed batches of at most ``batch_rows``.
 

@@ -9,7 +9,9 @@ import contextlib
 import io
 import re
 
+from adpulse.operators import audience, kpis
 from adpulse.plans import reports
+from adpulse.sources import tables
 
 
 def plan(df) -> str:
@@ -51,6 +53,20 @@ def test_league_table_is_a_per_task_limit(spark, sf001):
     assert "TakeOrderedAndProject" in text
 
 
+def test_a_large_league_table_is_a_limit_before_it_is_numbered(spark, sf001):
+    silver = tables.silver(spark, sf001)
+    for query in (kpis.top_advertisers_by_impressions,
+                  audience.top_users_by_events):
+        text = plan(query(silver, k=5000))
+        assert text.index("TakeOrderedAndProject") > text.index("Window")
+
+
+def test_malformed_report_drops_copies_without_message_bytes(spark, sf001):
+    text = plan(reports.malformed_message_report(spark, sf001))
+    keys = re.findall(r"HashAggregate\n.*\nKeys \[\d+\]: \[(.*?)\]", text)
+    assert keys and all("problem" in k and "value" not in k for k in keys)
+
+
 def test_running_aggregate_windows_are_sliced(spark, sf001):
     """Every window either sees raw rows clustered by key slice, or only the
     per-slice totals (one row per slice)."""
