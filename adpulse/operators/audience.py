@@ -93,40 +93,46 @@ def top_users_by_events(silver: DataFrame, k: int = 100) -> DataFrame:
 
 OVERLAP_SCHEMA = "advertiser_a string, advertiser_b string, shared bigint"
 _MAX_INCIDENCE_CELLS = 1 << 24
+_TILE = 1024
 
 
 def _block_overlaps(pdf: pd.DataFrame) -> pd.DataFrame:
     """Shared-user counts of advertiser pairs within one block of users.
 
-    The block's user x advertiser incidence matrix M gives all pair counts at
-    once as M.T @ M, a vectorised product, instead of emitting every pair of
-    advertisers of every user as rows.
+    With M the block's user x advertiser incidence matrix, M.T @ M holds all
+    pair counts. It is computed tile by tile, for ``_TILE`` advertisers against
+    as many others, and only pairs that share a user are kept, so memory does
+    not grow with the square of the advertisers.
     """
     if pdf.empty:
         return pd.DataFrame({"advertiser_a": [], "advertiser_b": [],
                              "shared": []})
     users, user_idx = np.unique(pdf["user_id"].to_numpy(), return_inverse=True)
-    names = sorted(set(pdf["advertiser"]))
+    names = np.array(sorted(set(pdf["advertiser"])), dtype=object)
     position = {name: i for i, name in enumerate(names)}
     adv_idx = pdf["advertiser"].map(position).to_numpy()
-    gram = np.zeros((len(names), len(names)), dtype=np.float64)
-    # Users are taken in chunks so the dense incidence matrix stays small.
-    chunk = max(1, _MAX_INCIDENCE_CELLS // max(1, len(names)))
-    order = np.argsort(user_idx, kind="stable")
-    user_sorted, adv_sorted = user_idx[order], adv_idx[order]
-    for start in range(0, len(users), chunk):
-        lo, hi = np.searchsorted(user_sorted, [start, start + chunk])
-        incidence = np.zeros((min(chunk, len(users) - start), len(names)),
-                             dtype=np.float32)
-        incidence[user_sorted[lo:hi] - start, adv_sorted[lo:hi]] = 1.0
-        gram += incidence.T @ incidence
-    a, b = np.triu_indices(len(names), k=1)
-    counts = np.rint(gram[a, b]).astype(np.int64)
-    keep = counts > 0
-    names_arr = np.array(names, dtype=object)
-    return pd.DataFrame({"advertiser_a": names_arr[a[keep]],
-                         "advertiser_b": names_arr[b[keep]],
-                         "shared": counts[keep]})
+    width = min(_TILE, max(1, _MAX_INCIDENCE_CELLS // len(users)))
+
+    def incidence(start: int) -> np.ndarray:
+        inside = (adv_idx >= start) & (adv_idx < start + width)
+        cells = np.zeros((len(users), min(width, len(names) - start)),
+                         dtype=np.float32)
+        cells[user_idx[inside], adv_idx[inside] - start] = 1.0
+        return cells
+
+    found = []
+    for left in range(0, len(names), width):
+        first = incidence(left)
+        for right in range(left, len(names), width):
+            if right == left:  # each pair once, and no advertiser with itself
+                shared = np.triu(first.T @ first, k=1)
+            else:
+                shared = first.T @ incidence(right)
+            a, b = np.nonzero(shared)
+            found.append((a + left, b + right, shared[a, b]))
+    a, b, counts = (np.concatenate(parts) for parts in zip(*found))
+    return pd.DataFrame({"advertiser_a": names[a], "advertiser_b": names[b],
+                         "shared": np.rint(counts).astype(np.int64)})
 
 
 def advertiser_audience_overlap(silver: DataFrame, min_shared: int = 20,
@@ -134,7 +140,7 @@ def advertiser_audience_overlap(silver: DataFrame, min_shared: int = 20,
     """Advertiser pairs sharing at least ``min_shared`` distinct users.
 
     Users are hashed into blocks of about ``users_per_block`` users; each
-    block computes its pair counts with one matrix product and the partial
+    block computes its pair counts with matrix products and the partial
     counts are summed per pair. Work per block is bounded by the block's
     size, a user reaching every advertiser costs one matrix row, and no
     per-user list of advertiser pairs is ever materialised.
@@ -153,11 +159,10 @@ def advertiser_audience_overlap(silver: DataFrame, min_shared: int = 20,
     reach = Window.partitionBy("user_id")
     kept = (kept.withColumn("_reach", F.count(F.lit(1)).over(reach))
             .where(F.col("_reach") >= 2).drop("_reach"))
-    n_users = kept.select(F.approx_count_distinct("user_id")).first()[0]
-    blocks = max(1, -(-int(n_users or 0) // users_per_block))
+    n_users = kept.select(F.approx_count_distinct("user_id")).scalar()
+    blocks = F.greatest(F.lit(1), F.ceil(n_users / F.lit(users_per_block)))
     partial = (kept
-               .withColumn("_block", F.pmod(F.xxhash64("user_id"),
-                                            F.lit(blocks)))
+               .withColumn("_block", F.pmod(F.xxhash64("user_id"), blocks))
                .groupBy("_block")
                .applyInPandas(_block_overlaps, OVERLAP_SCHEMA))
     pairs = (partial.groupBy("advertiser_a", "advertiser_b")

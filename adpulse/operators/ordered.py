@@ -110,25 +110,27 @@ def prior_aggregates(df: DataFrame, group_cols: list[str], order_col: str,
     max_of = max_of or {}
     sliced, groups = with_slices(df, group_cols, order_col, rows_per_slice,
                                  first_values, min_group_rows, slice_width)
-    slice_keys = groups + ["_slice"]
-    # The one large shuffle; the window and the slice totals below both
-    # require this clustering, so Spark reuses it instead of shuffling again.
-    clustered = sliced.repartition(*slice_keys)
+    # A struct is never NULL, so plain equality on it also matches groups whose
+    # columns are NULL. The one large shuffle clusters by it; the window, the
+    # slice totals and the join all need just that clustering and reuse it.
+    key = "_slice_key"
+    clustered = sliced.withColumn(key, F.struct(*groups, "_slice")
+                                  ).repartition(key)
 
     totals = [F.max(src).alias(f"_smax_{out}") for out, src in max_of.items()]
     if count_as:
         totals.append(F.count(F.lit(1)).alias("_scount"))
-    earlier_slices = Window.partitionBy(*groups).orderBy("_slice").rowsBetween(
-        Window.unboundedPreceding, -1)
-    per_slice = clustered.groupBy(*slice_keys).agg(*totals)
-    before = per_slice.select(
-        *[F.col(k).alias(f"_p_{k}") for k in slice_keys],
+    earlier_slices = Window.partitionBy(
+        *[F.col(key)[g] for g in groups]).orderBy(
+        F.col(key)["_slice"]).rowsBetween(Window.unboundedPreceding, -1)
+    before = clustered.groupBy(key).agg(*totals).select(
+        key,
         *[F.max(f"_smax_{out}").over(earlier_slices).alias(f"_before_{out}")
           for out in max_of],
         *([F.coalesce(F.sum("_scount").over(earlier_slices), F.lit(0))
            .alias("_before_count")] if count_as else []))
 
-    inside = Window.partitionBy(*slice_keys).orderBy(
+    inside = Window.partitionBy(key).orderBy(
         F.col(order_col).cast("bigint")).rangeBetween(
         Window.unboundedPreceding, -1)
     out = clustered
@@ -136,8 +138,7 @@ def prior_aggregates(df: DataFrame, group_cols: list[str], order_col: str,
         out = out.withColumn(f"_in_{name}", F.max(src).over(inside))
     if count_as:
         out = out.withColumn("_in_count", F.count(F.lit(1)).over(inside))
-    out = out.join(before, _null_safe_match(out, before, slice_keys, "_p_"),
-                   "left").drop(*[f"_p_{k}" for k in slice_keys])
+    out = out.join(before, key, "left")
     for name in max_of:
         out = out.withColumn(name, F.greatest(F.col(f"_in_{name}"),
                                               F.col(f"_before_{name}")))
@@ -146,6 +147,6 @@ def prior_aggregates(df: DataFrame, group_cols: list[str], order_col: str,
                                         + F.col("_before_count"))
                              .cast("bigint"))
     drop = [c for c in out.columns
-            if c == "_slice" or c == _ALL or c.startswith("_before_")
+            if c in ("_slice", key, _ALL) or c.startswith("_before_")
             or c.startswith("_in_")]
     return out.drop(*drop)

@@ -105,9 +105,17 @@ def landing_record_copies(records: DataFrame) -> DataFrame:
 def producer_retry_payloads(records: DataFrame) -> DataFrame:
     """Groups of records with byte-equal (topic, partition, key, value) at
     two or more offsets. Grouping keys are the raw bytes, so the match is
-    exact; NULL keys group together."""
-    unique = (unique_records(records, "key", "value", "timestamp")
-              .where(F.octet_length("value") > 0))
+    exact; NULL keys group together.
+
+    Hashes are counted first: only records whose hash occurs at two offsets
+    have their bytes grouped and their offsets gathered.
+    """
+    sent = records.where(F.octet_length("value") > 0).withColumn(
+        "_payload", F.xxhash64("topic", "partition", "key", "value"))
+    repeated = (unique_records(sent, "_payload").groupBy("_payload")
+                .agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2))
+    candidates = sent.join(repeated, "_payload", "left_semi")
+    unique = unique_records(candidates, "key", "value", "timestamp")
     return (unique.groupBy("topic", "partition", "key", "value")
             .agg(F.min("offset").alias("first_offset"),
                  F.array_sort(F.collect_list("offset")).alias("offsets"),

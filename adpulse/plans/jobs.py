@@ -342,8 +342,9 @@ def stream_event_counts_by_window(spark: SparkSession, base_dir: str,
     out = wh.path("window_counts")
     pipeline.run_to_end(monitors.start_upserts(
         counts, out, wh.checkpoint("window_counts"), DRAIN))
-    return monitors.read_upserts(spark, out, ["window_start", "advertiser"],
-                                 counts.schema)
+    return monitors.publish_upserts(wh, "latest_window_counts", out,
+                                    ["window_start", "advertiser"],
+                                    counts.schema)
 
 
 def stream_windowed_counts_watermark(spark: SparkSession, base_dir: str,
@@ -379,8 +380,8 @@ def stream_reject_rate_by_hour(spark: SparkSession, base_dir: str,
     out = wh.path("reject_rate_by_hour")
     pipeline.run_to_end(monitors.start_upserts(
         counts, out, wh.checkpoint("reject_rate"), DRAIN))
-    latest = monitors.read_upserts(spark, out, ["hour", "advertiser"],
-                                   counts.schema)
+    latest = monitors.publish_upserts(wh, "latest_reject_rate_by_hour", out,
+                                      ["hour", "advertiser"], counts.schema)
     return latest.withColumn("reject_share",
                              ratio(F.col("rejected"), F.col("rows")))
 

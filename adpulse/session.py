@@ -15,6 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 UTC = "UTC"
 
+#: Session setting with the state partitions of streams started from now on.
+STATE_PARTITIONS = "spark.adpulse.statePartitions"
+
 
 def build_session(app_name: str = "adpulse", master: str | None = None,
                   shuffle_partitions: int | None = None,
@@ -96,8 +99,9 @@ def materialize(df: DataFrame) -> DataFrame:
 
 def start_stream(writer, spark: SparkSession, path: str | None = None,
                  state_partitions: int | None = None):
-    """Start a streaming query with its state partitions sized to the
-    cluster (``defaultParallelism`` unless given).
+    """Start a streaming query with ``state_partitions``, or else as many as
+    the session's ``STATE_PARTITIONS`` says, or else one for each core the
+    cluster has now (``defaultParallelism``).
 
     A new query fixes its shuffle and state partitioning at start and keeps
     it in its checkpoint, so a session-wide default (often 200) would
@@ -105,7 +109,8 @@ def start_stream(writer, spark: SparkSession, path: str | None = None,
     setting is changed only while the query starts, which clones it.
     """
     key = "spark.sql.shuffle.partitions"
-    wanted = state_partitions or max(1, spark.sparkContext.defaultParallelism)
+    wanted = (state_partitions or int(spark.conf.get(STATE_PARTITIONS, "0"))
+              or max(1, spark.sparkContext.defaultParallelism))
     previous = spark.conf.get(key)
     spark.conf.set(key, str(wanted))
     try:

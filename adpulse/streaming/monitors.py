@@ -3,13 +3,13 @@ totals, hourly reject rates and a deduplicated copy of the topic.
 
 Counting queries keep their aggregation state in the checkpoint. Tables that
 are "updated" rather than appended are written as a log of changed rows per
-micro-batch (``batch=<id>``); readers take the newest version of each key,
-which makes a replayed micro-batch (same id, same rows) harmless.
+micro-batch (``batch=<id>``); the newest version of each key is published from
+it, which makes a replayed micro-batch (same id, same rows) harmless.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -78,7 +78,7 @@ def start_upserts(counts: DataFrame, table_dir: str, checkpoint: str,
                   trigger: dict | None = None) -> StreamingQuery:
     """Append the rows each micro-batch changed (update mode) under
     ``batch=<id>``. A replayed batch appends the same rows again, which the
-    newest-version reader collapses, so nothing is ever overwritten."""
+    publication of newest versions collapses, so nothing is ever overwritten."""
     def write(batch: DataFrame, epoch_id: int) -> None:
         batch.write.mode("append").parquet(f"{table_dir}/batch={epoch_id}")
 
@@ -89,15 +89,26 @@ def start_upserts(counts: DataFrame, table_dir: str, checkpoint: str,
     return start_stream(writer, counts.sparkSession)
 
 
-def read_upserts(spark: SparkSession, table_dir: str, keys: list[str],
-                 schema) -> DataFrame:
-    """Latest version of every key in an upsert log."""
-    full = T.StructType(list(schema.fields)
-                        + [T.StructField("batch", T.LongType())])
-    log = read_if_present(spark, table_dir, full)
+def publish_upserts(wh: Warehouse, table: str, log_dir: str, keys: list[str],
+                    schema: T.StructType) -> DataFrame:
+    """Publish the newest version of every key in an upsert log as a snapshot
+    of ``table``, and return it.
+
+    The snapshot remembers the batch of each row, so the next publication
+    reads the last snapshot and only newer batches, not the whole log. The
+    newest batch it holds is read again, since a restart may have completed it.
+    """
+    full = T.StructType([*schema.fields, T.StructField("batch", T.LongType())])
+    last = wh.current(table, full)
+    seen = last.agg(F.max("batch")).first()[0]
+    log = read_if_present(wh.spark, log_dir, full)
+    if seen is not None:
+        log = last.unionByName(log.where(F.col("batch") >= seen))
     newest = Window.partitionBy(*keys).orderBy(F.col("batch").desc())
-    return (log.withColumn("_n", F.row_number().over(newest))
-            .where(F.col("_n") == 1).drop("_n", "batch"))
+    latest = (log.withColumn("_n", F.row_number().over(newest))
+              .where(F.col("_n") == 1).drop("_n"))
+    key = wh.publish(table, latest)
+    return wh.snapshot(table, key, full).drop("batch")
 
 
 def start_snapshot_rewrites(counts: DataFrame, wh: Warehouse, table: str,

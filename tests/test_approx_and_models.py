@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import math
 
+import pytest
 from pyspark.sql import functions as F
 
 from adpulse.operators import approx, audience, kpis, models
@@ -16,8 +17,9 @@ def _silver(spark, folder):
     return spark.read.parquet(f"{folder}/silver_events.parquet")
 
 
-def test_distinct_user_estimates_within_five_percent(spark, sf001):
-    silver = _silver(spark, sf001)
+@pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
+def test_distinct_user_estimates_within_five_percent(spark, data_root, size):
+    silver = _silver(spark, f"{data_root}/{size}")
     exact = {r.advertiser: r.users for r in
              audience.distinct_users_per_advertiser(silver).collect()}
     for r in approx.approx_distinct_users(silver).collect():
@@ -25,6 +27,19 @@ def test_distinct_user_estimates_within_five_percent(spark, sf001):
             0.05 * exact[r.advertiser]
 
 
+def test_small_audiences_are_estimated_within_five_percent(spark):
+    silver = spark.range(4000).select(
+        F.col("id").cast("string").alias("advertiser"),
+        F.explode(F.sequence(F.col("id") * 100,
+                             F.col("id") * 100 + F.col("id") % 39 + 1))
+        .alias("user_id"))
+    got = approx.approx_distinct_users(silver).collect()
+    assert len(got) == 4000
+    for r in got:
+        users = int(r.advertiser) % 39 + 2
+        assert abs(r.users_estimate - users) <= 0.05 * users
+
+
 def test_top_pages_meet_the_support_bounds(spark):
     pages = ([f"/hot{i}" for i in range(5) for _ in range(300 + i)]
              + [f"/tail{i}" for i in range(4000)] + ["/edge"] * 7)
@@ -88,7 +103,8 @@ def test_kmeans_result_is_a_fixed_point(spark, sf001):
     members = {}
     for r in clusters:
         members.setdefault(r.cluster, []).append(snapshot[r.advertiser])
-    assert sorted(members) == list(range(len(members)))
+    distinct = {tuple(p) for p in snapshot.values() if None not in p}
+    assert sorted(members) == list(range(min(5, len(distinct))))
     centroids = {c: [sum(col) / len(col) for col in zip(*pts)]
                  for c, pts in members.items()}
     for r in clusters:
@@ -98,6 +114,17 @@ def test_kmeans_result_is_a_fixed_point(spark, sf001):
         assert dist[r.cluster] <= min(dist.values()) + 1e-9
 
 
+def test_kmeans_fills_every_cluster_whatever_the_scale(spark):
+    clicks = {"A": 1, "B": 10, "C": 100, "D": 1000, "E": 5000}
+    events = [(a, e) for a, n in clicks.items() for e in
+              ["Impression", "Downstream Conversion"] + ["Click"] * n]
+    rows = [(i, 1, e, a, 1, "Male", "100k+", "/p", "L", T0, False)
+            for i, (a, e) in enumerate(events)]
+    found = models.advertiser_kpi_clusters(
+        spark.createDataFrame(rows, SILVER), k=5).collect()
+    assert sorted(r.cluster for r in found) == [0, 1, 2, 3, 4]
+
+
 def test_click_model_beats_a_constant(spark, sf001, scratch):
     silver = _silver(spark, sf001)
     scored = models.click_propensity(silver, model_path=scratch + "/model")

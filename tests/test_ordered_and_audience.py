@@ -5,6 +5,9 @@ from __future__ import annotations
 
 import itertools
 import random
+import tracemalloc
+
+import pandas as pd
 
 from adpulse.operators import audience, ordered, quality
 from adpulse.sources.schemas import SILVER
@@ -91,3 +94,16 @@ def test_overlap_matches_brute_force(spark):
             want[(a, b)] = (shared, len(members[a]), len(members[b]),
                             round(shared / union, 12))
     assert got == want
+
+
+def test_overlap_memory_is_not_quadratic_in_advertisers():
+    names = [f"adv{i:05d}" for i in range(8000)]
+    block = pd.DataFrame({"advertiser": names,
+                          "user_id": [i // 2 for i in range(8000)]})
+    tracemalloc.start()
+    found = audience._block_overlaps(block)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert sorted(zip(found.advertiser_a, found.advertiser_b, found.shared)) \
+        == [(names[i], names[i + 1], 1) for i in range(0, 8000, 2)]
+    assert peak < 100e6

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from adpulse.functions import parsing
@@ -123,3 +124,14 @@ def test_creative_ids(spark):
     got = {r.t: r.v for r in df.select(
         "t", parsing.creative_id(F.col("t")).alias("v")).collect()}
     assert got == cases
+
+
+def test_topics_never_share_event_ids(spark):
+    records = spark.createDataFrame(
+        [(t, p, o) for t in ("ads", "offers") for p in (0, 1)
+         for o in (0, 1, 2**40 - 1)],
+        "topic string, partition int, offset long")
+    found = topic.assign_event_ids(records, {"ads": 0, "offers": 1}).collect()
+    assert len({r.id for r in found}) == 12
+    with pytest.raises(Exception, match="cannot be packed"):
+        topic.assign_event_ids(records, {"ads": 0}).collect()

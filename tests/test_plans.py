@@ -78,3 +78,18 @@ def test_running_aggregate_windows_are_sliced(spark, sf001):
         assert "_slice" in partition_by or "_smax_" in inputs
     assert any("_slice" in partition_by and "timestamp" in inputs
                for inputs, partition_by in nodes)
+
+
+def test_running_aggregates_shuffle_the_rows_once(spark, sf001):
+    """Also where the slice totals are too large to broadcast."""
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "-1")
+    try:
+        text = plan(reports.late_messages(spark, sf001))
+    finally:
+        spark.conf.set(key, before)
+    exchanges = re.findall(r"\(\d+\) Exchange\nInput \[\d+\]: \[(.*?)\]", text)
+    assert len(exchanges) == 5
+    # The join takes the rows as the first shuffle left them.
+    assert not any("timestamp" in x and "_in_" in x for x in exchanges)

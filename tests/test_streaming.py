@@ -113,6 +113,20 @@ def test_window_counts_equal_one_batch(spark, tables_dir, scratch):
         sorted(map(tuple, batch.collect()), key=repr)
 
 
+def test_window_counts_follow_records_that_arrive_later(spark, scratch):
+    landing = os.path.join(scratch, "ad_messages.parquet")
+    warehouse = os.path.join(scratch, "wh")
+    for start in (0, 20, 40):
+        records_frame(spark, [record(_msg(i), i) for i in
+                              range(start, start + 20)]
+                      ).write.mode("append").parquet(landing)
+        streamed = jobs.stream_event_counts_by_window(spark, scratch,
+                                                      warehouse)
+        batch = monitors.event_counts_by_window(spark.read.parquet(landing))
+        assert sorted(map(tuple, streamed.collect()), key=repr) == \
+            sorted(map(tuple, batch.collect()), key=repr)
+
+
 def test_dedup_copy_holds_each_record_once(spark, tables_dir, scratch):
     sf0001 = tables_dir
     out = jobs.stream_dedup_records(spark, sf0001, warehouse_root=scratch)
