@@ -3,14 +3,16 @@ r"""Secret scan with column functions only.
 Three patterns find credentials with a known shape. On top, strings that look
 random are found by the Shannon entropy of a window sliding over them, kept
 per character class (hexadecimal digits; the base-64 alphabet) by adding the
-character that enters and removing the one that leaves. Placeholders, UUIDs
-and other strings on an allow-list are not reported by entropy.
+character that enters and removing the one that leaves. Placeholders, UUIDs,
+and paths and names made of words and numbers only are not reported by entropy.
 
 Spans are ``kind:start:end`` in code points, end exclusive.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,9 +26,15 @@ HEX = r"[0-9a-f]{24,}"
 CANDIDATE = (r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])"
              r"(?=[0-9+/_-]*[A-Za-z])[A-Za-z0-9+/_-]{20,}")
 HEX_ONLY = r"^[0-9a-fA-F]+$"
-ALLOWED = (r"(?i)example|placeholder|changeme|your[_-]|xxxx|0123456789|abcdef0"
-           r"|^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$"
-           r"|^[/_-]|/.*/.*/|[a-z]{12}")
+PLACEHOLDER = (r"(?i:example|placeholder|changeme|your[_-]|0123456789"
+               r"|abcdef0)")
+# A UUID, a number, a word in one case, or words joined by capitals.
+FAMILIAR = (r"(?i:[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12})|[0-9]{1,19}"
+            r"|[A-Za-z]?[a-z]{0,14}[0-9]{0,4}|[A-Z]{1,15}[0-9]{0,4}"
+            r"|[A-Za-z][a-z]{2,14}(?:[A-Z][a-z]{2,14}){1,9}[0-9]{0,4}")
+# Paths and names hold familiar parts only. One part alone is too short to be
+# a candidate unless capitals join it, so random keys practically never match.
+ALLOWED = rf"{PLACEHOLDER}|^(?:(?:{FAMILIAR})(?:[+/_-]++|$))++$"
 WINDOW = 20
 MIN_BITS = {"hex": 3.0, "base64": 3.7}
 REDACTED = "[secret]"
@@ -60,47 +68,59 @@ def _found(text: Column, pattern: str, kind: str) -> Column:
         lambda state: state["out"])).otherwise(none)
 
 
+def _bound(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of ``value``, which is computed once however often it is
+    used, also within further lambdas."""
+    return F.get(F.transform(F.array(value), body), 0)
+
+
 def window_entropy(value: Column, window: int = WINDOW) -> Column:
     """The highest Shannon entropy, in bits, of any ``window`` successive
     characters of ``value``.
 
     The state holds the count of each distinct character and the sum of
-    ``c * log2(c)`` over them; a step changes two counts.
+    ``c * log2(c)`` over them; a step changes two counts, so the time grows
+    with the length of ``value`` only.
     """
-    letters = F.split(value, "")
-    alphabet = F.array_distinct(letters)
 
     def weight(count: Column) -> Column:
         return F.when(count > 1, count * F.log2(count)).otherwise(F.lit(0.0))
 
-    first = F.slice(letters, 1, window)
-    counts = F.transform(alphabet, lambda a: F.size(
-        F.filter(first, lambda c: c == a)))
-    total = F.aggregate(counts, F.lit(0.0), lambda s, c: s + weight(c))
-    start = F.struct(counts.alias("counts"), total.alias("sum"),
-                     total.alias("low"))
-
-    def slide(state: Column, i: Column) -> Column:
-        leaves = F.array_position(alphabet, F.get(letters, i - 1)) - 1
-        enters = F.array_position(alphabet, F.get(
-            letters, i - 1 + window)) - 1
-        old, new = (F.get(state["counts"], x.cast("int"))
-                    for x in (leaves, enters))
-        moved = F.when(leaves == enters, state["sum"]).otherwise(
-            state["sum"] - weight(old) + weight(old - 1)
-            - weight(new) + weight(new + 1))
-        changed = F.transform(state["counts"], lambda c, k: c
-                              - (k == leaves).cast("int")
-                              + (k == enters).cast("int"))
-        return F.struct(changed.alias("counts"), moved.alias("sum"),
-                        F.least(state["low"], moved).alias("low"))
-
-    steps = F.when(F.size(letters) > window, F.sequence(
-        F.lit(1), F.size(letters) - window)).otherwise(
-            F.array().cast("array<int>"))
-    size = F.least(F.lit(window), F.size(letters))
-    return F.aggregate(steps, start, slide,
-                       lambda s: F.log2(size) - s["low"] / size)
+    def numbered(letters: Column) -> Column:
+        return _bound(F.array_distinct(letters), lambda alphabet: F.transform(
+            letters, lambda c: F.array_position(alphabet, c).cast("int") - 1))
+
+    def highest(codes: Column) -> Column:
+        first = F.slice(codes, 1, window)
+        counts = F.transform(
+            F.sequence(F.lit(0), F.array_max(codes)),
+            lambda a: F.size(F.filter(first, lambda c: c == a)))
+        start = _bound(counts, lambda held: _bound(
+            F.aggregate(held, F.lit(0.0), lambda s, c: s + weight(c)),
+            lambda total: F.struct(held.alias("counts"), total.alias("sum"),
+                                   total.alias("low"))))
+
+        def slide(state: Column, i: Column) -> Column:
+            leaves, enters = F.get(codes, i - 1), F.get(codes, i - 1 + window)
+            old, new = F.get(state["counts"], leaves), F.get(
+                state["counts"], enters)
+            moved = F.when(leaves == enters, state["sum"]).otherwise(
+                state["sum"] - weight(old) + weight(old - 1)
+                - weight(new) + weight(new + 1))
+            changed = F.transform(state["counts"], lambda c, k: c
+                                  - (k == leaves).cast("int")
+                                  + (k == enters).cast("int"))
+            return F.struct(changed.alias("counts"), moved.alias("sum"),
+                            F.least(state["low"], moved).alias("low"))
+
+        steps = F.when(F.size(codes) > window, F.sequence(
+            F.lit(1), F.size(codes) - window)).otherwise(
+                F.array().cast("array<int>"))
+        size = F.least(F.lit(window), F.size(codes))
+        return F.aggregate(steps, start, slide,
+                           lambda s: F.log2(size) - s["low"] / size)
+
+    return _bound(_bound(F.split(value, ""), numbered), highest)
 
 
 def _random_looking(match: Column, window: int) -> Column:

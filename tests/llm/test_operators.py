@@ -8,6 +8,7 @@ import hashlib
 import math
 import random
 import re
+import string
 import tempfile
 from collections import Counter
 
@@ -146,6 +147,28 @@ def test_secrets_are_found_and_redacted(spark):
     assert clean[5] == "key [secret] end" and clean[6] == rows[5][1]
 
 
+def test_long_random_keys_are_found_and_paths_are_not(spark):
+    # Keys generated for this test.
+    rng = random.Random(11)
+    letters = string.ascii_letters + string.digits
+    keys = ["7a" + "".join(rng.choices(letters + more, k=size - 2))
+            for size in (20, 40, 64, 128, 256) for more in ("", "+/", "-_")
+            for _ in range(40)]
+    keys += ["/" + k for k in keys[-40:]] + ["v1/a/b/" + keys[0]]
+    keys.append("7a" + "".join(rng.choices(letters, k=20_000)))
+    names = ["/usr/lib/python3/dist-packages/numpy",
+             "com/2024/05/how-to-bake-bread-in-10-steps",
+             "MAX_RETRY_COUNT_10_SECONDS", "getUserAccountDetailsFromCache2",
+             "items/123E4567-e89b-12d3-a456-426614174000/edit",
+             "a1/" * 20_000 + "end"]
+    frame = spark.createDataFrame(
+        list(enumerate(keys + names)), "doc_id int, text string")
+    found = {r.doc_id for r in secret_scan.scan_secrets(frame)
+             .where("size(found) > 0").collect()}
+    assert len(found & set(range(len(keys)))) >= 0.99 * len(keys)
+    assert not [n for i, n in enumerate(names, len(keys)) if i in found]
+
+
 def test_window_entropy_equals_direct_count(spark):
     values = ["aab", "abcabcabc" * 3, "Zx8Qm2Lp9Vt4Rn7Kc1Wd5aaaaaaaaaaaaaaaa"]
 
