@@ -4,7 +4,8 @@ Pages of a host share a template. One page per host is the reference; the DOM
 tree of every other page is aligned with it by simple tree matching (Yang,
 "Identifying syntactic differences between two programs", 1991). Reference
 nodes whose text is the same on nearly all pages are template, nodes whose text
-varies are slots for content. What a page says by itself is used as well:
+varies are slots for content. A page loses only text equal to the template's,
+and copies of a page count once. What a page says by itself is used as well:
 elements that are navigation, forms, adverts or comments by name never hold
 content.
 
@@ -16,9 +17,9 @@ from __future__ import annotations
 import html as references
 import json
 import re
-import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from hashlib import blake2b
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -72,6 +73,12 @@ def clean(text: str) -> str:
     return " ".join(references.unescape(text).split())
 
 
+def text_key(text: str) -> int:
+    """A 64-bit hash by which texts are compared."""
+    return int.from_bytes(blake2b(text.encode("utf-8", "surrogatepass"),
+                                  digest_size=8).digest(), signed=True)
+
+
 def parse(page: str | None) -> Node:
     """The tree of block-level elements; unclosed and stray tags are taken as
     browsers take them in the common cases."""
@@ -182,20 +189,22 @@ def align(node: Node, other: list) -> tuple[int, list[tuple[Node, int]]]:
 
 
 def main_text(page: str | None, reference: str | None = None,
-              constant: list[int] | None = None) -> str:
+              constant: list[tuple[int, int]] | None = None) -> str:
     """The content blocks of a page, joined by one space.
 
-    With a reference tree, blocks aligned with its ``constant`` nodes are left
-    out, unless nothing would remain. If the page has an article or main
+    With a reference tree, the text of blocks aligned with its ``constant``
+    nodes, given as (number, text key), is left out where it is the same,
+    unless nothing would remain. If the page has an article or main
     element, only text inside it is content.
     """
     root = parse(page)
     template: set[int] = set()
     if reference and constant:
-        fixed = set(constant)
+        fixed = dict(constant)
         template = {id(node) for node, number in
                     align(root, numbered(json.loads(reference)))[1]
-                    if number in fixed}
+                    if number in fixed and fixed[number] == text_key(
+                        " ".join(node.own_text()))}
 
     def texts(node: Node, inside: bool, skip: set[int]) -> Iterator[str]:
         if not node.content:
@@ -227,8 +236,9 @@ def induce(pages: DataFrame, min_pages: int = 5, same_share: float = 0.9,
            id_col: str = "page_id", url_col: str = "url",
            html_col: str = "html") -> DataFrame:
     """``(host, reference, constant)``: per host with at least ``min_pages``
-    pages, the tree of its reference page and the numbers of the nodes whose
-    own text is the same on ``same_share`` of the pages that have them."""
+    pages, the tree of its reference page and a map from the numbers of the
+    nodes whose own text is the same on ``same_share`` of the different pages
+    that have them to the key of that text."""
     own = pages.select(host(F.col(url_col)).alias("host"),
                        F.col(html_col).alias("html"),
                        F.col(id_col).alias("id"))
@@ -245,32 +255,33 @@ def induce(pages: DataFrame, min_pages: int = 5, same_share: float = 0.9,
                             "host string, reference string")
                   .groupBy("host").agg(F.min("reference").alias("reference")))
 
-    def count(host, html, reference):
-        seen: dict[tuple, int] = {}
+    def read(host, html, reference):
         known: dict[str, list] = {}
-        for h, page, tree in zip(host, html, reference):
+        found = []
+        for page, tree in zip(html, reference):
             if tree not in known:
                 known[tree] = numbered(json.loads(tree))
-            for node, number in align(parse(page), known[tree])[1]:
-                if text := " ".join(node.own_text()):
-                    key = h, number, zlib.crc32(text.encode(
-                        "utf-8", "surrogatepass")), len(text)
-                    seen[key] = seen.get(key, 0) + 1
-        keys = list(seen)
-        return {"host": [k[0] for k in keys], "node": [k[1] for k in keys],
-                "text": [k[2] << 24 | k[3] & 0xFFFFFF for k in keys],
-                "n": list(seen.values())}
+            found.append([
+                {"node": number, "text": text_key(text)}
+                for node, number in align(parse(page), known[tree])[1]
+                if (text := " ".join(node.own_text()))])
+        return {"host": host, "page": list(map(text_key, html)),
+                "found": found}
 
     aligned = own.where("html is not null").join(trees, "host")
-    texts = (map_arrow(aligned.select("host", "html", "reference"), count,
-                       "host string, node int, text long, n long")
-             .groupBy("host", "node", "text").agg(F.sum("n").alias("n")))
+    texts = (map_arrow(aligned.select("host", "html", "reference"), read,
+                       "host string, page long, "
+                       "found array<struct<node: int, text: long>>")
+             .groupBy("host", "page").agg(F.first("found").alias("found"))
+             .select("host", F.explode("found").alias("f"))
+             .groupBy("host", "f.node", "f.text").agg(F.count("*").alias("n")))
     constant = (texts.groupBy("host", "node")
-                .agg(F.max("n").alias("same"), F.sum("n").alias("all"))
+                .agg(F.max(F.struct("n", "text")).alias("same"),
+                     F.sum("n").alias("all"))
                 .where((F.col("all") >= min_pages)
-                       & (F.col("same") >= same_share * F.col("all")))
-                .groupBy("host").agg(F.collect_list("node")
-                                     .alias("constant")))
+                       & (F.col("same.n") >= same_share * F.col("all")))
+                .groupBy("host").agg(F.map_from_entries(F.collect_list(
+                    F.struct("node", "same.text"))).alias("constant")))
     return trees.join(constant, "host")
 
 

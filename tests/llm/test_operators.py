@@ -328,3 +328,22 @@ def test_main_text_leaves_template_out(spark):
            wrapper_extraction.extract(frame).collect()}
     assert got == {i: f"Title {i} Body & more {i} line Second {i}"
                    for i in range(12)} | {20: "", 21: "Alone", 22: ""}
+
+
+def test_main_text_drops_only_text_equal_to_the_template(spark):
+    def page(*paragraphs):
+        return "<body><article>" + "".join(f"<p>{p}" for p in paragraphs)
+
+    long = [f"Long {i}" for i in range(6)]
+    want = {i: f"Body {i}" for i in range(18)}
+    rows = [(i, "http://a/", page("We moved!", want[i])) for i in want]
+    for i in (18, 19):
+        want[i] = f"Opening {i} Body {i}"
+        rows.append((i, "http://a/", page(f"Opening {i}", f"Body {i}")))
+    for i in range(20, 40):  # six copies, the first of them the reference
+        own = long if i < 26 else [f"First {i}", f"Second {i}"]
+        want[i] = " ".join(own)
+        rows.append((i, "http://b/", page(*own)))
+    frame = spark.createDataFrame(rows, "page_id int, url string, html string")
+    assert {r.page_id: r.text for r in
+            wrapper_extraction.extract(frame).collect()} == want
