@@ -1,8 +1,10 @@
 """Main text of web pages by wrapper induction.
 
-Pages of a host share a template. One page per host is the reference; the DOM
-tree of every other page is aligned with it by simple tree matching (Yang,
-"Identifying syntactic differences between two programs", 1991). Reference
+Pages of a host with the same layout share a template. One page per layout is
+the reference; the DOM tree of every other page is aligned with it by simple
+tree matching (Yang, "Identifying syntactic differences between two programs",
+1991). Pages of a rare layout use the reference of those that begin alike, or
+else of the whole host. Reference
 nodes whose text is the same on nearly all pages are template, nodes whose text
 varies are slots for content. A page loses only text equal to the template's,
 and copies of a page count once. What a page says by itself is used as well:
@@ -37,6 +39,10 @@ BLOCKS = frozenset("""
     table thead tbody tfoot tr td th blockquote pre figure figcaption address
     nav header footer aside form fieldset details summary dialog menu hgroup
     center select option button label iframe hr br caption""".split())
+#: Elements that make up a layout, and what names them.
+CONTAINER = (r"(?i)<(?:body|main|article|section|header|nav|aside|footer|form"
+             r"|table|div)\b[^>]*")
+CLASS = r"""(?i)\bclass\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)"""
 VOID = frozenset(["hr", "br"])
 #: An element of the key closes open ones of the values.
 CLOSES = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"),
@@ -232,30 +238,71 @@ def host(url: F.Column) -> F.Column:
     return F.lower(F.coalesce(found, F.lit("")))
 
 
-def induce(pages: DataFrame, min_pages: int = 5, same_share: float = 0.9,
-           id_col: str = "page_id", url_col: str = "url",
-           html_col: str = "html") -> DataFrame:
-    """``(host, reference, constant)``: per host with at least ``min_pages``
-    pages, the tree of its reference page and a map from the numbers of the
+def _with_layout(pages: DataFrame, id_col: str, url_col: str, html_col: str
+                 ) -> DataFrame:
+    """``(page_id, url, html, layout)``; a layout has the keys of the page's
+    containers, of the first three of them, and of its host."""
+    names = F.array_distinct(F.transform(
+        F.regexp_extract_all(F.coalesce(F.col(html_col), F.lit("")),
+                             F.lit(CONTAINER), F.lit(0)),
+        lambda tag: F.lower(F.concat(
+            F.regexp_extract(tag, r"^<(\w+)", 1), F.regexp_replace(
+                F.regexp_extract(tag, CLASS, 1), "[0-9]+", "")))))
+    return (pages.select(F.col(id_col).alias("page_id"),
+                         F.col(url_col).alias("url"),
+                         F.col(html_col).alias("html"),
+                         host(F.col(url_col)).alias("host"),
+                         names.alias("names"))
+            .select("page_id", "url", "html", F.struct(
+                F.xxhash64("host", F.lit(2), "names").alias("full"),
+                F.xxhash64("host", F.lit(1), F.slice("names", 1, 3))
+                .alias("start"),
+                F.xxhash64("host", F.lit(0)).alias("host")).alias("layout")))
+
+
+def induce(own: DataFrame, min_pages: int = 5, same_share: float = 0.9
+           ) -> tuple[DataFrame, DataFrame]:
+    """``(full, group)`` and ``(group, reference, constant)``.
+
+    The first names the group of pages whose template a full layout uses: the
+    closest one with at least ``min_pages`` different pages. The second has
+    the tree of the group's reference page and a map from the numbers of the
     nodes whose own text is the same on ``same_share`` of the different pages
-    that have them to the key of that text."""
-    own = pages.select(host(F.col(url_col)).alias("host"),
-                       F.col(html_col).alias("html"),
-                       F.col(id_col).alias("id"))
-    chosen = (own.where("html is not null").groupBy("host")
-              .agg(F.count("*").alias("n"), F.min("id").alias("id"))
-              .where(F.col("n") >= min_pages).select("host", "id"))
-    picked = own.join(stage(chosen), ["host", "id"])
-
-    def tree(host, html):
-        return {"host": host,
+    that have them to the key of that text.
+    """
+    own = own.where(r"html rlike '\\S'").select(
+        "html", "layout.*", F.xxhash64("html").alias("page"))
+    different = stage(own.drop("html").distinct())
+    sizes = stage(different.groupBy("full", "start", "host")
+                  .agg(F.count("*").alias("n"), F.min("page").alias("page")))
+    levels = F.explode(F.array("full", "start", "host")).alias("group")
+    # The reference has the most frequent layout of its group.
+    groups = stage(sizes.select(levels, "n", "page").groupBy("group")
+                   .agg(F.sum("n").alias("size"),
+                        F.max(F.struct("n", "page"))["page"].alias("page"))
+                   .where(F.col("size") >= min_pages))
+    large = groups.select("group", F.lit(True).alias("large"))
+    closest = sizes.select("full", "start", "host")
+    for level in ("full", "start", "host"):
+        closest = closest.join(large.toDF(level, f"{level}_large"), level,
+                               "left")
+    closest = stage(closest.select("full", F.coalesce(*[
+        F.when(F.col(f"{level}_large"), F.col(level))
+        for level in ("full", "start", "host")]).alias("group"))
+        .where("group is not null"))
+    used = groups.join(closest.select("group").distinct(), "group")
+    picked = own.select("html", "page").join(
+        stage(used.select("group", "page")), "page")
+
+    def tree(group, html):
+        return {"group": group,
                 "reference": [json.dumps(shape(parse(h))) for h in html]}
 
-    trees = stage(map_arrow(picked.select("host", "html"), tree,
-                            "host string, reference string")
-                  .groupBy("host").agg(F.min("reference").alias("reference")))
+    trees = stage(map_arrow(picked.select("group", "html"), tree,
+                            "group long, reference string")
+                  .groupBy("group").agg(F.min("reference").alias("reference")))
 
-    def read(host, html, reference):
+    def read(group, html, reference):
         known: dict[str, list] = {}
         found = []
         for page, tree in zip(html, reference):
@@ -265,45 +312,46 @@ def induce(pages: DataFrame, min_pages: int = 5, same_share: float = 0.9,
                 {"node": number, "text": text_key(text)}
                 for node, number in align(parse(page), known[tree])[1]
                 if (text := " ".join(node.own_text()))])
-        return {"host": host, "page": list(map(text_key, html)),
+        return {"group": group, "page": list(map(text_key, html)),
                 "found": found}
 
-    aligned = own.where("html is not null").join(trees, "host")
-    texts = (map_arrow(aligned.select("host", "html", "reference"), read,
-                       "host string, page long, "
+    members = stage(sizes.select("full", levels)
+                    .join(trees.select("group"), "group"))
+    aligned = own.select("full", "html").join(members, "full").join(
+        trees, "group")
+    texts = (map_arrow(aligned.select("group", "html", "reference"), read,
+                       "group long, page long, "
                        "found array<struct<node: int, text: long>>")
-             .groupBy("host", "page").agg(F.first("found").alias("found"))
-             .select("host", F.explode("found").alias("f"))
-             .groupBy("host", "f.node", "f.text").agg(F.count("*").alias("n")))
-    constant = (texts.groupBy("host", "node")
+             .groupBy("group", "page").agg(F.first("found").alias("found"))
+             .select("group", F.explode("found").alias("f"))
+             .groupBy("group", "f.node", "f.text").agg(F.count("*").alias("n")))
+    constant = (texts.groupBy("group", "node")
                 .agg(F.max(F.struct("n", "text")).alias("same"),
                      F.sum("n").alias("all"))
                 .where((F.col("all") >= min_pages)
                        & (F.col("same.n") >= same_share * F.col("all")))
-                .groupBy("host").agg(F.map_from_entries(F.collect_list(
+                .groupBy("group").agg(F.map_from_entries(F.collect_list(
                     F.struct("node", "same.text"))).alias("constant")))
-    return trees.join(constant, "host")
+    return closest, trees.join(constant, "group")
 
 
 def extract(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
             html_col: str = "html", **induction) -> DataFrame:
     """``(page_id, url, text)`` for every row of ``pages``.
 
-    NULL and empty pages have an empty text. Hosts with few pages, and pages
-    without a host, are read without a template. Repeated rows stay repeated.
+    NULL and empty pages have an empty text. Hosts with few pages are read
+    without a template. Repeated rows stay repeated.
     """
-    templates = stage(induce(pages, id_col=id_col, url_col=url_col,
-                             html_col=html_col, **induction))
-    own = pages.select(F.col(id_col).alias("page_id"),
-                       F.col(url_col).alias("url"),
-                       F.col(html_col).alias("html"),
-                       host(F.col(url_col)).alias("host"))
+    own = _with_layout(pages, id_col, url_col, html_col)
+    closest, templates = induce(own, **induction)
+    templates = stage(templates)
     id_type = own.schema["page_id"].dataType.simpleString()
 
     def read(page_id, url, html, reference, constant):
         return {"page_id": page_id, "url": url,
                 "text": list(map(main_text, html, reference, constant))}
 
-    return map_arrow(own.join(templates, "host", "left").select(
+    return map_arrow(own.withColumn("full", F.col("layout.full")).join(
+        closest, "full", "left").join(templates, "group", "left").select(
         "page_id", "url", "html", "reference", "constant"), read,
         f"page_id {id_type}, url string, text string")

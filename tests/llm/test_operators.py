@@ -347,3 +347,21 @@ def test_main_text_drops_only_text_equal_to_the_template(spark):
     frame = spark.createDataFrame(rows, "page_id int, url string, html string")
     assert {r.page_id: r.text for r in
             wrapper_extraction.extract(frame).collect()} == want
+
+
+def test_main_text_learns_every_layout_of_a_host(spark):
+    def first(i):
+        return f"<div><p>Sign up today!</p></div><div><p>Body {i}</p></div>"
+
+    rows = [(0, ""), (1, "<h1>Not found</h1>")]
+    rows += [(i, first(i)) for i in range(2, 16)]
+    rows += [(i, f"<section><p>Call us!</p></section><table><tr><td>Body {i}")
+             for i in range(16, 26)]
+    rows += [(26, first(26) + "<section><p>More</p></section>")]
+    frame = spark.createDataFrame(
+        [(i, "http://a/", html) for i, html in rows],
+        "page_id int, url string, html string")
+    got = {r.page_id: r.text for r in
+           wrapper_extraction.extract(frame).collect()}
+    assert got == {0: "", 1: "Not found", 26: "Body 26 More"} | {
+        i: f"Body {i}" for i in range(2, 26)}
