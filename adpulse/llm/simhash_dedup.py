@@ -60,15 +60,17 @@ def simhash(text: str | None, shingle_words: int = 3) -> int:
 
 def fingerprints(docs: DataFrame, shingle_words: int = 3,
                  id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``(doc_id, bits)`` for every row of ``docs``."""
+    """``(doc_id, text_key, bits)`` for every row of ``docs``; the key is a
+    hash of the whole text."""
 
-    def batch(doc_id, text):
-        return {"doc_id": doc_id,
+    def batch(doc_id, text_key, text):
+        return {"doc_id": doc_id, "text_key": text_key,
                 "bits": [simhash(t, shingle_words) for t in text]}
 
     return map_arrow(docs.select(F.col(id_col).cast("long").alias("doc_id"),
+                                 F.xxhash64(text_col).alias("text_key"),
                                  F.col(text_col).alias("text")),
-                     batch, "doc_id long, bits long")
+                     batch, "doc_id long, text_key long, bits long")
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3,
@@ -82,6 +84,14 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3,
     stay repeated; a NULL id keeps its row and never names a component unless
     all its members' ids are NULL. An empty table gives an empty result.
     """
+    return _grouped(docs, shingle_words, max_distance, id_col, text_col
+                    ).select("doc_id", "bits", "component_id")
+
+
+def _grouped(docs: DataFrame, shingle_words: int, max_distance: int,
+             id_col: str, text_col: str) -> DataFrame:
+    """The groups with each row's ``text_key`` and the group's ``root``, which
+    tells groups apart that have the same smallest id."""
     marked = stage(fingerprints(docs, shingle_words, id_col, text_col))
     distinct = stage(marked.groupBy("bits")
                      .agg(F.min("doc_id").alias("first_id")))
@@ -92,9 +102,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3,
                               "root", F.coalesce("root", "bits"))
     lowest = stage(named.groupBy("root").agg(F.min("first_id").alias("low")))
     groups = stage(named.join(lowest, "root", "left")
-                   .select("bits", F.col("low").alias("component_id")))
-    return marked.join(groups, "bits").select("doc_id", "bits",
-                                              "component_id")
+                   .select("bits", "root", F.col("low").alias("component_id")))
+    return marked.join(groups, "bits")
 
 
 def keep_one_of_each(docs: DataFrame, shingle_words: int = 3,
@@ -102,13 +111,16 @@ def keep_one_of_each(docs: DataFrame, shingle_words: int = 3,
                      text_col: str = "text") -> DataFrame:
     """``docs`` with only the smallest id of each near-duplicate group, once.
 
-    All columns stay. Rows with a NULL id cannot be told apart and all stay.
+    An id that different texts share is kept with each text that has no near
+    copy of a smaller id. All columns stay. Rows with a NULL id cannot be told apart and all stay.
     """
-    groups = near_duplicate_groups(docs, shingle_words, max_distance, id_col,
-                                   text_col)
-    kept = stage(groups.where("doc_id = component_id")
-                 .select(F.col("doc_id").alias(id_col)))
-    return (docs.join(kept, id_col, "left_semi").dropDuplicates([id_col])
+    groups = _grouped(docs, shingle_words, max_distance, id_col, text_col)
+    kept = stage(groups.where("doc_id = component_id").groupBy("root")
+                 .agg(F.min("doc_id").alias(id_col),
+                      F.min("text_key").alias("text_key")).drop("root"))
+    keyed = docs.withColumn("text_key", F.xxhash64(text_col))
+    return (keyed.join(kept, [id_col, "text_key"], "left_semi")
+            .dropDuplicates([id_col, "text_key"]).select(docs.columns)
             .unionByName(docs.where(F.col(id_col).isNull())))
 
 

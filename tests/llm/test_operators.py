@@ -365,3 +365,12 @@ def test_main_text_learns_every_layout_of_a_host(spark):
            wrapper_extraction.extract(frame).collect()}
     assert got == {0: "", 1: "Not found", 26: "Body 26 More"} | {
         i: f"Body {i}" for i in range(2, 26)}
+
+
+def test_different_texts_with_one_id_are_all_kept(spark):
+    rows = [(1, _text(1, 80)), (1, _text(2, 80)), (1, _text(2, 80)),
+            (2, _text(3, 80)), (3, _text(3, 80)), (3, _text(4, 80))]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    got = simhash_dedup.keep_one_of_each(frame).collect()
+    assert sorted(map(tuple, got)) == sorted(
+        rows[i] for i in (0, 1, 3, 5))
