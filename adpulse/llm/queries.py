@@ -9,9 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adpulse.llm import (class_language_model, decontamination,
-                         maxscore_search, repeated_passages, secret_scan,
-                         sentencepiece_codec,
+from adpulse.llm import (balanced_shards, ball_tree_search,
+                         class_language_model, decontamination,
+                         maxscore_search, periodic_runs, repeated_passages,
+                         secret_scan, sentencepiece_codec,
                          simhash_dedup, toxicity, warc_archive,
                          wrapper_extraction)
 from adpulse.llm.common import new_folder, remainder_of_id, stage
@@ -120,3 +121,44 @@ def repeated_passage_removal(spark: SparkSession, base_dir: str) -> DataFrame:
     return cut.select("doc_id", "n_bytes", "n_removed",
                       (F.size("spans") / 2).cast("long").alias("n_spans"),
                       F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def ranked_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return ball_tree_search.rank_documents(
+        read_table(spark, base_dir, "documents"),
+        read_table(spark, base_dir, "benchmark"), k=10)
+
+
+def document_shards(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Deal all documents to eight shards with equal numbers of rows, equal
+    texts to the same shard where there is room."""
+    text = F.coalesce("text", F.lit("")).cast("binary")
+    keys = read_table(spark, base_dir, "documents").select(
+        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"),
+        F.crc32(text).alias("text_crc32"), F.xxhash64(text).alias("text_key"))
+    dealt = balanced_shards.assign_shards(keys, ["text_key"], shards=8)
+    return dealt.select("doc_id", "size", "text_crc32",
+                        F.lit("rows").alias("law"), "shard", "slot",
+                        F.lit(None).cast("int").alias("grown_shard"))
+
+
+def periodic_run_summary(documents: DataFrame) -> DataFrame:
+    """For each document the number of word runs, the one that repeats most
+    often, and digests of all runs and of the text without repetitions."""
+    found = periodic_runs.find_runs(documents)
+    # The greatest length / period; equal ones by start, then period.
+    best = F.reduce("runs", F.get("runs", F.lit(0)), lambda a, b: F.when(
+        b["length"] * a["period"] > a["length"] * b["period"], b)
+        .otherwise(a))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(
+        ",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return (found.withColumn("best", best).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"),
+        "best.start", "best.length", "best.period",
+        F.floor(1000 * F.col("best.length") / F.col("best.period"))
+        .alias("exponent_milli"),
+        F.sha2(F.array_join(lines, "").cast("binary"), 256)
+        .alias("runs_sha256"),
+        F.sha2(F.col("collapsed").cast("binary"), 256)
+        .alias("collapsed_sha256")))
