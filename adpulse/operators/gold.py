@@ -18,11 +18,12 @@ aggregation whose rows are mergeable counts, held as streaming state.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adpulse.functions import rules
 from adpulse.operators import cleaning, kpis
+from adpulse.session import materialize
 from adpulse.sources.schemas import GOLD_COLUMNS
 
 _ADVERTISER_LEVEL = 3   # grouping id of (advertiser)
@@ -118,21 +119,74 @@ def gold_from_grouping_counts(grouped: DataFrame, agg_time: Column,
     return _finish(kpi_counts(grouped), agg_time, legacy_income_share)
 
 
-def _finish(counts: DataFrame, agg_time: Column,
-            legacy_income_share: bool) -> DataFrame:
+def daily_history(silver: DataFrame) -> DataFrame:
+    """The snapshot as it stood at the end of each day of cleaning.
+
+    ``day``, then the snapshot's columns without its time: one row for every
+    day on which rows were cleaned and every advertiser seen by then. Silver is
+    counted once per day; the counts are then summed up over the days, so the
+    windows see one row per day and value, not events. As running counts never
+    fall, the most engaged value so far is the best of all (count, value) pairs
+    reached up to that day.
+    """
+    dated = silver.withColumn("day", F.to_date("cleaning_time"))
+    daily = materialize(dated.groupBy("advertiser", "day").agg(
+        *kpis.funnel_aggregates(), *kpis.gender_aggregates(),
+        *kpis.income_aggregates()))
+    # One element per calendar day with data.
+    days = sorted(r.day for r in daily.select("day").distinct().collect())
+    listed = F.array(*map(F.lit, days)) if days else F.array().cast(
+        "array<date>")
+    later = daily.groupBy("advertiser").agg(F.min("day").alias("_seen")).select(
+        "advertiser", F.explode(F.filter(
+            listed, lambda day: day >= F.col("_seen"))).alias("day"))
+    so_far = Window.partitionBy("advertiser").orderBy("day")
+    winners = []
+    for column in ("location", "campaign"):
+        counts = (dated.where(F.col(column).isNotNull())
+                  .groupBy("advertiser", column, "day")
+                  .agg(F.count(F.lit(1)).alias("n")))
+        reached = F.sum("n").over(
+            Window.partitionBy("advertiser", column).orderBy("day"))
+        winners.append(counts.select(
+            "advertiser", "day", column, (-reached).alias("neg"))
+            .groupBy("advertiser", "day")
+            .agg(F.min(F.struct("neg", F.col(column).alias("value")))
+                 .alias(f"_{column}")))
+    rows = daily.unionByName(later, allowMissingColumns=True)
+    for winner in winners:
+        rows = rows.unionByName(winner, allowMissingColumns=True)
+    # Each part has at most one row per advertiser and day.
+    per_day = rows.groupBy("advertiser", "day").agg(
+        *[F.coalesce(F.max(c), F.lit(0)).alias(c) for c in _COUNTS],
+        F.min("_location").alias("_location"),
+        F.min("_campaign").alias("_campaign"))
+    totals = per_day.select(
+        "advertiser", "day", *[F.sum(c).over(so_far).alias(c)
+                               for c in _COUNTS],
+        F.min("_location").over(so_far)["value"].alias("city_most_engaged"),
+        F.min("_campaign").over(so_far)["value"].cast("string")
+        .alias("campaign_most_engaged"))
+    return _finish(totals, F.lit(None), False, ["day"]).drop("agg_time")
+
+
+def _finish(counts: DataFrame, agg_time: Column, legacy_income_share: bool,
+            keys: list[str] | None = None) -> DataFrame:
     """Rates, winners and the snapshot time from per-advertiser counts; the
-    NULL advertiser keeps only its funnel rates and the time."""
+    NULL advertiser keeps only its funnel rates and the time. ``keys`` are
+    columns to keep in front."""
+    keys = keys or []
     male_female = F.try_divide(F.col("male").cast("double"),
                                F.nullif(F.col("female"), F.lit(0)))
     snapshot = counts.select(
-        "advertiser",
+        *keys, "advertiser",
         *kpis.funnel_rate_columns(),
         male_female.alias("male_female_rate"),
         *kpis.income_rate_columns(legacy_income_share),
         "city_most_engaged", "campaign_most_engaged",
         agg_time.cast("timestamp").alias("agg_time"))
     is_null = F.col("advertiser").isNull()
-    return snapshot.select(*[
+    return snapshot.select(*keys, *[
         F.col(c) if c in _KEPT_FOR_NULL_ADVERTISER
         else F.when(~is_null, F.col(c)).alias(c)
         for c in GOLD_COLUMNS])

@@ -20,7 +20,7 @@ computes the aggregate inside each slice and a partial aggregation the total
 of each slice; a window over the (few) slices of each group turns those
 totals into "everything in earlier slices", which is joined back. The answer
 combines both parts. Ordering keys must be integral; rows with equal keys do
-not see each other ("smaller" is strict).
+not see each other ("smaller" is strict) unless further columns order them.
 """
 
 from __future__ import annotations
@@ -97,7 +97,9 @@ def prior_aggregates(df: DataFrame, group_cols: list[str], order_col: str,
                      rows_per_slice: int = DEFAULT_ROWS_PER_SLICE,
                      first_values: dict[str, str] | None = None,
                      min_group_rows: int = 1,
-                     slice_width: int | None = None) -> DataFrame:
+                     slice_width: int | None = None,
+                     then_by: list[str] | None = None,
+                     counted: str | None = None) -> DataFrame:
     """For every row, aggregates over rows of its group with a smaller key.
 
     ``max_of`` maps output column -> value column: the greatest value among
@@ -105,9 +107,12 @@ def prior_aggregates(df: DataFrame, group_cols: list[str], order_col: str,
     the number of earlier rows. ``first_values`` maps output column -> value
     column taken from the group's row with the smallest key; the smallest
     key itself is then ``_first_order``. Groups smaller than
-    ``min_group_rows`` are left out of the result.
+    ``min_group_rows`` are left out of the result. ``then_by`` lists columns
+    that put rows with equal keys in order; ``counted`` names a boolean column
+    of the rows that ``count_as`` counts.
     """
     max_of = max_of or {}
+    one = F.lit(1) if counted is None else F.when(F.col(counted), F.lit(1))
     sliced, groups = with_slices(df, group_cols, order_col, rows_per_slice,
                                  first_values, min_group_rows, slice_width)
     # A struct is never NULL, so plain equality on it also matches groups whose
@@ -119,7 +124,7 @@ def prior_aggregates(df: DataFrame, group_cols: list[str], order_col: str,
 
     totals = [F.max(src).alias(f"_smax_{out}") for out, src in max_of.items()]
     if count_as:
-        totals.append(F.count(F.lit(1)).alias("_scount"))
+        totals.append(F.count(one).alias("_scount"))
     earlier_slices = Window.partitionBy(
         *[F.col(key)[g] for g in groups]).orderBy(
         F.col(key)["_slice"]).rowsBetween(Window.unboundedPreceding, -1)
@@ -131,13 +136,14 @@ def prior_aggregates(df: DataFrame, group_cols: list[str], order_col: str,
            .alias("_before_count")] if count_as else []))
 
     inside = Window.partitionBy(key).orderBy(
-        F.col(order_col).cast("bigint")).rangeBetween(
+        F.col(order_col).cast("bigint"), *(then_by or []))
+    inside = (inside.rowsBetween if then_by else inside.rangeBetween)(
         Window.unboundedPreceding, -1)
     out = clustered
     for name, src in max_of.items():
         out = out.withColumn(f"_in_{name}", F.max(src).over(inside))
     if count_as:
-        out = out.withColumn("_in_count", F.count(F.lit(1)).over(inside))
+        out = out.withColumn("_in_count", F.count(one).over(inside))
     out = out.join(before, key, "left")
     for name in max_of:
         out = out.withColumn(name, F.greatest(F.col(f"_in_{name}"),

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adpulse.operators import approx, audience, cleaning, funnels, gold, \
-    kpis, models, quality, topic
+    journeys, kpis, models, quality, topic
 from adpulse.session import ensure_utc, run_folder
 from adpulse.sources import tables
 
@@ -89,6 +89,11 @@ def top_advertisers_by_impressions(spark: SparkSession, base_dir: str,
                                                k)
 
 
+def gold_daily_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    ensure_utc(spark)
+    return gold.daily_history(tables.silver(spark, base_dir))
+
+
 # ---------------------------------------------------------------- funnels
 
 def campaign_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -139,6 +144,25 @@ def advertiser_audience_overlap(spark: SparkSession, base_dir: str,
         tables.silver(spark, base_dir), min_shared)
 
 
+# --------------------------------------------------------------- journeys
+
+def attribute_conversions(spark: SparkSession, base_dir: str,
+                          lookback_seconds: float = 3 * 86400) -> DataFrame:
+    return journeys.attribute_conversions(
+        tables.topic_records(spark, base_dir), lookback_seconds)
+
+
+def click_rate_by_exposure(spark: SparkSession, base_dir: str) -> DataFrame:
+    return journeys.click_rate_by_exposure(
+        tables.topic_records(spark, base_dir))
+
+
+def user_sessions(spark: SparkSession, base_dir: str,
+                  gap_seconds: float = 30 * 60) -> DataFrame:
+    return journeys.user_sessions(tables.topic_records(spark, base_dir),
+                                  gap_seconds)
+
+
 # ------------------------------------------------------------ approximate
 
 def approx_distinct_users(spark: SparkSession, base_dir: str) -> DataFrame:

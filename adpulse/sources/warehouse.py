@@ -62,7 +62,7 @@ def _empty(spark: SparkSession, schema: T.StructType) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
-def read_or_none(spark: SparkSession, path: str, schema: T.StructType
+def read_or_none(spark: SparkSession, path: str, schema: T.StructType | str
                  ) -> DataFrame | None:
     """Read a Parquet folder with a declared schema; None if it does not
     exist yet (nothing has been committed to it)."""

@@ -36,8 +36,8 @@ def normalise(value):
         if value.tzinfo is not None:
             value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return value.isoformat()
-    if isinstance(value, dt.date):
-        return value.isoformat()
+    if isinstance(value, dt.date):  # DuckDB hands dates over as timestamps
+        return dt.datetime.combine(value, dt.time()).isoformat()
     if isinstance(value, (list, tuple)) or type(value).__name__ == "ndarray":
         return tuple(normalise(v) for v in value)
     if isinstance(value, (bytes, bytearray)):

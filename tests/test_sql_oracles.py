@@ -10,7 +10,7 @@ import os
 import pytest
 
 import adpulse
-from adpulse.plans import jobs, reports
+from adpulse.plans import jobs, maintenance, reports
 from oracle import assert_same
 
 PACKAGE = os.path.dirname(adpulse.__file__)
@@ -19,7 +19,8 @@ SQL_FILES = sorted(glob.glob(os.path.join(PACKAGE, "operators", "*.sql"))
 
 
 def _query(name: str):
-    return getattr(reports, name, None) or getattr(jobs, name)
+    return next(getattr(module, name) for module in (
+        reports, jobs, maintenance) if hasattr(module, name))
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
