@@ -22,7 +22,9 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from hashlib import blake2b
+from itertools import accumulate, repeat
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,7 +32,9 @@ from adpulse.llm.common import map_arrow, stage
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|textarea|title)"
-    r"\b.*?(?:</\1\s*>|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][\w:-]*)([^<>]*)>"
+    r"\b.*?(?:</\1\s*>|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][\w:-]*)"
+    # Quotes only count after an equals sign, and only if they are closed.
+    r"""((?:[^<>=]++|=\s*+(?:"[^"]*+"|'[^']*+')|=)*+)>"""
     r"|</?[a-zA-Z!][^<>]*\Z", re.S | re.I)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""",
                    re.I)
@@ -50,23 +54,37 @@ CLOSES = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"),
           "option": ("option",)}
 NEVER_CONTENT = frozenset("""nav footer aside form menu select option button
     label dialog iframe fieldset""".split())
+#: Words that class names of navigation, adverts, notices and comments have, and
+#: words that may stand beside them. Any other word makes a name tell nothing, as
+#: in "share-price" or "article-header".
+NOT_CONTENT = (
+    r"ads?|advert\w*|sponsor\w*|promos?|promotions?|banners?|cookies?|consent"
+    r"|notices?|popups?|modals?|newsletters?|subscribe|sidebars?|menus?|nav"
+    r"|navbar|navigation|breadcrumbs?|headers?|masthead|footers?|comments?"
+    r"|disqus|respond|responses?|repl(?:y|ies)|social|share|sharing|related"
+    r"|recommended|login|signup|search|complementary|contentinfo|pagination"
+    r"|toolbar")
+BESIDE = (r"site|page|main|top|bottom|left|right|side|box|boxes|bar|container"
+          r"|wrapper|wrap|inner|outer|area|block|section|list|items?|links?"
+          r"|buttons?|form|widgets?|slot|unit|user|reader|global|[0-9]+")
 NOT_CONTENT_NAME = re.compile(
-    r"(?<![a-z])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent"
-    r"|notices?|popup|modal|newsletter|subscribe|sidebar|side-bar|menu|nav"
-    r"|navbar|navigation|breadcrumbs?|header|masthead|footer|comments?|disqus"
-    r"|respon[ds]e?s?|repl(?:y|ies)|social|share|sharing|related|recommended"
-    r"|login|signup|search|complementary|contentinfo|pagination|toolbar)"
-    r"(?![a-z])", re.I)
+    rf"(?<!\S)(?:(?:{BESIDE})[-_]+)*(?:{NOT_CONTENT})"
+    rf"(?:[-_]+(?:{BESIDE}|{NOT_CONTENT}))*(?!\S)", re.I)
+#: Names that are part of an article inside one.
+HEADER = re.compile(r"(?<!\S)(?:headers?|masthead)(?!\S)", re.I)
+#: Blocks further down hang from the block at this depth, as in browsers.
+DEEPEST = 100
 
 
 @dataclass
 class Node:
     """A block: its name, whether it may hold content, text runs and blocks
-    in page order."""
+    in page order; ``inside``: whether it is part of an article."""
 
     name: str
     content: bool
     parts: list = field(default_factory=list)
+    inside: bool = False
 
     def blocks(self) -> list["Node"]:
         return [p for p in self.parts if isinstance(p, Node)]
@@ -96,7 +114,11 @@ def parse(page: str | None) -> Node:
 
     def flush() -> None:
         if text and (found := clean("".join(text))):
-            path[-1].parts.append(found)
+            if len(path) > DEEPEST:
+                path[DEEPEST - 1].parts.append(Node(
+                    path[-1].name, path[-1].content, [found]))
+            else:
+                path[-1].parts.append(found)
         text.clear()
 
     for token in TOKEN.finditer(page):
@@ -123,14 +145,17 @@ def parse(page: str | None) -> Node:
             path.pop()
         called = " ".join(sorted(x.strip("\"'") for x in
                                  NAMES.findall(token[4]))) if token[4] else ""
-        inside = any(p.name.startswith(("article", "main")) for p in path)
-        content = (path[-1].content and name not in NEVER_CONTENT
-                   and (name != "header" or inside)
-                   and not (called and name not in ("body", "html", "article",
-                                                    "main")
-                            and NOT_CONTENT_NAME.search(called)))
-        node = Node(f"{name}.{called}" if called else name, content)
-        path[-1].parts.append(node)
+        above = path[-1]
+        named = name not in ("body", "html", "article", "main") and called
+        if named and above.inside:
+            named = HEADER.sub("", called)
+        content = (above.content and name not in NEVER_CONTENT
+                   and (name != "header" or above.inside)
+                   and not (named and NOT_CONTENT_NAME.search(named)))
+        node = Node(f"{name}.{called}" if called else name, content,
+                    inside=above.inside or name in ("article", "main"))
+        if len(path) < DEEPEST:
+            above.parts.append(node)
         if name not in VOID:
             path.append(node)
     if at < len(page):
@@ -144,58 +169,131 @@ def shape(node: Node) -> list:
     return [node.name, [shape(b) for b in node.blocks()]]
 
 
-def numbered(tree: list) -> list:
-    """``[name, children, number]`` with numbers in page order."""
-    count = iter(range(1 << 60))
-
-    def number(node: list) -> list:
-        own = next(count)
-        return [node[0], [number(c) for c in node[1]], own]
-
-    return number(tree)
-
-
-def align(node: Node, other: list) -> tuple[int, list[tuple[Node, int]]]:
-    """Simple tree matching: the largest number of nodes that can be paired in
-    order, level by level, and the pairs as (node, reference number)."""
-    if node.name != other[0]:
-        return 0, []
-    own, theirs = node.blocks(), other[1]
-    pairs, size = [(node, other[2])], 1
-    # Equal leaves at both ends can always be paired with each other.
-    start = 0
-    while (start < len(own) and start < len(theirs)
-           and own[start].name == theirs[start][0]
-           and not theirs[start][1] and not own[start].blocks()):
-        pairs.append((own[start], theirs[start][2]))
-        start += 1
-    size += start
-    own, theirs = own[start:], theirs[start:]
-    if not own or not theirs:
-        return size, pairs
-    found = [[align(a, b) if a.name == b[0] else (0, []) for b in theirs]
-             for a in own]
-    best = [[0] * (len(theirs) + 1) for _ in range(len(own) + 1)]
-    for i, row in enumerate(found):
-        for j, (value, _) in enumerate(row):
-            best[i + 1][j + 1] = max(best[i][j + 1], best[i + 1][j],
-                                     best[i][j] + value)
-    i, j = len(own), len(theirs)
-    while i and j:
-        value, inner = found[i - 1][j - 1]
-        if value and best[i][j] == best[i - 1][j - 1] + value:
-            pairs += inner
-            size += value
-            i, j = i - 1, j - 1
-        elif best[i][j] == best[i - 1][j]:
-            i -= 1
-        else:
-            j -= 1
-    return size, pairs
+def in_page_order(node: Node) -> list[Node]:
+    found, waiting = [], [node]
+    while waiting:
+        found.append(waiting.pop())
+        waiting += reversed(found[-1].blocks())
+    return found
+
+
+class Matcher:
+    """Simple tree matching: the largest number of nodes of two trees that can
+    be paired in order, level by level.
+
+    Trees are nested ``[name, children]`` lists. Equal trees have one number, so
+    two forms are compared once however often they meet. Lists of very many
+    siblings are matched piece by piece.
+    """
+
+    MOST_CELLS = 1 << 23
+
+    def __init__(self):
+        self.numbers: dict[tuple, int] = {}
+        self.forms: list[tuple] = []  # name, numbers of the children, nodes
+        self.known: dict[tuple[int, int], tuple[int, list]] = {}
+        self.references: dict[str, int] = {}
+
+    def form(self, tree: list) -> int:
+        key = (tree[0], tuple(map(self.form, tree[1])))
+        if key not in self.numbers:
+            self.numbers[key] = len(self.forms)
+            self.forms.append((*key, 1 + sum(self.forms[c][2]
+                                             for c in key[1])))
+        return self.numbers[key]
+
+    def size(self, one: int, other: int) -> int:
+        """How many nodes of two forms can be paired."""
+        if one == other:
+            return self.forms[one][2]
+        if self.forms[one][0] != self.forms[other][0]:
+            return 0
+        if (one, other) not in self.known:
+            paired = self._children(one, other)
+            self.known[one, other] = 1 + sum(
+                self.size(a, b) for a, b, *_ in paired), paired
+        return self.known[one, other][0]
+
+    def _children(self, one: int, other: int) -> list[tuple]:
+        """Paired children of two forms, as form, form, place and place."""
+        a, b = self.forms[one][1], self.forms[other][1]
+        first, last = 0, 0
+        short = min(len(a), len(b))
+        while first < short and a[first] == b[first]:
+            first += 1
+        while last < short - first and a[-1 - last] == b[-1 - last]:
+            last += 1
+        at = [(i, i) for i in range(first)]
+        at += [(len(a) - i, len(b) - i) for i in range(1, last + 1)]
+        n, m = len(a) - first - last, len(b) - first - last
+        if min(n, m) == 1:  # the usual case: the best partner for one block
+            value, i, j = max((self.size(a[i], b[j]), -i, -j)
+                              for i in range(first, first + n)
+                              for j in range(first, first + m))
+            n, at = 0, at + ([(-i, -j)] if value else [])
+        pieces = max(1, -(-max(n, m) // int(self.MOST_CELLS ** 0.5)))
+        for k in range(pieces if n and m else 0):
+            i, j = first + n * k // pieces, first + m * k // pieces
+            at += [(i + x, j + y) for x, y in self._best(
+                a[i:first + n * (k + 1) // pieces],
+                b[j:first + m * (k + 1) // pieces])]
+        return [(a[i], b[j], i, j) for i, j in at]
+
+    def _best(self, a: tuple, b: tuple) -> list[tuple[int, int]]:
+        rows, row = np.unique(a, return_inverse=True)
+        columns, column = np.unique(b, return_inverse=True)
+        worth = np.array([[self.size(x, y) for y in columns.tolist()]
+                          for x in rows.tolist()], np.int32).reshape(
+            len(rows), len(columns))[:, column]
+        best = np.zeros((len(a) + 1, len(b) + 1), np.int32)
+        for i, kind in enumerate(row.tolist()):
+            np.maximum.accumulate(np.maximum(
+                best[i, 1:], best[i, :-1] + worth[kind]), out=best[i + 1, 1:])
+        found, i, j = [], len(a), len(b)
+        while i and j:
+            value = worth[row[i - 1], j - 1]
+            if value and best[i, j] == best[i - 1, j - 1] + value:
+                i, j = i - 1, j - 1
+                found.append((i, j))
+            elif best[i, j] == best[i - 1, j]:
+                i -= 1
+            else:
+                j -= 1
+        return found
+
+    def pairs(self, one: int, other: int) -> list[tuple[int, int]]:
+        """Paired nodes as their numbers in page order."""
+        found, waiting = [], [(one, other, 0, 0)] if self.size(one, other) \
+            else []
+        while waiting:
+            a, b, at, there = waiting.pop()
+            found.append((at, there))
+            size = self.forms[a][2]
+            if a == b:
+                found += zip(range(at + 1, at + size),
+                             range(there + 1, there + size))
+                continue
+            starts = [list(accumulate((self.forms[c][2]
+                                       for c in self.forms[form][1]),
+                                      initial=place + 1))
+                      for form, place in ((a, at), (b, there))]
+            waiting += [(x, y, starts[0][i], starts[1][j])
+                        for x, y, i, j in self.known[a, b][1]]
+        return found
+
+    def texts(self, page: Node, reference: str) -> Iterator[tuple[Node, int]]:
+        """The page's nodes with their partner's number in a reference tree."""
+        nodes = in_page_order(page)
+        if reference not in self.references:
+            self.references[reference] = self.form(json.loads(reference))
+        for number, partner in self.pairs(self.form(shape(page)),
+                                          self.references[reference]):
+            yield nodes[number], partner
 
 
 def main_text(page: str | None, reference: str | None = None,
-              constant: list[tuple[int, int]] | None = None) -> str:
+              constant: list[tuple[int, int]] | None = None,
+              matcher: Matcher | None = None) -> str:
     """The content blocks of a page, joined by one space.
 
     With a reference tree, the text of blocks aligned with its ``constant``
@@ -208,7 +306,7 @@ def main_text(page: str | None, reference: str | None = None,
     if reference and constant:
         fixed = dict(constant)
         template = {id(node) for node, number in
-                    align(root, numbered(json.loads(reference)))[1]
+                    (matcher or Matcher()).texts(root, reference)
                     if number in fixed and fixed[number] == text_key(
                         " ".join(node.own_text()))}
 
@@ -303,15 +401,11 @@ def induce(own: DataFrame, min_pages: int = 5, same_share: float = 0.9
                   .groupBy("group").agg(F.min("reference").alias("reference")))
 
     def read(group, html, reference):
-        known: dict[str, list] = {}
-        found = []
-        for page, tree in zip(html, reference):
-            if tree not in known:
-                known[tree] = numbered(json.loads(tree))
-            found.append([
-                {"node": number, "text": text_key(text)}
-                for node, number in align(parse(page), known[tree])[1]
-                if (text := " ".join(node.own_text()))])
+        matcher = Matcher()
+        found = [[{"node": number, "text": text_key(text)}
+                  for node, number in matcher.texts(parse(page), tree)
+                  if (text := " ".join(node.own_text()))]
+                 for page, tree in zip(html, reference)]
         return {"group": group, "page": list(map(text_key, html)),
                 "found": found}
 
@@ -348,8 +442,8 @@ def extract(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
     id_type = own.schema["page_id"].dataType.simpleString()
 
     def read(page_id, url, html, reference, constant):
-        return {"page_id": page_id, "url": url,
-                "text": list(map(main_text, html, reference, constant))}
+        return {"page_id": page_id, "url": url, "text": list(map(
+            main_text, html, reference, constant, repeat(Matcher())))}
 
     return map_arrow(own.withColumn("full", F.col("layout.full")).join(
         closest, "full", "left").join(templates, "group", "left").select(
