@@ -5,12 +5,16 @@ probability is the product of transitions between word classes and of words
 within their class. Classes come from the exchange algorithm: each word in
 turn moves to the class that raises the likelihood of the training text most.
 
-The training texts are counted by Spark in every pass (how often each word
-follows and precedes each class); the moves need only those counts, whose size
-is set by the model's parameters and not by the corpus. Words outside the
-``class_words`` most frequent share one class, whose emission counts cover the
-whole vocabulary. Frequent words are looked up in the tasks; all others are
-joined with the vocabulary, so no task ever holds it whole.
+Every word is clustered. The ``class_words`` most frequent move one by one; of
+the others, those with the same ending (the last three bytes) move together, as
+most of them are too rare to be placed alone. Words that were never seen get the
+class of their ending too.
+
+The training texts are counted by Spark in every pass (how often each word or
+ending follows and precedes each class); the moves need only those counts, whose
+size is set by the model's parameters and not by the corpus. Frequent words are
+looked up in the tasks; all others are joined with the vocabulary, so no task
+ever holds it whole.
 """
 
 from __future__ import annotations
@@ -19,7 +23,8 @@ import math
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain, repeat
+from itertools import chain
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +34,30 @@ from pyspark.sql import functions as F
 from adpulse.llm.common import arrow_schema, slices, stage
 
 END = b"\n"  # no word holds white space
-RARE, LAST = 0, 1  # the classes of rare words and of the end of a text
+LAST = 0  # the class of the end of a text
+
+
+class Numbers(dict):
+    """Numbers of frequent words; other words have one for their ending."""
+
+    def __init__(self, words: list[bytes], first: int, endings: int):
+        super().__init__(zip(words, range(len(words))))
+        self.first, self.endings = first, endings
+
+    def __missing__(self, word: bytes) -> int:
+        return self.first + crc32(word[-3:]) % self.endings
+
+    def __reduce__(self):
+        return Numbers, (list(self), self.first, self.endings)
+
+    def of(self, words: list[bytes]) -> np.ndarray:
+        return np.fromiter(map(self.__getitem__, words), np.int64, len(words))
+
+
+def ending(word: F.Column, endings: int) -> F.Column:
+    """The number of a word's ending, from 0, as :class:`Numbers` has it."""
+    return F.crc32(F.substring(word, F.greatest(F.octet_length(word) - 2,
+                                                F.lit(1)), F.lit(3))) % endings
 
 
 def tokens(text: str | None) -> list[bytes]:
@@ -67,31 +95,25 @@ def vocabulary(docs: DataFrame, text_col: str = "text",
 
 @dataclass
 class ClassModel:
-    """Frequent words with their class, count and log10 emission; class
-    transitions; and the totals that give every other word its share."""
+    """Frequent words with their count; then, for them and for each ending, the
+    class and its log10 emission total; and class transitions."""
 
-    index: dict[bytes, int]
-    classes: np.ndarray
+    index: Numbers
     counts: np.ndarray
-    emission: np.ndarray
+    classes: np.ndarray
+    class_total: np.ndarray
     transition: np.ndarray
     tokens: int
     words: int
-    rare_tokens: int
-    rare_words: int
 
     @property
     def base_total(self) -> float:
         return math.log10(self.tokens + self.words + 1)
 
-    @property
-    def rare_total(self) -> float:
-        return math.log10(self.rare_tokens + self.rare_words + 1)
-
 
 def train(docs: DataFrame, words: DataFrame, n_classes: int = 48,
-          class_words: int = 10_000, known_words: int = 200_000,
-          passes: int = 5, smoothing: float = 5.0,
+          class_words: int = 8192, endings: int = 2048,
+          known_words: int = 200_000, passes: int = 5, smoothing: float = 5.0,
           text_col: str = "text") -> ClassModel:
     """Fit the model to ``docs``, whose vocabulary is ``words``.
 
@@ -101,73 +123,69 @@ def train(docs: DataFrame, words: DataFrame, n_classes: int = 48,
     total = words.agg(F.sum("count"), F.count("*")).first()
     n_tokens, n_words = int(total[0] or 0), total[1]
     top = words.orderBy(F.desc("count"), "word").limit(known_words).collect()
-    names = [bytes(r["word"]) for r in top]
-    if END in names:  # the end of a text has a class of its own
-        names.insert(0, names.pop(names.index(END)))
-    by_word = {bytes(r["word"]): r["count"] for r in top}
-    counts = np.array([by_word[w] for w in names], np.int64)
-    clustered = min(class_words, len(names))
-    classes = np.full(len(names) + 1, RARE)  # the last is any other word
-    classes[:clustered] = 2 + np.arange(clustered) % (n_classes - 2)
-    classes[:1] = LAST if names[:1] == [END] else RARE
-    index = {w: i for i, w in enumerate(names)}
-
-    encoded = stage(_encoded(docs, {w: i for w, i in index.items()
-                                    if i < clustered}, clustered, text_col))
-    frequent = np.append(classes[:clustered], RARE)
+    by_word = {END: 0} | {bytes(r["word"]): r["count"] for r in top}
+    names = list(by_word)  # the end of a text comes first
+    counts = np.array(list(by_word.values()), np.int64)
+    alone = min(class_words, len(names))
+    index = Numbers(names[:alone], alone, endings)
+
+    encoded = stage(_encoded(docs, index, text_col))
+    # The first classes are dealt by frequency.
+    classes = 1 + np.arange(alone + endings) % (n_classes - 1)
+    classes[0] = LAST
     best = -math.inf
-    chosen, pairs = frequent, np.zeros((n_classes, n_classes))
+    chosen, pairs = classes, np.zeros((n_classes, n_classes))
     for turn in range(passes + 1):
-        before, after = _contexts(encoded, frequent, n_classes)
+        before, after = _contexts(encoded, classes, n_classes)
         now = np.zeros((n_classes, n_classes))
-        np.add.at(now.T, frequent, before)
+        np.add.at(now.T, classes, before)
         value = _likelihood(now)
         if value <= best:  # the moves no longer help
             break
-        best, chosen, pairs = value, frequent, now
+        best, chosen, pairs = value, classes, now
         if turn < passes:
-            frequent = exchange(frequent, before, after, now)
-    classes[:clustered] = chosen[:clustered]
+            classes = exchange(classes, before, after, now)
 
     size = pairs.sum(0)
     share = (size + 1) / (size.sum() + n_classes)
     transition = np.log10((pairs + smoothing * share)
                           / (pairs.sum(1, keepdims=True) + smoothing))
-    in_class = np.bincount(classes[:-1], counts, n_classes)
-    rare = classes[:-1] == RARE
-    rare_tokens = n_tokens - int(counts[~rare].sum())
-    rare_words = n_words - int((~rare).sum())
-    emission = np.where(rare, np.log10(counts + 1.0)
-                        - math.log10(rare_tokens + rare_words + 1),
-                        np.log10(np.maximum(counts, 1))
-                        - np.log10(np.maximum(in_class[classes[:-1]], 1)))
-    return ClassModel(index, classes, counts, emission, transition, n_tokens,
-                      n_words, rare_tokens, rare_words)
-
-
-def _numbers(text: list[bytes], get, other: int) -> Iterator[int]:
-    return map(get, text, repeat(other))
-
-
-def _encoded(docs: DataFrame, index: dict[bytes, int], other: int,
-             text_col: str) -> DataFrame:
+    # Words and their tokens by class, with one more word for all unseen ones.
+    members = np.bincount(chosen[:alone], counts[:alone] + 1.0, n_classes) + 1
+    by_ending = (words.join(F.broadcast(words.sparkSession.createDataFrame(
+        [(name,) for name in names[:alone]], "word binary")), "word",
+        "left_anti").groupBy(ending(F.col("word"), endings).alias("ending"))
+        .agg(F.sum(F.col("count") + 1).alias("n")).collect())
+    for row in by_ending:
+        members[chosen[alone + row["ending"]]] += row["n"]
+    # Words known beyond those that move alone have the class of their ending.
+    listed = np.concatenate([chosen[:alone],
+                             chosen[index.of(names[alone:])], chosen[alone:]])
+    return ClassModel(Numbers(names, len(names), endings), counts, listed,
+                      np.log10(members), transition, n_tokens, n_words)
+
+
+def _encoded(docs: DataFrame, index: Numbers, text_col: str) -> DataFrame:
     """The texts as word numbers, one after the other, in packed rows."""
     schema = "ids binary"
     target = arrow_schema(docs.sparkSession, schema)
-    kind = np.uint16 if other < 1 << 16 else np.uint32
+    kind = _kind(index.first + index.endings)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
-                ids = np.fromiter(chain.from_iterable(
-                    _numbers(tokens(t), index.get, other)
-                    for t in part.column(0).to_pylist()), kind)
+                ids = np.fromiter(map(index.__getitem__, chain.from_iterable(
+                    map(tokens, part.column(0).to_pylist()))), kind)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([ids.tobytes()], pa.binary())], schema=target)
 
     return docs.select(text_col).mapInArrow(encode, schema)
 
 
+def _kind(words: int) -> type:
+    return np.uint16 if words <= 1 << 16 else np.uint32
+
+
 def _contexts(encoded: DataFrame, classes: np.ndarray, n_classes: int,
               chunk: int = 256) -> tuple[np.ndarray, np.ndarray]:
     """How often each word stands after, and before, each class.
@@ -175,7 +193,7 @@ def _contexts(encoded: DataFrame, classes: np.ndarray, n_classes: int,
     Every row starts after the end of a text and ends with one.
     """
     words = len(classes)
-    kind = np.uint16 if words - 1 < 1 << 16 else np.uint32
+    kind = _kind(words)
     schema = "chunk int, counts binary"
     target = arrow_schema(encoded.sparkSession, schema)
     cells = chunk * 2 * n_classes
@@ -235,10 +253,10 @@ def exchange(classes: np.ndarray, before: np.ndarray, after: np.ndarray,
     """Move each word to its best class, most frequent word first.
 
     ``pairs[a, b]`` counts class ``b`` after class ``a`` and follows every
-    move. Rare words and the end of a text keep their classes.
+    move. The end of a text keeps its class.
     """
     classes, pairs = classes.copy(), pairs.copy()
-    for word in np.flatnonzero(classes > LAST):
+    for word in np.flatnonzero(classes != LAST):
         left, right, old = before[word], after[word], classes[word]
         pairs[:, old] -= left
         pairs[old] -= right
@@ -247,7 +265,7 @@ def exchange(classes: np.ndarray, before: np.ndarray, after: np.ndarray,
         gain = (_xlogx(pairs + left[:, None]) - _xlogx(pairs)).sum(0) \
             + (_xlogx(pairs + right) - _xlogx(pairs)).sum(1) \
             - 2 * (_xlogx(size + left.sum()) - _xlogx(size))
-        gain[:LAST + 1] = -np.inf
+        gain[LAST] = -np.inf
         new = int(np.argmax(gain))
         classes[word] = new
         pairs[:, new] += left
@@ -262,8 +280,10 @@ def score(docs: DataFrame, words: DataFrame, model: ClassModel,
     model), both log10 probabilities of the whole text.
 
     NULL and empty texts consist of their end. Repeated rows stay repeated.
+    Columns that have the name of a result are replaced.
     """
-    keep = [c for c in docs.columns if c != text_col]
+    keep = [c for c in docs.columns if c not in (
+        text_col, "n_tokens", "n_known", "base_score", "score")]
     rows = docs.select(F.struct(*keep).alias("kept"),
                        F.monotonically_increasing_id().alias("row"),
                        F.col(text_col).alias("text"))
@@ -273,19 +293,22 @@ def score(docs: DataFrame, words: DataFrame, model: ClassModel,
               "others array<struct<word: binary, n: int>>")
     target = arrow_schema(docs.sparkSession, schema)
     known = len(model.counts)
-    base = np.append(np.log10(model.counts + 1.0), 0.0) - model.base_total
-    emission = np.append(model.emission, -model.rare_total)
+    # The counts of other words are joined below.
+    amount = np.append(np.log10(model.counts + 1.0),
+                       np.zeros(model.index.endings))
 
     def one(text: str | None) -> tuple:
         words = tokens(text)
-        ids = np.fromiter(_numbers(words, model.index.get, known), np.int64,
-                          len(words))
+        ids = model.index.of(words)
         own = model.classes[ids]
-        value = emission[ids].sum() + model.transition[
+        seen = amount[ids].sum()
+        value = seen - model.class_total[own].sum() + model.transition[
             np.concatenate([[LAST], own[:-1]]), own].sum()
-        other = Counter(words[i] for i in np.flatnonzero(ids == known))
-        return (len(ids), len(ids) - other.total(), float(base[ids].sum()),
-                float(value), [{"word": w, "n": n} for w, n in other.items()])
+        other = Counter(words[i] for i in np.flatnonzero(ids >= known))
+        unseen = other.total() + words.count(END) * (not model.counts[0])
+        return (len(ids), len(ids) - unseen,
+                float(seen - len(ids) * model.base_total), float(value),
+                [{"word": w, "n": n} for w, n in other.items()])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

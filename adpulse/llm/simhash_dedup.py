@@ -112,15 +112,16 @@ def keep_one_of_each(docs: DataFrame, shingle_words: int = 3,
     """``docs`` with only the smallest id of each near-duplicate group, once.
 
     An id that different texts share is kept with each text that has no near
-    copy of a smaller id. All columns stay. Rows with a NULL id cannot be told apart and all stay.
+    copy of a smaller id. All columns stay. Rows with a NULL id cannot be told
+    apart and all stay.
     """
     groups = _grouped(docs, shingle_words, max_distance, id_col, text_col)
     kept = stage(groups.where("doc_id = component_id").groupBy("root")
                  .agg(F.min("doc_id").alias(id_col),
-                      F.min("text_key").alias("text_key")).drop("root"))
-    keyed = docs.withColumn("text_key", F.xxhash64(text_col))
-    return (keyed.join(kept, [id_col, "text_key"], "left_semi")
-            .dropDuplicates([id_col, "text_key"]).select(docs.columns)
+                      F.min("text_key").alias("_text_key")).drop("root"))
+    keyed = docs.withColumn("_text_key", F.xxhash64(text_col))
+    return (keyed.join(kept, [id_col, "_text_key"], "left_semi")
+            .dropDuplicates([id_col, "_text_key"]).select(docs.columns)
             .unionByName(docs.where(F.col(id_col).isNull())))
 
 

@@ -252,7 +252,8 @@ def test_language_model_is_a_distribution_and_counts_exactly(docs, empty):
     training = docs.where("doc_id < 50")
     words = class_language_model.vocabulary(training)
     model = class_language_model.train(training, words, n_classes=8,
-                                       class_words=30, known_words=40)
+                                       class_words=30, known_words=40,
+                                       endings=16)
     assert abs((10 ** model.transition).sum(1) - 1).max() < 1e-9
     counts = Counter(w for r in training.collect()
                      for w in class_language_model.tokens(r.text))
@@ -370,7 +371,8 @@ def test_main_text_learns_every_layout_of_a_host(spark):
 def test_different_texts_with_one_id_are_all_kept(spark):
     rows = [(1, _text(1, 80)), (1, _text(2, 80)), (1, _text(2, 80)),
             (2, _text(3, 80)), (3, _text(3, 80)), (3, _text(4, 80))]
-    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    frame = spark.createDataFrame(rows, "doc_id long, text string").withColumn(
+        "text_key", F.lit("clash"))
     got = simhash_dedup.keep_one_of_each(frame).collect()
     assert sorted(map(tuple, got)) == sorted(
-        rows[i] for i in (0, 1, 3, 5))
+        (*rows[i], "clash") for i in (0, 1, 3, 5))
