@@ -111,21 +111,29 @@ def already_routed_pending(wh: Warehouse) -> DataFrame:
 
 
 def clean(wh: Warehouse, run_time: TimeLike = None,
-          checkpoint_name: str = "cleaning") -> None:
-    """Route every pending bronze row once (drains, then stops)."""
+          checkpoint_name: str = "cleaning", settle: bool = False) -> None:
+    """Route every pending bronze row once (drains, then stops).
+
+    With ``settle`` the run leaves a settlement, so that readers of bronze need
+    to look up only what landed after it.
+    """
+    landed = wh.newest_files() if settle else None
     already = already_routed_pending(wh)
     when = _time(run_time) if run_time is not None else None
     query = pipeline.start_cleaning(wh, pipeline.bronze_stream(wh), DRAIN,
                                     when, already, checkpoint_name)
     pipeline.run_to_end(query)
+    if landed is not None:
+        wh.settle(landed)
 
 
 def _cleaned(spark: SparkSession, base_dir: str, job: str,
-             run_time: TimeLike, warehouse_root: str | None) -> Warehouse:
+             run_time: TimeLike, warehouse_root: str | None,
+             settle: bool = False) -> Warehouse:
     wh = open_warehouse(spark, job, base_dir, warehouse_root)
     if run_time is None:
         run_time = newest(tables.bronze(spark, base_dir), "ingestion_time")
-    clean(wh, run_time)
+    clean(wh, run_time, settle=settle)
     return wh
 
 
@@ -141,7 +149,7 @@ def bronze_after_cleaning(spark: SparkSession, base_dir: str,
                           run_time: TimeLike = None,
                           warehouse_root: str | None = None) -> DataFrame:
     return _cleaned(spark, base_dir, "cleaning", run_time,
-                    warehouse_root).bronze()
+                    warehouse_root, settle=True).bronze()
 
 
 def silver_after_cleaning(spark: SparkSession, base_dir: str,

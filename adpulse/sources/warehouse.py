@@ -9,6 +9,7 @@
     <root>/reports/<name>/      reports written beside bronze by streams
     <root>/gold/snapshot=<key>/ published KPI snapshots
     <root>/_commits/gold/       one record per published snapshot
+    <root>/_commits/settled/    one record per settlement
     <root>/_checkpoints/<job>/  stream checkpoints
     <root>/_staging/<job>/      intermediate tables of batch jobs
 
@@ -21,7 +22,9 @@ in neither.
 
 Bronze rows are never rewritten. A row's ``processed`` flag as readers see it
 is TRUE once its id appears in ``routed``; that is the "new table version that
-readers switch to at once", without an in-place update.
+readers switch to at once", without an in-place update. A cleaning run can leave
+a settlement, which says up to which files everything is routed; readers then
+look up ids for newer files only.
 
 A warehouse may be seeded with existing tables (a folder holding
 ``bronze_events``, ``silver_events`` and ``silver_rejects``); they are read,
@@ -54,6 +57,12 @@ _COMMIT = T.StructType([
     T.StructField("committed_at", T.TimestampType()),
 ])
 
+#: Bronze files changed up to ``bronze`` hold no pending row, and all their rows
+#: routed by then are in routed files changed up to ``routed``; in milliseconds.
+_SETTLED = "bronze long, routed long, committed_at timestamp"
+_CHANGED = "_metadata.file_modification_time"
+
+
 def _now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc)
 
@@ -182,8 +191,58 @@ class Warehouse:
     def bronze(self) -> DataFrame:
         """Bronze as readers see it: pending rows already in silver or
         rejects read processed = TRUE."""
-        return cleaning.bronze_with_routed_flags(self.raw_bronze(),
-                                                 self.routed_ids())
+        settled = self.settled()
+        if settled is None:
+            return cleaning.bronze_with_routed_flags(self.raw_bronze(),
+                                                     self.routed_ids())
+        old = _union([self._seed("bronze_events"), self._changed(
+            self.bronze_dir, BRONZE, "<=", settled[0])], self.spark, BRONZE)
+        routed = _union([
+            self._changed(folder, ROUTED, ">", settled[1])
+            for folder in (self.routed_dir, self.backlog_dir)],
+            self.spark, ROUTED)
+        newer = _union([self._changed(self.bronze_dir, BRONZE, ">",
+                                      settled[0])], self.spark, BRONZE)
+        return old.withColumn("processed", F.when(
+            F.col("processed").isNotNull(), F.lit(True))).unionByName(
+            cleaning.bronze_with_routed_flags(newer, routed.select("id")))
+
+    def _changed(self, folder: str, schema: T.StructType, how: str,
+                 millis: int) -> DataFrame | None:
+        """Rows of the files last changed up to, or after, a time."""
+        rows = read_or_none(self.spark, folder, schema)
+        return rows if rows is None else rows.where(
+            f"unix_millis({_CHANGED}) {how} {millis}")
+
+    def newest_files(self) -> tuple[int, int]:
+        """When the newest bronze file, and the newest routed file, that
+        readers can see were last changed; -1 without files."""
+        def newest(folder: str, schema: T.StructType) -> int:
+            rows = read_or_none(self.spark, folder, schema)
+            found = None if rows is None else rows.agg(
+                F.expr(f"max(unix_millis({_CHANGED}))")).first()[0]
+            return -1 if found is None else found
+        return newest(self.bronze_dir, BRONZE), max(
+            newest(self.routed_dir, ROUTED), newest(self.backlog_dir, ROUTED))
+
+    def settle(self, before_run: tuple[int, int]) -> None:
+        """Record that a cleaning run has routed every pending row there was.
+
+        ``before_run`` is what :meth:`newest_files` gave before the run
+        started: whatever was landed or routed since may still be open.
+        """
+        (_record(self.spark).select(
+            *[F.lit(n).cast("long").alias(c) for c, n in
+              zip(("bronze", "routed"), before_run)], "committed_at")
+         .write.mode("append").parquet(self.path("_commits", "settled")))
+
+    def settled(self) -> tuple[int, int] | None:
+        """The newest settlement."""
+        found = read_or_none(self.spark, self.path("_commits", "settled"),
+                             _SETTLED)
+        last = (found.orderBy(F.desc("committed_at")).first()
+                if found is not None else None)
+        return (last.bronze, last.routed) if last is not None else None
 
     def _routed_table(self, route: str, seed_name: str) -> DataFrame:
         seed = self._seed(seed_name)
