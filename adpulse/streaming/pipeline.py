@@ -20,6 +20,7 @@ from adpulse.operators.ingest import RECORD_KEY
 from adpulse.sources.schemas import BRONZE, SILVER
 from adpulse.sources.warehouse import ROUTED, Warehouse
 from adpulse.session import start_stream
+from adpulse.streaming import offsets
 from adpulse.streaming.sources import file_stream
 
 CLEANING_INTERVAL = "10 minutes"
@@ -37,17 +38,21 @@ def _start(writer, trigger: dict | None, default_interval: str | None):
 # ------------------------------------------------------------------ ingest
 
 def bronze_rows(records: DataFrame, ingestion_time: Column | None = None,
-                deduplicate: bool = True,
+                deduplicate: bool | str = True,
                 topic_codes: dict[str, int] | None = None) -> DataFrame:
     """Typed bronze rows from a stream (or batch) of topic records.
 
     ``deduplicate`` drops repeated deliveries of a record, keeping the key
-    set in the checkpointed state store; a topic read straight from Kafka
-    delivers each offset once per checkpointed query and can skip it.
+    set in the checkpointed state store; with ``"ranges"`` it keeps ranges of
+    offsets, which suits streams that run for long over landed files. A topic
+    read straight from Kafka delivers each offset once per checkpointed query
+    and can skip it.
     Without an explicit ``ingestion_time`` each row gets the start time of
     its micro-batch, which is stored with the batch and reused on replay.
     """
-    if deduplicate:
+    if deduplicate == "ranges":
+        records = offsets.first_deliveries(records)
+    elif deduplicate:
         records = records.dropDuplicates(RECORD_KEY)
     return ingest.to_bronze(records, ingestion_time
                             if ingestion_time is not None
@@ -57,7 +62,7 @@ def bronze_rows(records: DataFrame, ingestion_time: Column | None = None,
 def start_ingest(wh: Warehouse, records: DataFrame,
                  trigger: dict | None = None,
                  ingestion_time: Column | None = None,
-                 deduplicate: bool = True,
+                 deduplicate: bool | str = True,
                  topic_codes: dict[str, int] | None = None
                  ) -> StreamingQuery:
     """Append parsed records to bronze; resumable from its checkpoint."""
