@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adpulse.functions import parsing, rules
-from adpulse.operators import cleaning, gold, repair
+from adpulse.operators import cleaning, gold, repair, variants
 from adpulse.plans.jobs import TimeLike, newest
 from adpulse.session import ensure_utc, materialize, run_folder
 from adpulse.sources.table_set import ARCHIVE_TABLE, GOLD_TABLE, Change, \
@@ -67,6 +67,20 @@ def rebuild_after_replay(spark: SparkSession, base_dir: str,
     return result
 
 
+def gold_with_merged_variants(spark: SparkSession, base_dir: str,
+                              run_time: TimeLike = None,
+                              warehouse_root: str | None = None) -> DataFrame:
+    """Route all of bronze afresh with spellings of one value merged, and
+    rebuild gold; returns gold. Bronze keeps the raw values."""
+    tables = open_tables(spark, base_dir, warehouse_root)
+    bronze = tables.read(BRONZE)
+    change = tables.change()
+    result = _route_all(change, variants.with_merged_variants(bronze),
+                        _when(run_time, bronze))
+    change.commit()
+    return result
+
+
 def recover_rejected_events(spark: SparkSession, base_dir: str,
                             run_time: TimeLike = None,
                             warehouse_root: str | None = None) -> DataFrame:
