@@ -26,17 +26,21 @@ def _is(name: str) -> Column:
     return F.col("event_name") == F.lit(name)
 
 
+def accepted_records(records: DataFrame, wanted: Column,
+                     *columns: str | Column) -> DataFrame:
+    """Accepted, wanted records, narrowed before copies are removed, with
+    their time in microseconds as ``_at``."""
+    events = parsed(records, keep=["timestamp"])
+    return unique_records(
+        events.where(~rules.is_rejected() & wanted), "timestamp", *columns
+    ).withColumn("_at", F.unix_micros("timestamp"))
+
+
 def _accepted(records: DataFrame, wanted: Column, *columns: str | Column
               ) -> DataFrame:
-    """Accepted, wanted records, narrowed before copies are removed.
-
-    Written once, since slicing reads them twice and parsing is the larger
-    part of the work.
-    """
-    events = parsed(records, keep=["timestamp"])
-    return materialize(unique_records(
-        events.where(~rules.is_rejected() & wanted), "timestamp", *columns)
-        .withColumn("_at", F.unix_micros("timestamp")))
+    """:func:`accepted_records` written once, since slicing reads them twice
+    and parsing is the larger part of the work."""
+    return materialize(accepted_records(records, wanted, *columns))
 
 
 def attribute_conversions(records: DataFrame,

@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adpulse.operators import approx, audience, cleaning, funnels, gold, \
-    journeys, kpis, models, quality, topic
+from adpulse.operators import approx, attribution, audience, billing, \
+    cleaning, funnels, gold, journeys, kpis, models, quality, reach, topic
 from adpulse.session import ensure_utc, run_folder
 from adpulse.sources import tables
 
@@ -163,6 +163,22 @@ def user_sessions(spark: SparkSession, base_dir: str,
                                   gap_seconds)
 
 
+def billable_clicks(spark: SparkSession, base_dir: str,
+                    min_gap_seconds: float = 120) -> DataFrame:
+    return billing.billable_clicks(tables.topic_records(spark, base_dir),
+                                   min_gap_seconds)
+
+
+def campaign_removal_effect(spark: SparkSession, base_dir: str) -> DataFrame:
+    return attribution.campaign_removal_effect(
+        tables.topic_records(spark, base_dir))
+
+
+def page_reach_plan(spark: SparkSession, base_dir: str, pages: int = 20
+                    ) -> DataFrame:
+    return reach.page_reach_plan(tables.silver(spark, base_dir), pages)
+
+
 # ------------------------------------------------------------ approximate
 
 def approx_distinct_users(spark: SparkSession, base_dir: str) -> DataFrame:
