@@ -2,11 +2,12 @@
 
 A vector's components are the terms of a query; a shard keeps, per term, the
 values of all its vectors (the term's postings) and their range. From the
-ranges follows how much each query term can add to a score. The terms that can
-add most are essential: their postings are traversed for all vectors. The
-other terms are only probed for vectors that could still reach the query's
-k-th best score, in portions, dropping vectors as their bound falls behind.
-The best of each shard are then merged.
+ranges follows how much each query term can add to a score. Terms are
+non-essential if all of them together cannot lift a vector from the lowest
+possible score to the query's k-th best so far. The others are essential: their
+postings are traversed for all vectors. Non-essential terms are only probed for
+vectors that could still reach the k-th best score, in portions, dropping
+vectors as their bound falls behind. The best of each shard are then merged.
 
 Queries and vectors meet as packed blocks, so the number of rows joined is the
 number of block pairs. Spark broadcasts the query blocks only while they are
@@ -59,7 +60,7 @@ def _packed(rows: DataFrame, most_rows: int) -> DataFrame:
         ids = table["vec_id"].to_numpy()
         vectors = table["items"].combine_chunks()
         lengths = vectors.value_lengths().to_numpy()
-        width = int(lengths.max())
+        width = max(1, int(lengths.max()))
         matrix = np.zeros((len(ids), width), np.int64)
         matrix[np.arange(width) < lengths[:, None]] = \
             vectors.flatten().to_numpy()
@@ -96,9 +97,9 @@ class Best:
             floor = best[-1] if len(best) == self.k else -np.inf
             if rest[0] < floor:
                 continue  # no vector of this slice can compete
-            # Terms are essential until the others could decide little.
-            spread = np.cumsum((most - least)[order])
-            cut = int(np.searchsorted(spread, 0.75 * spread[-1])) + 1
+            # What the terms from each one on could add to the lowest score.
+            lift = np.cumsum((most - least)[order][::-1])[::-1]
+            cut = int(np.count_nonzero(lift >= floor - least.sum()))
             chosen = order[:cut]
             score = query[chosen] @ postings[chosen]
             alive = np.flatnonzero((score + rest[cut] >= floor)
@@ -135,15 +136,15 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10,
     Returns ``query_id, rank, vec_id, score``; ties go to the smaller id, and
     a query never finds its own id. Components are made whole numbers by
     :func:`quantised`; rows it gives NULL take no part, nor do rows with a
-    NULL id. Shorter vectors count as zero in the missing components. A
-    repeated query is answered once; repeated vectors are found as often as
+    NULL id. Shorter vectors, empty ones too, count as zero in the missing
+    components. A repeated query is answered once; repeated vectors are found as often as
     they occur. Fewer than ``k`` candidates are all returned.
     """
     def rows(table: DataFrame) -> DataFrame:
         return (table.select(F.col(id_col).cast("long").alias("vec_id"),
                              quantised(F.col(vector_col), scale)
                              .alias("items"))
-                .where("vec_id is not null and size(items) > 0"))
+                .where("vec_id is not null and items is not null"))
 
     asked = stage(_packed(rows(queries).dropDuplicates(["vec_id"]),
                           query_rows)

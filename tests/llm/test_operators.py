@@ -229,7 +229,7 @@ def test_maxscore_equals_brute_force(spark):
     rows = [(i, [rng.uniform(-1, 1) for _ in range(12)]) for i in range(400)]
     rows += [(500 + i, rows[i % 3][1]) for i in range(30)]
     rows += [(600, None), (601, [None] * 12), (602, [float("nan")] * 12),
-             (None, rows[0][1])]
+             (None, rows[0][1]), (450, [])]
     frame = spark.createDataFrame(rows, "vec_id long, embedding array<float>"
                                   ).repartition(4)
     got: dict = {}
@@ -246,6 +246,9 @@ def test_maxscore_equals_brute_force(spark):
         assert sorted(found) == [(n + 1, i, -s)
                                  for n, (s, i) in enumerate(scores)]
     assert maxscore_search.top_k(frame, frame.limit(0)).count() == 0
+    empty = frame.where("vec_id = 450")
+    assert [tuple(r)[2:] for r in maxscore_search.top_k(
+        frame.where("vec_id in (1, 450)"), empty).collect()] == [(1, 0)]
 
 
 def test_language_model_is_a_distribution_and_counts_exactly(docs, empty):
