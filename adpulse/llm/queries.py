@@ -68,11 +68,13 @@ def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def document_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Token ids of each document, and whether they decode to its text."""
+    """Token ids of each document, whether they decode to its text, and
+    whether the SentencePiece library gives the same ids."""
     docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
-    encoded = sentencepiece_codec.encode(docs, round_trip="round_trip")
+    encoded = sentencepiece_codec.encode(docs, round_trip="round_trip",
+                                         parity="parity")
     return encoded.select("doc_id", F.size("tokens").alias("n_tokens"),
-                          "tokens", "round_trip")
+                          "tokens", "round_trip", "parity")
 
 
 def nearest_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:

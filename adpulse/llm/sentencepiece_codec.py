@@ -102,10 +102,12 @@ class Encoder:
     If no piece of the vocabulary continues over the start of a word, a text's
     tokens are those of its words one after the other. The words not seen yet
     go to the tokenizer in one multithreaded batch. Other vocabularies get
-    whole texts.
+    whole texts. With ``verify``, the SentencePiece library encodes the same
+    words, and :meth:`agrees` tells which texts it would encode differently.
     """
 
-    def __init__(self, model: bytes, most_words: int = 250_000):
+    def __init__(self, model: bytes, most_words: int = 250_000,
+                 verify: bool = False):
         proto = sentencepiece_model_pb2.ModelProto.FromString(model)
         self.tokenizer = build_tokenizer(model)
         self.by_word = not any(
@@ -121,6 +123,9 @@ class Encoder:
             self.tokenizer.normalizer = normalizers.Sequence([])
         self.most_words = most_words
         self.known: dict[str, bytes] = {}
+        self.library = SentencePieceProcessor(
+            model_proto=model) if verify else None
+        self.differing: set[str] = set()
 
     def _normal(self, text: str) -> str:
         if self.plain:
@@ -136,14 +141,35 @@ class Encoder:
         if len(self.known) > self.most_words:
             self.known.clear()
         new = list(set().union(*split) - self.known.keys())
-        self.known.update(zip(new, (
-            array("i", x.ids).tobytes()
-            for x in self.tokenizer.encode_batch_fast(
-                new, add_special_tokens=False))))
+        ids = [array("i", x.ids) for x in self.tokenizer.encode_batch_fast(
+            new, add_special_tokens=False)]
+        self.known.update(zip(new, (x.tobytes() for x in ids)))
+        if self.library:
+            self.differing.update(
+                word for word, own, theirs in zip(new, ids, self._library(new))
+                if own.tolist() != theirs)
         get = self.known.__getitem__
         return [np.frombuffer(b"".join(map(get, words)), np.int32)
                 for words in split]
 
+    def _library(self, words: list[str]) -> list[list[int]]:
+        """The library's ids of words that already carry their marker."""
+        found = self.library.encode(
+            [w.removeprefix(self.prefix).replace(SPACE, " ") for w in words],
+            num_threads=1)
+        # It puts no marker before an empty text, so a marker alone has none.
+        marker = [self.library.piece_to_id(SPACE)]
+        return [marker if w == SPACE == self.prefix else ids
+                for w, ids in zip(words, found)]
+
+    def agrees(self, texts: list[str], ids: list[np.ndarray]) -> list[bool]:
+        """Whether the library gives each text the ``ids`` it got here."""
+        if not self.by_word:
+            return [own.tolist() == theirs for own, theirs in zip(
+                ids, self.library.encode(texts, num_threads=1))]
+        return [not self.differing or self.differing.isdisjoint(
+            WORD.findall(self._normal(t))) for t in texts]
+
 
 class Decoder:
     """Texts of token ids: the pieces' bytes one after the other, markers as
@@ -168,25 +194,26 @@ class Decoder:
 
 
 @lru_cache(maxsize=1)
-def _codec(model: bytes) -> tuple[Encoder, Decoder]:
+def _codec(model: bytes, verify: bool) -> tuple[Encoder, Decoder]:
     """Kept by the worker process, so its next task finds the words too."""
-    return Encoder(model), Decoder(model)
+    return Encoder(model, verify=verify), Decoder(model)
 
 
 def encode(docs: DataFrame, model_path: str | None = None,
            text_col: str = "text", into: str = "tokens",
-           round_trip: str | None = None, batch_bytes: int = 2 << 20
-           ) -> DataFrame:
+           round_trip: str | None = None, parity: str | None = None,
+           batch_bytes: int = 2 << 20) -> DataFrame:
     """``docs`` with the token ids of the whole text in column ``into``.
 
     NULL and empty texts have no tokens. Other columns stay; a column that is
     already called ``into`` is replaced. With ``round_trip``, a column of that
-    name tells whether the ids decode to the text (NULL counts as empty). The
-    model file is read where the job is planned and travels with the tasks.
+    name tells whether the ids decode to the text (NULL counts as empty); with
+    ``parity``, one tells whether the SentencePiece library gives the same ids.
+    The model file is read where the job is planned and travels with the tasks.
     """
     model = _read(model_path)
     added = {into: ArrayType(IntegerType())} | (
-        {round_trip: BooleanType()} if round_trip else {})
+        {name: BooleanType() for name in (round_trip, parity) if name})
     kept = docs.select(*[F.col(c) for c in docs.columns if c not in added],
                        F.col(text_col).cast("string").alias("__text"))
     schema = StructType(kept.schema.fields[:-1] + [
@@ -194,7 +221,7 @@ def encode(docs: DataFrame, model_path: str | None = None,
     target = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, decoder = _codec(model)
+        encoder, decoder = _codec(model, parity is not None)
         for batch in batches:
             for part in slices(batch, batch_bytes):
                 texts = [t or "" for t in part.column(-1).to_pylist()]
@@ -205,6 +232,8 @@ def encode(docs: DataFrame, model_path: str | None = None,
                 if round_trip:
                     columns.append(pa.array([
                         decoder(x.tolist()) == t for x, t in zip(ids, texts)]))
+                if parity:
+                    columns.append(pa.array(encoder.agrees(texts, ids)))
                 yield pa.RecordBatch.from_arrays(
                     [c.cast(f.type) for c, f in zip(columns, target)],
                     schema=target)

@@ -217,8 +217,14 @@ def test_tokens_equal_the_reference_library_and_decode(docs):
     texts = [r.text or "" for r in docs.collect()] + [
         "  a  b ", "a----------b", "<s> </s> é😀\x00 ﷽", "\n\n\t z", "=" * 40]
     assert sentencepiece_codec.mismatches(texts, model) == []
-    encoded = sentencepiece_codec.encode(docs, path, round_trip="same")
-    assert encoded.where("not same").count() == 0
+    checked = sentencepiece_codec.Encoder(model, verify=True)
+    assert all(checked.agrees(texts, checked(texts)))
+    checked.differing.add(sentencepiece_codec.SPACE + "b")
+    assert checked.agrees(["a b", "ab"], checked(["a b", "ab"])) == [
+        False, True]
+    encoded = sentencepiece_codec.encode(docs, path, round_trip="same",
+                                         parity="equal")
+    assert encoded.where("not same or not equal").count() == 0
     decoded = sentencepiece_codec.decode(encoded, path, into="back")
     assert decoded.where("back != coalesce(text, '')").count() == 0
     assert "word" in encoded.columns
