@@ -91,5 +91,9 @@ def campaign_removal_effect(records: DataFrame, rows_per_slice: int =
     followed in time slices; what one task solves has a row and a column for
     each campaign of one advertiser.
     """
-    return path_steps(records, rows_per_slice).groupBy(
+    steps = path_steps(records, rows_per_slice)
+    # A stated number keeps adaptive execution from merging the few bytes of
+    # all advertisers into one task; solving them is the longer part.
+    tasks = int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return steps.repartition(tasks, "advertiser").groupBy(
         "advertiser").applyInPandas(removal_effects, EFFECTS)
