@@ -8,12 +8,14 @@ name a value, spaces inside do not matter either.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adpulse.functions import rules
 from adpulse.operators.quality import normal_name, normal_name_udf
-from adpulse.session import materialize
+from adpulse.session import materialize, run_folder
 
 #: The values that the cleaning rule and the KPIs name, per column.
 NAMED = {
@@ -69,12 +71,26 @@ def merged_spellings(bronze: DataFrame) -> DataFrame:
 
 def with_merged_variants(bronze: DataFrame) -> DataFrame:
     """Bronze with every value in its merged spelling; doing it twice changes
-    nothing more. Columns that no rule covers, and NULLs, stay."""
-    spellings = materialize(merged_spellings(bronze))
+    nothing more. Columns that no rule covers, and NULLs, stay.
+
+    The changes are written as one folder per column, so that Spark knows how
+    small each is before it joins and leaves bronze where it is read. Shuffled
+    by an event type or country, most of bronze would meet in a few tasks.
+    """
+    spark = bronze.sparkSession
+    folder = run_folder(spark, "spellings")
+    merged_spellings(bronze).write.partitionBy("name").parquet(folder)
+    changed = {row.name for row in spark.read.schema(
+        "value string, merged string, name string").parquet(folder)
+        .select("name").distinct().collect()}  # at most one per column
     rows = bronze
     for column in dict.fromkeys([*NAMED, *BY_FREQUENCY]):
-        changes = spellings.where(F.col("name") == F.lit(column)).select(
-            F.col("value").alias(column), F.col("merged").alias("_merged"))
+        if column not in changed:
+            continue
+        changes = (spark.read.schema("value string, merged string")
+                   .parquet(os.path.join(folder, f"name={column}"))
+                   .select(F.col("value").alias(column),
+                           F.col("merged").alias("_merged")))
         rows = rows.join(changes, column, "left").withColumn(
             column, F.coalesce("_merged", column)).drop("_merged")
     return rows.select(*bronze.columns)

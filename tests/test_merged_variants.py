@@ -77,3 +77,30 @@ def test_merging_twice_changes_nothing_more(spark):
         (4, "xy", "", " ", "unknown")]
     twice = variants.with_merged_variants(once)
     assert Counter(once.collect()) == Counter(twice.collect())
+
+
+def test_merging_leaves_bronze_where_it_is_read(spark, scratch, capsys):
+    bronze_frame(spark, [
+        bronze_row(i, event_name="click" if i % 9 == 0 else "Impression",
+                   page_url=f"/{i}", user_id=i * i) for i in range(3000)]
+    ).repartition(4).write.parquet(scratch + "/bronze")
+    bronze = spark.read.schema(BRONZE).parquet(scratch + "/bronze")
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "20000")  # less than bronze, more than the changes
+    try:
+        merged = variants.with_merged_variants(bronze)
+        capsys.readouterr()
+        merged.explain()
+        plan = capsys.readouterr().out
+        assert "BroadcastHashJoin" in plan
+        assert "hashpartitioning" not in plan
+        assert merged.where("event_name = 'Click'").count() == 334
+    finally:
+        spark.conf.set(key, before)
+
+
+def test_nothing_to_merge(spark):
+    bronze = bronze_frame(spark, [bronze_row(1), bronze_row(2, country=None)])
+    assert Counter(variants.with_merged_variants(bronze).collect()) == Counter(
+        bronze.collect())
