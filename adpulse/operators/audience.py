@@ -9,6 +9,8 @@ in every task before any shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -96,22 +98,19 @@ _MAX_INCIDENCE_CELLS = 1 << 24
 _TILE = 1024
 
 
-def _block_overlaps(pdf: pd.DataFrame) -> pd.DataFrame:
+def _tile_overlaps(pdf: pd.DataFrame) -> Iterator[pd.DataFrame]:
     """Shared-user counts of advertiser pairs within one block of users.
 
     With M the block's user x advertiser incidence matrix, M.T @ M holds all
     pair counts. It is computed tile by tile, for ``_TILE`` advertisers against
-    as many others, and only pairs that share a user are kept, so memory does
-    not grow with the square of the advertisers.
+    as many others, and each tile's pairs that share a user are passed on before
+    the next is computed, so memory does not grow with the pairs of a block.
     """
-    if pdf.empty:
-        return pd.DataFrame({"advertiser_a": [], "advertiser_b": [],
-                             "shared": []})
     users, user_idx = np.unique(pdf["user_id"].to_numpy(), return_inverse=True)
     names = np.array(sorted(set(pdf["advertiser"])), dtype=object)
     position = {name: i for i, name in enumerate(names)}
     adv_idx = pdf["advertiser"].map(position).to_numpy()
-    width = min(_TILE, max(1, _MAX_INCIDENCE_CELLS // len(users)))
+    width = min(_TILE, max(1, _MAX_INCIDENCE_CELLS // max(1, len(users))))
 
     def incidence(start: int) -> np.ndarray:
         inside = (adv_idx >= start) & (adv_idx < start + width)
@@ -120,7 +119,6 @@ def _block_overlaps(pdf: pd.DataFrame) -> pd.DataFrame:
         cells[user_idx[inside], adv_idx[inside] - start] = 1.0
         return cells
 
-    found = []
     for left in range(0, len(names), width):
         first = incidence(left)
         for right in range(left, len(names), width):
@@ -129,10 +127,21 @@ def _block_overlaps(pdf: pd.DataFrame) -> pd.DataFrame:
             else:
                 shared = first.T @ incidence(right)
             a, b = np.nonzero(shared)
-            found.append((a + left, b + right, shared[a, b]))
-    a, b, counts = (np.concatenate(parts) for parts in zip(*found))
-    return pd.DataFrame({"advertiser_a": names[a], "advertiser_b": names[b],
-                         "shared": np.rint(counts).astype(np.int64)})
+            if len(a):
+                yield pd.DataFrame({
+                    "advertiser_a": names[a + left],
+                    "advertiser_b": names[b + right],
+                    "shared": np.rint(shared[a, b]).astype(np.int64)})
+
+
+def _block_overlaps(pdf: pd.DataFrame) -> pd.DataFrame:
+    """All pairs of a block in one table, for blocks known to be small."""
+    none = pd.DataFrame({"advertiser_a": [], "advertiser_b": [], "shared": []})
+    return pd.concat([*_tile_overlaps(pdf)] or [none], ignore_index=True)
+
+
+def _group_overlaps(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    yield from _tile_overlaps(pd.concat(batches, ignore_index=True))
 
 
 def advertiser_audience_overlap(silver: DataFrame, min_shared: int = 20,
@@ -164,7 +173,7 @@ def advertiser_audience_overlap(silver: DataFrame, min_shared: int = 20,
     partial = (kept
                .withColumn("_block", F.pmod(F.xxhash64("user_id"), blocks))
                .groupBy("_block")
-               .applyInPandas(_block_overlaps, OVERLAP_SCHEMA))
+               .applyInPandas(_group_overlaps, OVERLAP_SCHEMA))
     pairs = (partial.groupBy("advertiser_a", "advertiser_b")
              .agg(F.sum("shared").alias("shared"))
              .where(F.col("shared") >= F.lit(min_shared)))

@@ -107,3 +107,18 @@ def test_overlap_memory_is_not_quadratic_in_advertisers():
     assert sorted(zip(found.advertiser_a, found.advertiser_b, found.shared)) \
         == [(names[i], names[i + 1], 1) for i in range(0, 8000, 2)]
     assert peak < 100e6
+
+
+def test_overlap_memory_is_not_the_number_of_pairs():
+    # One user reaches all 5,000 advertisers, so every pair shares a user.
+    block = pd.DataFrame({"advertiser": [f"adv{i:05d}" for i in range(5000)],
+                          "user_id": 1})
+    tracemalloc.start()
+    pairs = shared = 0
+    for found in audience._group_overlaps(iter([block[:3000], block[3000:]])):
+        assert (found.advertiser_a < found.advertiser_b).all()
+        pairs, shared = pairs + len(found), shared + found.shared.sum()
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert pairs == shared == 5000 * 4999 // 2
+    assert peak < 150e6
